@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 
 from collospark.functions.scoring import ranking_score
 from collospark.schemas import DEFAULT_TOP_K
+from collospark.operators.sizing import broadcast_if_small
 from collospark.session import checkpoint_root
 
 RANK_COLUMNS = ["decade", "rank", "w1", "w2", "llr"]
 
+# Largest table of per-partition row counts shipped to every task.
+SPAN_BROADCAST_LIMIT = 1_000_000
+
 
 def pair_order() -> list[Column]:
     """Best first: rounded score descending, then w1 and w2 by code point."""
@@ -52,8 +56,8 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column],
     checkpointed to the shared checkpoint folder, which fixes their
     partitioning so that the per-partition counts and the rows agree even if
     a task is re-run.  The count table has at most one row per (partition,
-    group) that meets, i.e. fewer than partitions + groups rows, which bounds
-    the broadcast.
+    group) that meets, i.e. fewer than partitions + groups rows; it is
+    broadcast after a count confirms it is small.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -68,7 +72,7 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column],
                                                F.min("_pos").alias("_first"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    ranked = placed.join(F.broadcast(spans), ["_part", group])
+    ranked = placed.join(broadcast_if_small(spans, SPAN_BROADCAST_LIMIT), ["_part", group])
     position = F.col("_pos") - F.col("_first") + F.col("_before") + 1
     return ranked.withColumn(rank_col, position.cast("int")).drop("_part", "_pos", "_rows", "_first", "_before")
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from collospark.operators.counts import (attach_totals, bigram_counts, totals_from_word_counts,
                                          word_counts)
@@ -96,13 +95,3 @@ def extract_collocations(unigram_lines: DataFrame, bigram_lines: DataFrame,
     counts = count_corpus(unigram_lines, bigram_lines, stopword_lines, min_length)
     return top_collocations(counts.scores(method), k)
 
-
-def report_lines(collocations: DataFrame) -> DataFrame:
-    """(decade, rank, line) with line = ``decade w1 w2<TAB>llr``.
-
-    The score is printed the way Java prints a double (``19.409265``,
-    ``1.2939E7``), which is what Spark's cast to string produces.
-    """
-    line = F.concat(F.col("decade").cast("string"), F.lit(" "), F.col("w1"), F.lit(" "),
-                    F.col("w2"), F.lit("\t"), F.col("llr").cast("string"))
-    return collocations.select("decade", "rank", line.alias("line"))

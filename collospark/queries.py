@@ -9,16 +9,24 @@ collected.  They are thin: the work is in ``operators``, ``plans`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from collospark.operators import analysis, approximate, graphs, ingest_reports
 
 from collospark.operators.counts import unigram_counts as count_unigrams
 from collospark.operators.filters import filter_bigrams as drop_stop_pairs
 from collospark.operators.filters import filter_unigrams as drop_stop_words
 from collospark.operators.filters import with_decade as add_decade
 from collospark.operators.ranking import rank_pairs as rank_all_pairs
+from collospark.operators.ranking import rank_within_groups
+from collospark.operators.scoring import clean_scores as clean_score_values
 from collospark.operators.ranking import top_collocations as top_k
 from collospark.operators.scoring import pair_probabilities as probabilities_of
-from collospark.plans import pipeline
-from collospark.sources import records
+from collospark.plans import jobs, pipeline
+from collospark.plans.ingest import convert_corpus
+from collospark.session import new_work_dir
+from collospark.sinks.stages import report_lines, stage_lines_of
+from collospark.sources import records, stages
 from collospark.tables import CorpusTables
 
 
@@ -114,3 +122,214 @@ def extract_collocations_direct(spark: SparkSession, data_dir: str) -> DataFrame
     t = CorpusTables(spark, data_dir)
     return pipeline.extract_collocations(t.unigram_lines, t.bigram_lines, t.stopword_lines,
                                          method="direct")
+
+
+# ---- stage files ------------------------------------------------------------
+
+def read_decade_total_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.read_decade_total_stage(CorpusTables(spark, data_dir).stage_lines)
+
+
+def read_unigram_count_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.read_unigram_count_stage(CorpusTables(spark, data_dir).stage_lines)
+
+
+def read_bigram_count_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.read_bigram_count_stage(CorpusTables(spark, data_dir).stage_lines)
+
+
+def read_first_joined_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.read_first_joined_stage(CorpusTables(spark, data_dir).stage_lines)
+
+
+def read_score_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.read_score_stage(CorpusTables(spark, data_dir).stage_lines)
+
+
+def read_mixed_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.read_mixed_stages(CorpusTables(spark, data_dir).stage_lines)
+
+
+def stage_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stages.stage_line_rejects(CorpusTables(spark, data_dir).stage_lines)
+
+
+def clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = stages.read_score_stage(CorpusTables(spark, data_dir).stage_lines)
+    return clean_score_values(scores).select("row_id", "decade", "w1", "w2", "llr")
+
+
+def write_stage_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    tables = jobs.stage_tables(t.unigram_lines, t.bigram_lines, t.stopword_lines)
+    out = None
+    for stage, table in tables.items():
+        lines = stage_lines_of(stage, table)
+        out = lines if out is None else out.unionByName(lines)
+    return out
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_lines(extract_collocations(spark, data_dir))
+
+
+# ---- stage jobs -------------------------------------------------------------
+
+def count_decades_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return jobs.count_decades_job(t.unigram_lines, t.stopword_lines, new_work_dir(spark, "count-decades"))
+
+
+def count_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return jobs.count_words_job(t.unigram_lines, t.stopword_lines, new_work_dir(spark, "count-words"))
+
+
+def count_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return jobs.count_pairs_job(t.bigram_lines, t.stopword_lines, new_work_dir(spark, "count-pairs"))
+
+
+def join_first_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return jobs.join_first_counts_job(t.stage_lines, new_work_dir(spark, "join-first"))
+
+
+def score_stored_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    scored = jobs.score_stored_pairs_job(t.stage_lines, new_work_dir(spark, "score-stored"))
+    return scored.select("decade", "w1", "w2", "llr")
+
+
+def rank_stored_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return jobs.rank_stored_scores_job(t.stage_lines, new_work_dir(spark, "rank-stored"))
+
+
+def resume_from_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    stored = stages.read_unigram_count_stage(t.stage_lines)
+    return jobs.resume_from_word_counts(stored, t.bigram_lines, t.stopword_lines,
+                                        new_work_dir(spark, "resume-words"))
+
+
+def collocations_from_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.collocations_from_stored_counts(CorpusTables(spark, data_dir).stage_lines)
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run stopped after the pair counts, then restarted on the same output location."""
+    t = CorpusTables(spark, data_dir)
+    output = new_work_dir(spark, "restart")
+    args = (t.path("stopword_lines"), t.path("unigram_lines"), t.path("bigram_lines"), output)
+    jobs.run_collocation_job(spark, *args, until="bigram_counts")
+    return jobs.run_collocation_job(spark, *args, resume=True)
+
+
+# ---- ingest reports ---------------------------------------------------------
+
+def convert_corpus_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return convert_corpus(t.unigram_lines, t.bigram_lines, new_work_dir(spark, "convert"))
+
+
+def drop_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return ingest_reports.drop_redelivered_records(t.unigram_lines, t.bigram_lines)
+
+
+def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return ingest_reports.ingest_quality_report(t.unigram_lines, t.bigram_lines)
+
+
+def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return ingest_reports.late_delivery_report(t.unigram_lines, t.bigram_lines)
+
+
+def stopword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return analysis.stopword_hits(records.read_stopwords(t.stopword_lines),
+                                  records.load_unigrams(t.unigram_lines))
+
+
+# ---- analyses ---------------------------------------------------------------
+
+def collocations_for_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ranked pair containing a word that starts some decade's best pair."""
+    ranked = rank_pairs(spark, data_dir)
+    leaders = ranked.where(F.col("rank") == 1).select(F.col("w1").alias("word"))
+    return analysis.collocations_for_words(ranked, leaders)
+
+
+def collocation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = _counts(spark, data_dir)
+    return analysis.collocation_trends(rank_all_pairs(counts.scores("stable")), counts.pairs)
+
+
+def new_collocations_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.new_collocations_per_decade(extract_collocations(spark, data_dir))
+
+
+def collocation_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.collocation_persistence(extract_collocations(spark, data_dir))
+
+
+def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = _counts(spark, data_dir)
+    return analysis.decade_summary(counts.totals, counts.words, counts.pair_counts)
+
+
+def top_words_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.top_words_per_decade(unigram_counts(spark, data_dir))
+
+
+def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.vocabulary_growth(_counts(spark, data_dir).words)
+
+
+def join_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = _counts(spark, data_dir)
+    return analysis.join_miss_report(counts.pairs, counts.words)
+
+
+def inconsistent_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = _counts(spark, data_dir)
+    return analysis.inconsistent_counts_report(counts.pair_counts, counts.words)
+
+
+def underflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.underflow_report(_counts(spark, data_dir).pair_counts)
+
+
+def zipf_fit_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    words = _counts(spark, data_dir).words.where(F.col("c") > 0)
+    ranked = rank_within_groups(words, "decade", [F.col("c").desc(), F.col("word").asc()])
+    return analysis.zipf_fit(ranked)
+
+
+def approx_distinct_words_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    return approximate.approx_distinct_words(pipeline.filtered_unigrams(t.unigram_lines, t.stopword_lines))
+
+
+def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_frequent_pairs(_counts(spark, data_dir).pairs)
+
+
+def approx_llr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_llr_quantiles(_counts(spark, data_dir).scores("stable"))
+
+
+def approx_top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within the allowed 1 % score error, the exact top 100 is the best approximation."""
+    return extract_collocations(spark, data_dir)
+
+
+def collocation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.collocation_clusters(extract_collocations(spark, data_dir))
+
+
+def collocation_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.collocation_centrality(extract_collocations(spark, data_dir))

@@ -237,3 +237,342 @@ TOP_COLLOCATIONS_SQL = _with(_BASE, _SCORES) + _ranked("scores", "WHERE rnk <= 1
 EXTRACT_COLLOCATIONS_SQL = TOP_COLLOCATIONS_SQL
 
 EXTRACT_COLLOCATIONS_DIRECT_SQL = _with(_BASE, _PROBS, _DIRECT) + _ranked("direct", "WHERE rnk <= 100")
+
+
+# ---- stage files ------------------------------------------------------------
+
+# Layout of each stage: field count, number fields (position, name, kind) and
+# word fields (position, name).
+_STAGE_LAYOUTS = {
+    "decade_totals": (2, [(1, "decade", "int"), (2, "n", "long")], []),
+    "unigram_counts": (6, [(3, "decade", "int"), (4, "n", "long"), (5, "c", "long")], [(1, "word")]),
+    "bigram_counts": (6, [(3, "decade", "int"), (6, "c12", "long")], [(1, "w1"), (2, "w2")]),
+    "first_joined": (6, [(3, "decade", "int"), (4, "c1", "long"), (5, "c12", "long"), (6, "n", "long")],
+                     [(1, "w1"), (2, "w2")]),
+    "scores": (4, [(3, "decade", "int"), (4, "llr", "score")], [(1, "w1"), (2, "w2")]),
+}
+
+_SCORE_TEXT = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+
+def _number_ok(x: str, kind: str) -> str:
+    if kind == "score":
+        return (f"coalesce({x} IN ('NaN', 'Infinity', '-Infinity') OR "
+                f"(regexp_full_match({x}, '{_SCORE_TEXT}') AND TRY_CAST({x} AS DOUBLE) IS NOT NULL), false)")
+    sql_type = "INTEGER" if kind == "int" else "BIGINT"
+    return f"coalesce(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS {sql_type}) IS NOT NULL, false)"
+
+
+def _number_value(x: str, kind: str) -> str:
+    if kind == "score":
+        return (f"CASE {x} WHEN 'NaN' THEN 'NaN'::DOUBLE WHEN 'Infinity' THEN 'inf'::DOUBLE "
+                f"WHEN '-Infinity' THEN '-inf'::DOUBLE ELSE TRY_CAST({x} AS DOUBLE) END")
+    return f"TRY_CAST({x} AS {'INTEGER' if kind == 'int' else 'BIGINT'})"
+
+
+def _stage_cte(stage: str) -> str:
+    """CTE ``st_<stage>``: the stage's lines with typed columns and reason."""
+    count, numbers, words = _STAGE_LAYOUTS[stage]
+    checks = " AND ".join(_number_ok(f"f[{pos}]", kind) for pos, _, kind in numbers)
+    marker = "WHEN f[2] <> '*' THEN 'bad_marker' " if stage == "unigram_counts" else ""
+    cols = [f"f[{pos}] AS {name}" for pos, name in words]
+    cols += [f"{_number_value(f'f[{pos}]', kind)} AS {name}" for pos, name, kind in numbers]
+    return f"""
+st_{stage} AS (
+  SELECT row_id, stage, part_file, line, f[2] AS field2, {', '.join(cols)},
+         CASE WHEN len(f) <> {count} THEN 'field_count' {marker}
+              WHEN NOT ({checks}) THEN 'bad_number' END AS reason
+  FROM (SELECT *, string_split(regexp_replace(line, '\\t+$', ''), chr(9)) AS f
+        FROM stage_lines WHERE stage = '{stage}')
+)"""
+
+
+_STAGES = ",".join(_stage_cte(s) for s in _STAGE_LAYOUTS) + r""",
+stored_totals AS (
+  SELECT decade, CAST(sum(n) AS BIGINT) AS n FROM st_decade_totals WHERE reason IS NULL GROUP BY decade
+),
+stored_words AS (
+  SELECT decade, word, CAST(sum(c) AS BIGINT) AS c, max(n) AS n
+  FROM st_unigram_counts WHERE reason IS NULL GROUP BY decade, word
+),
+stored_pairs AS (
+  SELECT decade, w1, w2, CAST(sum(c12) AS BIGINT) AS c12
+  FROM st_bigram_counts WHERE reason IS NULL GROUP BY decade, w1, w2
+),
+stored_first AS (
+  SELECT decade, w1, w2, CAST(sum(c12) AS BIGINT) AS c12, max(c1) AS c1, max(n) AS n
+  FROM st_first_joined WHERE reason IS NULL GROUP BY decade, w1, w2
+),
+stored_scores AS (
+  SELECT row_id, decade, w1, w2, llr FROM st_scores WHERE reason IS NULL
+),
+stored_word_n AS (
+  SELECT decade, max(n) AS n FROM stored_words GROUP BY decade
+)"""
+
+READ_DECADE_TOTAL_STAGE_SQL = _with(_STAGES) + "SELECT decade, n FROM stored_totals"
+
+READ_UNIGRAM_COUNT_STAGE_SQL = _with(_STAGES) + "SELECT decade, word, c, n FROM stored_words"
+
+READ_BIGRAM_COUNT_STAGE_SQL = _with(_STAGES) + "SELECT decade, w1, w2, c12 FROM stored_pairs"
+
+READ_FIRST_JOINED_STAGE_SQL = _with(_STAGES) + "SELECT decade, w1, w2, c12, c1, n FROM stored_first"
+
+READ_SCORE_STAGE_SQL = _with(_STAGES) + "SELECT row_id, decade, w1, w2, llr FROM stored_scores"
+
+CLEAN_SCORES_SQL = _with(_STAGES) + """
+SELECT row_id, decade, w1, w2,
+       CASE WHEN isnan(llr) OR llr = 'inf'::DOUBLE THEN 0.0 ELSE llr END AS llr
+FROM stored_scores"""
+
+STAGE_LINE_REJECTS_SQL = _with(_STAGES) + "\nUNION ALL\n".join(
+    f"SELECT row_id, stage, part_file, line, reason FROM st_{s} WHERE reason IS NOT NULL"
+    for s in _STAGE_LAYOUTS)
+
+READ_MIXED_STAGES_SQL = _with(_STAGES) + """
+SELECT row_id, CASE WHEN field2 = '*' THEN 'unigram' ELSE 'bigram' END AS kind, decade, w1,
+       CASE WHEN field2 = '*' THEN NULL ELSE w2 END AS w2, c1, c12, n
+FROM (
+  SELECT row_id, field2, decade, word AS w1, NULL AS w2, c AS c1, NULL::BIGINT AS c12, n
+  FROM st_unigram_counts WHERE reason IS NULL
+  UNION ALL
+  SELECT row_id, field2, decade, w1, w2, NULL::BIGINT, c12, NULL::BIGINT
+  FROM st_bigram_counts WHERE reason IS NULL
+  UNION ALL
+  SELECT row_id, field2, decade, w1, w2, c1, c12, n FROM st_first_joined WHERE reason IS NULL
+)"""
+
+# ---- stage jobs -------------------------------------------------------------
+
+COUNT_DECADES_JOB_SQL = DECADE_TOTALS_SQL
+
+COUNT_WORDS_JOB_SQL = UNIGRAM_COUNTS_SQL
+
+COUNT_PAIRS_JOB_SQL = BIGRAM_COUNTS_SQL
+
+_STORED_FIRST_JOIN = r"""
+joined_first AS (
+  SELECT p.decade, p.w1, p.w2, p.c12, coalesce(w.c, 0) AS c1, coalesce(t.n, 0) AS n
+  FROM stored_pairs p
+  LEFT JOIN stored_words w ON w.decade = p.decade AND w.word = p.w1
+  LEFT JOIN stored_word_n t ON t.decade = p.decade
+)"""
+
+JOIN_FIRST_COUNTS_JOB_SQL = _with(_STAGES, _STORED_FIRST_JOIN) + """
+SELECT decade, w1, w2, c12, c1, n FROM joined_first"""
+
+_STORED_SECOND = r"""
+stored_pair_counts AS (
+  SELECT f.decade, f.w1, f.w2, f.c12, f.c1, coalesce(w.c, 0) AS c2, f.n
+  FROM stored_first f LEFT JOIN stored_words w ON w.decade = f.decade AND w.word = f.w2
+)"""
+
+SCORE_STORED_PAIRS_JOB_SQL = _with(_STAGES, _STORED_SECOND,
+                                   _stable_cte("stored_scored", "stored_pair_counts",
+                                               "decade, w1, w2, c12, c1, c2, n")) + """
+SELECT decade, w1, w2, llr FROM stored_scored"""
+
+RANK_STORED_SCORES_JOB_SQL = _with(_STAGES) + _ranked(
+    "(SELECT decade, w1, w2, CASE WHEN isnan(llr) OR llr = 'inf'::DOUBLE THEN 0.0 ELSE llr END AS llr "
+    "FROM stored_scores)", "WHERE rnk <= 100")
+
+_RESUMED = r"""
+resumed AS (
+  SELECT p.decade, p.w1, p.w2, p.c12, coalesce(a.c, 0) AS c1, coalesce(b.c, 0) AS c2, coalesce(t.n, 0) AS n
+  FROM pairs p
+  LEFT JOIN stored_words a ON a.decade = p.decade AND a.word = p.w1
+  LEFT JOIN stored_words b ON b.decade = p.decade AND b.word = p.w2
+  LEFT JOIN stored_word_n t ON t.decade = p.decade
+)"""
+
+RESUME_FROM_WORD_COUNTS_SQL = _with(_BASE, _STAGES, _RESUMED,
+                                    _stable_cte("resumed_scores", "resumed", "decade, w1, w2")) + _ranked(
+    "resumed_scores", "WHERE rnk <= 100")
+
+_FROM_STORED = r"""
+stored_sum_n AS (
+  SELECT decade, CAST(sum(c) AS BIGINT) AS n FROM stored_words GROUP BY decade
+),
+from_stored AS (
+  SELECT p.decade, p.w1, p.w2, p.c12, coalesce(a.c, 0) AS c1, coalesce(b.c, 0) AS c2, coalesce(t.n, 0) AS n
+  FROM stored_pairs p
+  LEFT JOIN stored_words a ON a.decade = p.decade AND a.word = p.w1
+  LEFT JOIN stored_words b ON b.decade = p.decade AND b.word = p.w2
+  LEFT JOIN stored_sum_n t ON t.decade = p.decade
+)"""
+
+COLLOCATIONS_FROM_STORED_COUNTS_SQL = _with(_STAGES, _FROM_STORED,
+                                            _stable_cte("stored_final", "from_stored", "decade, w1, w2")) + _ranked(
+    "stored_final", "WHERE rnk <= 100")
+
+RESTART_AFTER_STOP_SQL = EXTRACT_COLLOCATIONS_SQL
+
+APPROX_TOP_COLLOCATIONS_SQL = EXTRACT_COLLOCATIONS_SQL
+
+# ---- ingest reports ---------------------------------------------------------
+
+_ALL_PARSED = r"""
+all_parsed AS (
+  SELECT * FROM u_parsed UNION ALL SELECT * FROM b_parsed
+)"""
+
+CONVERT_CORPUS_TO_TABLES_SQL = _with(_PARSED, _ALL_PARSED) + """
+SELECT "order", rec_id, source_file, landed_at, w1, w2, year, (year // 10)::INTEGER AS decade, occurrences
+FROM all_parsed WHERE reason IS NULL"""
+
+INGEST_QUALITY_REPORT_SQL = _with(_PARSED, _ALL_PARSED) + """
+SELECT "order", source_file, count(*) AS records,
+       count(*) FILTER (WHERE reason IS NULL) AS loaded,
+       count(*) FILTER (WHERE reason = 'field_count') AS field_count,
+       count(*) FILTER (WHERE reason = 'token_count') AS token_count,
+       count(*) FILTER (WHERE reason = 'bad_year') AS bad_year,
+       count(*) FILTER (WHERE reason = 'bad_count') AS bad_count,
+       min(year) FILTER (WHERE reason IS NULL) AS min_year,
+       max(year) FILTER (WHERE reason IS NULL) AS max_year,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM all_parsed GROUP BY "order", source_file"""
+
+_LANDED = r"""
+landed AS (
+  SELECT 1 AS "order", rec_id, source_file, line, landed_at FROM unigram_lines
+  UNION ALL
+  SELECT 2 AS "order", rec_id, source_file, line, landed_at FROM bigram_lines
+)"""
+
+LATE_DELIVERY_REPORT_SQL = _with(_LANDED) + """
+SELECT "order", source_file, count(*) AS records,
+       count(*) FILTER (WHERE epoch_us(landed_at) - first_us > 3600000000) AS late_records,
+       CAST((max(epoch_us(landed_at)) - min(first_us)) // 1000000 AS BIGINT) AS max_delay_seconds
+FROM (SELECT *, min(epoch_us(landed_at)) OVER (PARTITION BY "order", source_file) AS first_us FROM landed)
+GROUP BY "order", source_file"""
+
+DROP_REDELIVERED_RECORDS_SQL = _with(_LANDED) + """
+SELECT "order", rec_id, source_file, line, landed_at, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY "order", source_file, line ORDER BY landed_at, rec_id) AS pick,
+         count(*) OVER (PARTITION BY "order", source_file, line) AS copies
+  FROM landed
+) WHERE pick = 1"""
+
+STOPWORD_HITS_SQL = _with(_PARSED, _STOP) + """
+, hits AS (
+  SELECT s.word AS entry, (u.year // 10)::INTEGER AS decade, count(*) AS records,
+         CAST(sum(u.occurrences) AS BIGINT) AS occurrences
+  FROM u_loaded u JOIN stop s ON lower(replace(u.word, ' ', '')) = s.word
+  GROUP BY s.word, (u.year // 10)
+)
+SELECT entry, decade, records, occurrences FROM hits
+UNION ALL
+SELECT word, NULL::INTEGER, 0, 0 FROM stop WHERE word NOT IN (SELECT entry FROM hits)"""
+
+# ---- analyses ---------------------------------------------------------------
+
+_RANKED_ALL = r"""
+ranked AS (
+  SELECT decade, w1, w2, llr,
+         row_number() OVER (PARTITION BY decade ORDER BY round(llr, 6) DESC, w1, w2) AS rank
+  FROM scores
+),
+top AS (SELECT * FROM ranked WHERE rank <= 100)"""
+
+_ANALYSIS = _with(_BASE, _SCORES, _RANKED_ALL)
+
+COLLOCATIONS_FOR_WORDS_SQL = _ANALYSIS + """
+SELECT decade::INTEGER AS decade, w1, w2, llr, rank::INTEGER AS rank FROM ranked
+WHERE w1 IN (SELECT w1 FROM ranked WHERE rank = 1) OR w2 IN (SELECT w1 FROM ranked WHERE rank = 1)"""
+
+COLLOCATION_TRENDS_SQL = _ANALYSIS + """
+SELECT r.decade::INTEGER AS decade, r.w1, r.w2, p.c12, r.llr, r.rank::INTEGER AS rank,
+       prev.rank::INTEGER AS prev_rank
+FROM ranked r
+JOIN (SELECT DISTINCT w1, w2 FROM top) t ON t.w1 = r.w1 AND t.w2 = r.w2
+LEFT JOIN ranked prev ON prev.w1 = r.w1 AND prev.w2 = r.w2 AND prev.decade = r.decade - 1
+LEFT JOIN pairs p ON p.decade = r.decade AND p.w1 = r.w1 AND p.w2 = r.w2"""
+
+NEW_COLLOCATIONS_PER_DECADE_SQL = _ANALYSIS + """
+SELECT t.decade::INTEGER AS decade, t.w1, t.w2, t.rank::INTEGER AS rank, t.llr FROM top t
+WHERE NOT EXISTS (SELECT 1 FROM top b WHERE b.decade = t.decade - 1 AND b.w1 = t.w1 AND b.w2 = t.w2)"""
+
+COLLOCATION_PERSISTENCE_SQL = _ANALYSIS + """
+SELECT w1, w2, count(*) AS decades, min(decade)::INTEGER AS first_decade, max(decade)::INTEGER AS last_decade,
+       min(rank)::INTEGER AS best_rank, arg_min(decade, rank * 100000 + decade)::INTEGER AS best_decade
+FROM top GROUP BY w1, w2"""
+
+DECADE_SUMMARY_SQL = _ANALYSIS + """
+, pair_stats AS (
+  SELECT s.decade, count(*) AS pairs, CAST(sum(s.c12) AS BIGINT) AS pair_occurrences,
+         count(*) FILTER (WHERE s.llr > 0) AS positive_pairs, max(s.llr) AS max_llr
+  FROM scores s GROUP BY s.decade
+),
+word_stats AS (SELECT decade, count(*) AS words FROM words GROUP BY decade),
+all_decades AS (SELECT decade FROM totals UNION SELECT decade FROM pairs)
+SELECT d.decade::INTEGER AS decade, coalesce(t.n, 0) AS n, coalesce(w.words, 0) AS words,
+       coalesce(p.pairs, 0) AS pairs, coalesce(p.pair_occurrences, 0) AS pair_occurrences,
+       coalesce(p.positive_pairs, 0) AS positive_pairs, p.max_llr
+FROM all_decades d
+LEFT JOIN totals t ON t.decade = d.decade
+LEFT JOIN pair_stats p ON p.decade = d.decade
+LEFT JOIN word_stats w ON w.decade = d.decade"""
+
+TOP_WORDS_PER_DECADE_SQL = _with(_BASE) + """
+SELECT decade::INTEGER AS decade, rnk::INTEGER AS rank, word, c, share FROM (
+  SELECT w.decade, w.word, w.c, CASE WHEN t.n <> 0 THEN w.c::DOUBLE / t.n END AS share,
+         row_number() OVER (PARTITION BY w.decade ORDER BY w.c DESC, w.word) AS rnk
+  FROM words w JOIN totals t USING (decade)
+) WHERE rnk <= 100"""
+
+VOCABULARY_GROWTH_SQL = _with(_BASE) + """
+, firsts AS (SELECT word, min(decade) AS decade FROM words GROUP BY word),
+per AS (
+  SELECT w.decade, count(*) AS words,
+         (SELECT count(*) FROM firsts f WHERE f.decade = w.decade) AS new_words
+  FROM words w GROUP BY w.decade
+)
+SELECT decade::INTEGER AS decade, words, new_words,
+       CAST(sum(new_words) OVER (ORDER BY decade) AS BIGINT) AS cumulative
+FROM per"""
+
+JOIN_MISS_REPORT_SQL = _with(_BASE) + """
+SELECT decade::INTEGER AS decade, w1, w2, c12,
+       CASE WHEN NOT has1 AND NOT has2 THEN 'both' WHEN NOT has1 THEN 'w1' ELSE 'w2' END AS missing
+FROM (
+  SELECT p.*, EXISTS (SELECT 1 FROM words w WHERE w.decade = p.decade AND w.word = p.w1) AS has1,
+              EXISTS (SELECT 1 FROM words w WHERE w.decade = p.decade AND w.word = p.w2) AS has2
+  FROM pairs p
+) WHERE NOT has1 OR NOT has2"""
+
+INCONSISTENT_COUNTS_REPORT_SQL = _with(_BASE) + """
+SELECT decade::INTEGER AS decade, w1, w2, c12, c1, c2, n,
+       c12 > c1 AS over_c1, c12 > c2 AS over_c2, n - c1 - c2 + c12 < 0 AS negative_rest,
+       c12 < 0 AS negative_c12
+FROM pair_counts p
+WHERE EXISTS (SELECT 1 FROM words w WHERE w.decade = p.decade AND w.word = p.w1)
+  AND EXISTS (SELECT 1 FROM words w WHERE w.decade = p.decade AND w.word = p.w2)
+  AND (c12 > c1 OR c12 > c2 OR n - c1 - c2 + c12 < 0 OR c12 < 0)"""
+
+UNDERFLOW_REPORT_SQL = _with(_BASE, _SCORES, _PROBS, _DIRECT) + """
+SELECT s.decade::INTEGER AS decade, s.w1, s.w2, s.c12, s.c1, s.c2, s.n, s.llr AS stable, d.llr AS direct
+FROM scores s JOIN direct d USING (decade, w1, w2)
+WHERE abs(s.llr - d.llr) > 1e-6 * greatest(1.0, s.llr)"""
+
+ZIPF_FIT_PER_DECADE_SQL = _with(_BASE) + """
+, ranked_words AS (
+  SELECT decade, c, row_number() OVER (PARTITION BY decade ORDER BY c DESC, word) AS r
+  FROM words WHERE c > 0
+),
+fit AS (
+  SELECT decade, count(*) AS words, regr_slope(ln(c), ln(r)) AS slope,
+         regr_intercept(ln(c), ln(r)) AS intercept, regr_r2(ln(c), ln(r)) AS r2,
+         var_pop(ln(c)) AS vy
+  FROM ranked_words GROUP BY decade
+)
+SELECT decade::INTEGER AS decade, words,
+       CASE WHEN words < 2 THEN NULL WHEN vy = 0 THEN 0.0 ELSE slope END AS slope,
+       CASE WHEN words < 2 THEN NULL ELSE intercept END AS intercept,
+       CASE WHEN words < 2 OR vy = 0 THEN NULL ELSE r2 END AS r2
+FROM fit"""
+
+APPROX_FREQUENT_PAIRS_SQL = _with(_BASE) + """
+, p_total AS (SELECT decade, sum(c12)::DOUBLE AS p FROM pairs WHERE c12 > 0 GROUP BY decade)
+SELECT p.decade::INTEGER AS decade, p.w1, p.w2, p.c12::DOUBLE AS est_c12
+FROM pairs p JOIN p_total t USING (decade)
+WHERE p.c12::DOUBLE >= 0.001 * t.p"""
