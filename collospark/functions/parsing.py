@@ -8,7 +8,7 @@ matches before a final line terminator and would let ``"1995\\r"`` through.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A whole number: optional sign and decimal digits, nothing else.
@@ -72,3 +72,16 @@ def decade_of(year: Column) -> Column:
     the dividend, as in Java), so the division is exact and cannot overflow.
     """
     return ((year - year % 10) / 10).cast("int")
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each computed exactly once per row.
+
+    Catalyst copies a projected expression into every filter pushed below the
+    projection, so a line split or a guarded cast that several predicates use
+    would run several times per row.  Producing the columns with a one-row
+    ``inline`` generator stops that: predicates on generated columns stay
+    above the generator and read the values it produced.
+    """
+    fields = [col.alias(name) for name, col in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))

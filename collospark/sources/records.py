@@ -19,8 +19,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collospark.functions.parsing import (decade_of, field, parse_int, parse_long,
-                                          space_tokens, tab_fields)
+from collospark.functions.parsing import (decade_of, evaluate_once, field, parse_int,
+                                          parse_long, space_tokens, tab_fields)
 
 RECORD_FIELDS = 5
 
@@ -60,31 +60,27 @@ def parse_records(lines: DataFrame, order: int) -> DataFrame:
     ``order`` is 1 for 1-grams and 2 for 2-grams.  Columns: order, rec_id,
     source_file, line, landed_at, w1, w2, year, occurrences, reason.
     """
-    fields = tab_fields(F.col("line"))
-    parsed = lines.select(
-        F.lit(order).alias("order"), "rec_id", "source_file", "line", "landed_at",
-        fields.alias("_f"))
-    year_text = field(F.col("_f"), 2)
-    count_text = field(F.col("_f"), 3)
-    gram = field(F.col("_f"), 1)
-    year = parse_int(year_text)
-    occurrences = parse_long(count_text)
-    field_ok = F.coalesce(F.size("_f") == RECORD_FIELDS, F.lit(False))
+    parsed = evaluate_once(lines.select("rec_id", "source_file", "line", "landed_at"),
+                           _f=tab_fields(F.col("line")))
+    fields = F.col("_f")
+    typed = {"year": parse_int(field(fields, 2)), "occurrences": parse_long(field(fields, 3))}
+    if order == 2:
+        typed["_t"] = space_tokens(field(fields, 1))
+    parsed = evaluate_once(parsed, **typed)
+    field_ok = F.coalesce(F.size(fields) == RECORD_FIELDS, F.lit(False))
     if order == 1:
-        w1, w2 = gram, F.lit(None).cast("string")
+        w1, w2 = field(fields, 1), F.lit(None).cast("string")
         tokens_ok = F.lit(True)
     else:
-        parsed = parsed.withColumn("_t", space_tokens(gram))
         tokens_ok = F.size("_t") == 2
         w1, w2 = field(F.col("_t"), 1), field(F.col("_t"), 2)
     reason = (F.when(~field_ok, F.lit("field_count"))
               .when(~tokens_ok, F.lit("token_count"))
-              .when(year.isNull(), F.lit("bad_year"))
-              .when(occurrences.isNull(), F.lit("bad_count")))
+              .when(F.col("year").isNull(), F.lit("bad_year"))
+              .when(F.col("occurrences").isNull(), F.lit("bad_count")))
     return parsed.select(
-        "order", "rec_id", "source_file", "line", "landed_at",
-        w1.alias("w1"), w2.alias("w2"), year.alias("year"),
-        occurrences.alias("occurrences"), reason.alias("reason"))
+        F.lit(order).alias("order"), "rec_id", "source_file", "line", "landed_at",
+        w1.alias("w1"), w2.alias("w2"), "year", "occurrences", reason.alias("reason"))
 
 
 def load_unigrams(unigram_lines: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ add the pieces up as each layout prescribes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collospark.functions.parsing import field, parse_int, parse_long, parse_score, tab_fields
+from collospark.functions.parsing import (evaluate_once, field, parse_int, parse_long,
+                                          parse_score, tab_fields)
 from collospark.schemas import STAGE_FIELD_COUNTS, UNIGRAM_MARKER
 
 # Number fields of each layout: (1-based position, output column, kind).
@@ -48,28 +49,29 @@ def read_stage_folder(spark: SparkSession, path: str, stage: str) -> DataFrame:
                        F.col("value").alias("line"))
 
 
-def _reason(stage: str, fields: Column) -> Column:
-    count_ok = F.coalesce(F.size(fields) == STAGE_FIELD_COUNTS[stage], F.lit(False))
-    numbers_ok = F.lit(True)
-    for pos, _, kind in _NUMBER_FIELDS[stage]:
-        numbers_ok = numbers_ok & _PARSERS[kind](field(fields, pos)).isNotNull()
-    reason = F.when(~count_ok, F.lit("field_count"))
-    if stage == "unigram_counts":
-        reason = reason.when(field(fields, 2) != F.lit(UNIGRAM_MARKER), F.lit("bad_marker"))
-    return reason.when(~numbers_ok, F.lit("bad_number"))
-
-
 def parse_stage(stage_lines: DataFrame, stage: str) -> DataFrame:
     """Lines of ``stage`` with typed layout columns and ``reason`` (NULL when parsed)."""
     if stage not in STAGE_FIELD_COUNTS:
         raise ValueError(f"unknown stage {stage!r}")
-    rows = stage_lines.where(F.col("stage") == stage).withColumn("_f", tab_fields(F.col("line")))
+    rows = evaluate_once(stage_lines.where(F.col("stage") == stage)
+                         .select("row_id", "stage", "part_file", "line"),
+                         _f=tab_fields(F.col("line")))
     fields = F.col("_f")
+    rows = evaluate_once(rows, **{name: _PARSERS[kind](field(fields, pos))
+                                  for pos, name, kind in _NUMBER_FIELDS[stage]})
+    count_ok = F.coalesce(F.size(fields) == STAGE_FIELD_COUNTS[stage], F.lit(False))
+    numbers_ok = F.lit(True)
+    for _, name, _ in _NUMBER_FIELDS[stage]:
+        numbers_ok = numbers_ok & F.col(name).isNotNull()
+    reason = F.when(~count_ok, F.lit("field_count"))
+    if stage == "unigram_counts":
+        reason = reason.when(field(fields, 2) != F.lit(UNIGRAM_MARKER), F.lit("bad_marker"))
+    reason = reason.when(~numbers_ok, F.lit("bad_number"))
     cols = [F.col("row_id"), F.col("stage"), F.col("part_file"), F.col("line"),
             field(fields, 2).alias("_field2")]
     cols += [field(fields, pos).alias(name) for pos, name in _WORD_FIELDS[stage]]
-    cols += [_PARSERS[kind](field(fields, pos)).alias(name) for pos, name, kind in _NUMBER_FIELDS[stage]]
-    cols.append(_reason(stage, fields).alias("reason"))
+    cols += [F.col(name) for _, name, _ in _NUMBER_FIELDS[stage]]
+    cols.append(reason.alias("reason"))
     return rows.select(*cols)
 
 
