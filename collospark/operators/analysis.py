@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from collospark.functions.parsing import decade_of
 from collospark.functions.scoring import direct_llr, stable_llr
 from collospark.functions.words import stop_key
 from collospark.operators.sizing import STOPWORD_BROADCAST_LIMIT, broadcast_if_small
@@ -145,7 +146,7 @@ def stopword_hits(stopwords: DataFrame, unigrams: DataFrame) -> DataFrame:
     Entries with no hit at all get one row with decade NULL and zeros.
     """
     entries = broadcast_if_small(stopwords.select(F.col("word").alias("entry")), STOPWORD_BROADCAST_LIMIT)
-    keyed = unigrams.withColumn("decade", ((F.col("year") - F.col("year") % 10) / 10).cast("int"))
+    keyed = unigrams.withColumn("decade", decade_of(F.col("year")))
     hits = (keyed.join(entries, stop_key(keyed["word"]) == entries["entry"])
             .groupBy("entry", "decade")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("occurrences").alias("occurrences")))

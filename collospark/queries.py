@@ -22,7 +22,7 @@ from collospark.operators.ranking import rank_within_groups
 from collospark.operators.scoring import clean_scores as clean_score_values
 from collospark.operators.ranking import top_collocations as top_k
 from collospark.operators.scoring import pair_probabilities as probabilities_of
-from collospark.plans import jobs, pipeline
+from collospark.plans import incremental, jobs, pipeline
 from collospark.plans.ingest import convert_corpus
 from collospark.session import new_work_dir
 from collospark.sinks.stages import report_lines, stage_lines_of
@@ -333,3 +333,32 @@ def collocation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collocation_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.collocation_centrality(extract_collocations(spark, data_dir))
+
+
+# ---- batch upserts and incremental runs ---------------------------------------
+
+def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored word counts plus the records landed since the default cutoff, merged twice.
+
+    The second merge of the same batch must add nothing.
+    """
+    t = CorpusTables(spark, data_dir)
+    store = incremental.CountStore(spark, new_work_dir(spark, "merge-words"))
+    incremental.seed_word_store(store, stages.read_unigram_count_stage(t.stage_lines))
+    incremental.merge_word_counts(store, t.unigram_lines, t.stopword_lines)
+    return incremental.merge_word_counts(store, t.unigram_lines, t.stopword_lines)
+
+
+def merge_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    store = incremental.CountStore(spark, new_work_dir(spark, "merge-pairs"))
+    store.merge(pairs=stages.read_bigram_count_stage(t.stage_lines))
+    incremental.merge_pair_counts(store, t.bigram_lines, t.stopword_lines)
+    return incremental.merge_pair_counts(store, t.bigram_lines, t.stopword_lines)
+
+
+def incremental_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CorpusTables(spark, data_dir)
+    publisher = incremental.CollocationPublisher(spark, new_work_dir(spark, "incremental"))
+    return incremental.incremental_collocations(publisher, t.unigram_lines, t.bigram_lines,
+                                                t.stopword_lines)

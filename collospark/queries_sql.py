@@ -576,3 +576,39 @@ APPROX_FREQUENT_PAIRS_SQL = _with(_BASE) + """
 SELECT p.decade::INTEGER AS decade, p.w1, p.w2, p.c12::DOUBLE AS est_c12
 FROM pairs p JOIN p_total t USING (decade)
 WHERE p.c12::DOUBLE >= 0.001 * t.p"""
+
+
+# ---- batch upserts and incremental runs ---------------------------------------
+
+_BATCH = r"""
+batch_u AS (
+  SELECT u.* FROM u_kept u JOIN unigram_lines l USING (rec_id)
+  WHERE l.landed_at >= TIMESTAMPTZ '2026-03-16 00:00:00+00'
+),
+batch_b AS (
+  SELECT b.* FROM b_kept b JOIN bigram_lines l USING (rec_id)
+  WHERE l.landed_at >= TIMESTAMPTZ '2026-03-16 00:00:00+00'
+)"""
+
+MERGE_WORD_COUNTS_SQL = _with(_BASE, _STAGES, _BATCH) + """
+, batch_words AS (SELECT decade, word, CAST(sum(occurrences) AS BIGINT) AS c FROM batch_u GROUP BY decade, word),
+batch_n AS (SELECT decade, CAST(sum(occurrences) AS BIGINT) AS n FROM batch_u GROUP BY decade),
+merged AS (
+  SELECT coalesce(s.decade, b.decade) AS decade, coalesce(s.word, b.word) AS word,
+         coalesce(s.c, 0) + coalesce(b.c, 0) AS c
+  FROM stored_words s FULL OUTER JOIN batch_words b ON s.decade = b.decade AND s.word = b.word
+),
+merged_n AS (
+  SELECT coalesce(s.decade, b.decade) AS decade, coalesce(s.n, 0) + coalesce(b.n, 0) AS n
+  FROM stored_word_n s FULL OUTER JOIN batch_n b ON s.decade = b.decade
+)
+SELECT m.decade::INTEGER AS decade, m.word, m.c, coalesce(n.n, 0) AS n
+FROM merged m LEFT JOIN merged_n n USING (decade)"""
+
+MERGE_PAIR_COUNTS_SQL = _with(_BASE, _STAGES, _BATCH) + """
+, batch_pairs AS (SELECT decade, w1, w2, CAST(sum(occurrences) AS BIGINT) AS c12 FROM batch_b GROUP BY decade, w1, w2)
+SELECT coalesce(s.decade, b.decade)::INTEGER AS decade, coalesce(s.w1, b.w1) AS w1, coalesce(s.w2, b.w2) AS w2,
+       coalesce(s.c12, 0) + coalesce(b.c12, 0) AS c12
+FROM stored_pairs s FULL OUTER JOIN batch_pairs b ON s.decade = b.decade AND s.w1 = b.w1 AND s.w2 = b.w2"""
+
+INCREMENTAL_COLLOCATIONS_SQL = EXTRACT_COLLOCATIONS_SQL
