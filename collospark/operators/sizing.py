@@ -1,8 +1,8 @@
 """Size-checked broadcasting.
 
-A table is broadcast only after counting proves it small; anything bigger is
-left to the planner (and to adaptive execution, which measures shuffled sides
-at runtime before converting a join to a broadcast).
+A table is broadcast only when its size is known to be small; anything
+bigger is left to the planner (and to adaptive execution, which measures
+shuffled sides at runtime before converting a join to a broadcast).
 """
 
 from __future__ import annotations
@@ -13,12 +13,29 @@ from pyspark.sql import functions as F
 # Largest stop list shipped to every task; a real list has a few hundred entries.
 STOPWORD_BROADCAST_LIMIT = 1_000_000
 
+# Largest planned size accepted without counting: Catalyst's estimate for a
+# file scan is the size of its files, so a few megabytes of source proves the
+# table small without running a job.
+PLANNED_BYTES_LIMIT = 8 * 1024 * 1024
+
+
+def planned_bytes(df: DataFrame) -> int | None:
+    """Catalyst's upper estimate of the table's size, or None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``broadcast(df)`` when it is known to be small, else ``df`` unchanged.
 
-    Counting stops after ``max_rows + 1`` rows, so the check itself stays cheap
-    even when the table turns out to be large.
+    The planned size is checked first, which costs no job.  Otherwise rows are
+    counted, stopping after ``max_rows + 1``, so the check stays cheap even
+    when the table turns out to be large.
     """
+    size = planned_bytes(df)
+    if size is not None and size <= PLANNED_BYTES_LIMIT:
+        return F.broadcast(df)
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
