@@ -106,7 +106,8 @@ def top_words_per_decade(unigram_counts: DataFrame, k: int = DEFAULT_TOP_K) -> D
 
 def vocabulary_growth(words: DataFrame) -> DataFrame:
     """Per decade: distinct words, words first seen in it, and the vocabulary so far."""
-    per_decade = words.groupBy("decade").agg(F.countDistinct("word").alias("words"))
+    # Word counts hold one row per (decade, word), so a count is a distinct count.
+    per_decade = words.groupBy("decade").agg(F.count(F.lit(1)).alias("words"))
     first_seen = words.groupBy("word").agg(F.min("decade").alias("decade"))
     new = first_seen.groupBy("decade").agg(F.count(F.lit(1)).alias("new_words"))
     # One row per decade: a tiny table, so an unpartitioned running sum is fine.

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collospark.operators.sizing import join_per_decade
+
 # Relative standard error of the distinct-word sketch: 1 % (an error of 5 %
 # is five standard errors away).
 DISTINCT_RSD = 0.01
@@ -34,12 +36,12 @@ def approx_frequent_pairs(pairs: DataFrame, phi: float = 0.001) -> DataFrame:
     """(decade, w1, w2, est_c12) for pairs holding at least ``phi`` of their decade's pair occurrences.
 
     The decade's total P counts only pairs with c12 > 0.  The per-decade totals
-    are one row per decade; adaptive execution measures them and joins them
-    back by a broadcast.
+    are joined back spread over hash buckets, so no decade is gathered in one
+    task (see ``join_per_decade``).
     """
     totals = (pairs.where(F.col("c12") > 0).groupBy("decade")
               .agg(F.sum("c12").cast("double").alias("_p")))
-    return (pairs.join(totals, "decade")
+    return (join_per_decade(pairs, totals, ["w1", "w2"], how="inner")
             .where(F.col("c12").cast("double") >= F.lit(phi) * F.col("_p"))
             .select("decade", "w1", "w2", F.col("c12").cast("double").alias("est_c12")))
 

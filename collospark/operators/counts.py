@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collospark.operators.filters import with_decade
+from collospark.operators.sizing import join_per_decade
 
 
 def _decaded(df: DataFrame) -> DataFrame:
@@ -42,11 +43,12 @@ def bigram_counts(bigrams: DataFrame) -> DataFrame:
     return _decaded(bigrams).groupBy("decade", "w1", "w2").agg(F.sum("occurrences").alias("c12"))
 
 
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+def attach_totals(df: DataFrame, totals: DataFrame, spread_by: list[str] | None = None) -> DataFrame:
     """Add the decade total ``n`` (0 for a decade without one).
 
-    ``totals`` has one row per decade; adaptive execution measures it and
-    turns the join into a broadcast, so the larger side is not shuffled.
+    The join spreads each decade over hash buckets of ``spread_by`` (by
+    default every column but ``decade``), see ``join_per_decade``.
     """
-    joined = df.join(totals.select("decade", F.col("n").alias("_n")), "decade", "left")
+    keys = spread_by or [c for c in df.columns if c != "decade"]
+    joined = join_per_decade(df, totals.select("decade", F.col("n").alias("_n")), keys)
     return joined.withColumn("n", F.coalesce(F.col("_n"), F.lit(0).cast("bigint"))).drop("_n")

@@ -23,7 +23,7 @@ def attach_first_count(pairs: DataFrame, word_counts: DataFrame, totals: DataFra
     """(decade, w1, w2, c12, c1, n): c1 of (decade, w1), n of the decade; 0 when absent."""
     joined = pairs.join(_word_side(word_counts, "w1", "c1"), ["decade", "w1"], "left")
     joined = joined.withColumn("c1", F.coalesce(F.col("c1"), F.lit(0).cast("bigint")))
-    return attach_totals(joined, totals).select("decade", "w1", "w2", "c12", "c1", "n")
+    return attach_totals(joined, totals, ["w1", "w2"]).select("decade", "w1", "w2", "c12", "c1", "n")
 
 
 def attach_second_count(first_joined: DataFrame, word_counts: DataFrame) -> DataFrame:

@@ -39,3 +39,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
         return F.broadcast(df)
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def join_per_decade(df: DataFrame, per_decade: DataFrame, spread_by: list[str],
+                    how: str = "left", buckets: int | None = None) -> DataFrame:
+    """Join a table with one row per decade without gathering a decade in one task.
+
+    There are only tens of decades and the recent ones hold most rows, so a
+    join on ``decade`` alone would send a whole hot decade to one task.  Rows
+    of ``df`` are spread over ``buckets`` hash buckets of ``spread_by`` and
+    ``per_decade`` is repeated once per bucket, so the join key is (decade,
+    bucket).  The hash is deterministic, so a re-run task sees the same
+    buckets.  Adaptive execution usually broadcasts the repeated side, which
+    stays tiny, and then nothing is shuffled at all.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.withColumn("_bucket", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int"))
+    repeated = per_decade.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return spread.join(repeated, ["decade", "_bucket"], how).drop("_bucket")
