@@ -181,11 +181,18 @@ class CountStore:
                 .withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
                 .select("decade", "word", "c", "n"))
 
-    def scores(self, decades: list[int] | None = None, method: str = "stable") -> DataFrame:
+    def scores(self, decades: list[int] | None = None, method: str = "stable",
+               totals_from_words: bool = False) -> DataFrame:
+        """Stable (or direct) scores of the stored pairs of ``decades``.
+
+        With ``totals_from_words`` the decade totals are summed from the stored
+        word counts rather than read from the totals table.
+        """
         words = self.words.read(decades)
         pairs = self.pairs.read(decades)
-        return score_pairs(attach_second_count(
-            attach_first_count(pairs, words, self.totals.read(decades)), words), method)
+        totals = (words.groupBy("decade").agg(F.sum("c").alias("n")) if totals_from_words
+                  else self.totals.read(decades))
+        return score_pairs(attach_second_count(attach_first_count(pairs, words, totals), words), method)
 
 
 # ---- batch upserts ------------------------------------------------------------
@@ -242,16 +249,17 @@ class CollocationPublisher:
         self.report = DecadeVersions(spark, f"{self.root}/report",
                                      "decade int, rank int, w1 string, w2 string, llr double")
 
-    def add_counts(self, words: DataFrame, totals: DataFrame, pairs: DataFrame,
-                   touched: list[int] | None = None, batch: str | None = None) -> list[int]:
-        """Merge count deltas and republish the top pairs of the decades they touch.
+    def add_counts(self, words: DataFrame, pairs: DataFrame, touched: list[int] | None = None,
+                   batch: str | None = None) -> list[int]:
+        """Merge word and pair count deltas and republish the decades they touch.
 
-        With a ``batch`` key, replaying the same batch changes nothing.
+        A decade's total is the sum of its word counts, so no totals table is
+        kept.  With a ``batch`` key, replaying the same batch changes nothing.
         """
-        touched = self.store.merge(words=words, totals=totals, pairs=pairs, touched=touched,
-                                   batch=batch)
+        touched = self.store.merge(words=words, pairs=pairs, touched=touched, batch=batch)
         if touched and (batch is None or not self.report.applied(batch)):
-            self.report.write(top_collocations(self.store.scores(touched), self.k), touched, batch)
+            scores = self.store.scores(touched, totals_from_words=True)
+            self.report.write(top_collocations(scores, self.k), touched, batch)
         return touched
 
     def add_batch(self, unigram_lines: DataFrame, bigram_lines: DataFrame,
@@ -259,7 +267,7 @@ class CollocationPublisher:
         """Merge a batch of raw records."""
         uni = filtered_unigrams(unigram_lines, stopword_lines)
         big = filtered_bigrams(bigram_lines, stopword_lines)
-        return self.add_counts(word_counts(uni), decade_totals(uni), bigram_counts(big), batch=batch)
+        return self.add_counts(word_counts(uni), bigram_counts(big), batch=batch)
 
     def published(self) -> DataFrame:
         return self.report.read().select(*RANK_COLUMNS)
@@ -293,18 +301,17 @@ def incremental_collocations(publisher: CollocationPublisher, unigram_lines: Dat
     base = f"{publisher.root}/daily"
     deltas = {
         "words": uni.groupBy("day", "decade", "word").agg(F.sum("occurrences").alias("c")),
-        "totals": uni.groupBy("day", "decade").agg(F.sum("occurrences").alias("n")),
         "pairs": big.groupBy("day", "decade", "w1", "w2").agg(F.sum("occurrences").alias("c12")),
     }
     for name, delta in deltas.items():
         delta.write.mode("errorifexists").partitionBy("day").parquet(f"{base}/{name}")
     stored = {name: publisher.spark.read.parquet(f"{base}/{name}") for name in deltas}
     touched_by_day: dict[int, set[int]] = {}
-    keys = stored["totals"].select("day", "decade").union(stored["pairs"].select("day", "decade"))
+    keys = stored["words"].select("day", "decade").union(stored["pairs"].select("day", "decade"))
     for row in keys.distinct().collect():
         touched_by_day.setdefault(row["day"], set()).add(row["decade"])
     for day in sorted(touched_by_day):
         on_day = {name: df.where(F.col("day") == day).drop("day") for name, df in stored.items()}
-        publisher.add_counts(on_day["words"], on_day["totals"], on_day["pairs"],
-                             touched=sorted(touched_by_day[day]), batch=f"day{day}")
+        publisher.add_counts(on_day["words"], on_day["pairs"], touched=sorted(touched_by_day[day]),
+                             batch=f"day{day}")
     return publisher.published()
