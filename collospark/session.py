@@ -15,14 +15,17 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# State store that keeps streaming state on local disk instead of the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app_name: str = "collospark", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session tuned for the collocation jobs.
 
     Adaptive execution re-plans joins at runtime: it broadcasts a side only
-    after measuring it (decade totals, stop words), splits skewed join
-    partitions (a hot first word) and coalesces small shuffle partitions.
+    after measuring it, splits skewed join partitions (a hot first word) and
+    coalesces small shuffle partitions.  Streaming state lives in RocksDB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,7 +35,8 @@ def build_session(app_name: str = "collospark", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+               .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

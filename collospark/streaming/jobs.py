@@ -7,9 +7,10 @@ left off: sinks are either Spark's file sink (exactly once through its
 commit log) or an ``UpsertLog`` written from ``foreachBatch`` that skips
 replayed epochs.
 
-No job sets a watermark: the contracts count every record however late it
-lands, so state keeps one row per key (decade, pair, hour window, line).
-The RocksDB state store keeps that state on disk rather than in memory.
+No job sets a watermark: every record counts however late it lands, so state
+keeps one row per key (decade, pair, hour window, line).  Sessions made by
+``collospark.session.build_session`` keep that state in the RocksDB state
+store, on disk rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ from collospark.schemas import RECORD_LINES
 from collospark.sources.records import parse_records, read_stopwords
 from collospark.streaming.sinks import UpsertLog
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 CORPUS_COLUMNS = ["order", "rec_id", "source_file", "landed_at", "w1", "w2", "year", "decade",
                   "occurrences"]
 QUARANTINE_COLUMNS = ["order", "rec_id", "source_file", "line", "reason"]
@@ -57,14 +56,6 @@ def record_stream(spark: SparkSession, landing: str, trigger: Trigger | None = N
     return reader.load(landing)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def _parsed_both(uni: DataFrame, big: DataFrame) -> DataFrame:
     return parse_records(uni, 1).unionByName(parse_records(big, 2))
 
@@ -108,7 +99,6 @@ def _upsert_run(rows: DataFrame, log: UpsertLog, checkpoint: str, trigger: Trigg
 def decade_totals_stream(uni: DataFrame, stopword_lines: DataFrame, out: str, checkpoint: str,
                          trigger: Trigger = Trigger()) -> UpsertLog:
     """Running decade totals of surviving 1-gram occurrences, upserted each trigger."""
-    use_rocksdb_state(uni.sparkSession)
     loaded = (parse_records(uni, 1).where(F.col("reason").isNull())
               .select(F.col("w1").alias("word"), "year", "occurrences"))
     kept = with_decade(filter_unigrams(loaded, read_stopwords(stopword_lines)))
@@ -120,7 +110,6 @@ def decade_totals_stream(uni: DataFrame, stopword_lines: DataFrame, out: str, ch
 def pair_counts_stream(big: DataFrame, stopword_lines: DataFrame, out: str, checkpoint: str,
                        trigger: Trigger = Trigger()) -> UpsertLog:
     """Running (decade, w1, w2, c12) counts, changed keys upserted each trigger."""
-    use_rocksdb_state(big.sparkSession)
     loaded = (parse_records(big, 2).where(F.col("reason").isNull())
               .select("w1", "w2", "year", "occurrences"))
     kept = with_decade(filter_bigrams(loaded, read_stopwords(stopword_lines)))
@@ -132,7 +121,6 @@ def pair_counts_stream(big: DataFrame, stopword_lines: DataFrame, out: str, chec
 def landing_monitor_stream(uni: DataFrame, big: DataFrame, out: str, checkpoint: str,
                            trigger: Trigger = Trigger()) -> UpsertLog:
     """Records, loaded and rejected per (order, UTC landing hour), late records included."""
-    use_rocksdb_state(uni.sparkSession)
     parsed = _parsed_both(uni, big)
     hourly = (parsed.groupBy("order", F.window("landed_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("records"),
@@ -153,7 +141,6 @@ def first_deliveries_stream(uni: DataFrame, big: DataFrame, out: str, checkpoint
     arriving later leaves it unchanged, so the upserted row never changes and
     no copy is ever passed on.
     """
-    use_rocksdb_state(uni.sparkSession)
     cols = ["rec_id", "source_file", "line", "landed_at"]
     landed = (uni.select(F.lit(1).alias("order"), *cols)
               .unionByName(big.select(F.lit(2).alias("order"), *cols)))

@@ -1,7 +1,7 @@
 """An exactly-once keyed upsert table for ``foreachBatch`` sinks.
 
 Each micro-batch (epoch) writes the rows it changed to
-``<root>/epoch=<id>/attempt-<uuid>``; an attempt counts once Spark committed
+``<root>/epoch=<id>/attempt=<uuid>``; an attempt counts once Spark committed
 it.  A replayed epoch whose attempt was committed is skipped, and one that
 died mid-write leaves an uncommitted attempt that readers ignore.  The
 current table is, for every key, its row from the newest committed epoch.
@@ -41,19 +41,19 @@ class UpsertLog:
         """Record the rows an epoch changed, once per epoch."""
         if any(e == epoch_id for e, _ in self._committed()):
             return
-        path = f"{self.root}/epoch={epoch_id:012d}/attempt-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
         rows.select(*self.columns).write.mode("errorifexists").parquet(path)
 
     def read(self) -> DataFrame:
-        """The current table: each key's row from the newest epoch that wrote it."""
+        """The current table: each key's row from the newest epoch that wrote it.
+
+        All committed attempts are read in one scan; ``epoch`` comes from the
+        folder names.
+        """
         committed = self._committed()
         if not committed:
             raise FileNotFoundError(f"no committed epoch under {self.root}")
-        parts = [self.spark.read.parquet(path).withColumn("_epoch", F.lit(epoch))
-                 for epoch, path in committed]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        rows = self.spark.read.option("basePath", self.root).parquet(*[p for _, p in committed])
         values = [c for c in self.columns if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_epoch").alias("_v"))
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
         return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*self.columns)
