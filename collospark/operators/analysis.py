@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from collospark.functions.parsing import decade_of
 from collospark.functions.scoring import direct_llr, stable_llr
 from collospark.functions.words import stop_key
+from collospark.operators.ranking import rank_within_groups
 from collospark.operators.sizing import STOPWORD_BROADCAST_LIMIT, broadcast_if_small
 from collospark.schemas import DEFAULT_TOP_K
 
@@ -41,20 +42,31 @@ def collocations_for_words(ranked: DataFrame, words: Iterable[str] | DataFrame)
     return first.unionByName(second).select("decade", "w1", "w2", "llr", "rank")
 
 
-def collocation_trends(ranked: DataFrame, pairs: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+def collocation_trends(ranked: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """Every pair ever in a decade's top ``k``, followed through all decades where it is scored.
 
-    Columns: decade, w1, w2, c12, llr, rank, prev_rank (rank in the decade
-    before, NULL when not scored there).
+    ``ranked`` is every scored pair with its rank and its count c12 (see
+    ``ranked_pair_counts``).  Columns: decade, w1, w2, c12, llr, rank,
+    prev_rank (rank in the decade before, NULL when not scored there).  The
+    tracked pairs number at most k per decade, and only their rows are joined
+    to each other.
     """
     tracked = ranked.where(F.col("rank") <= k).select("w1", "w2").distinct()
     path = ranked.join(tracked, ["w1", "w2"], "left_semi")
     prev = path.select("w1", "w2", (F.col("decade") + 1).alias("decade"), F.col("rank").alias("prev_rank"))
     return (path.join(prev, ["decade", "w1", "w2"], "left")
-            .join(pairs, ["decade", "w1", "w2"], "left")
             .select("decade", "w1", "w2", "c12", "llr", "rank", "prev_rank"))
 
 
+def ranked_pair_counts(pair_counts: DataFrame) -> DataFrame:
+    """Every pair with c12, its stable score and its rank within the decade (no cut)."""
+    scored = pair_counts.select("decade", "w1", "w2", "c12",
+                                stable_llr("c12", "c1", "c2", "n").alias("llr"))
+    keyed = scored.withColumn("_score", F.round("llr", 6))
+    order = [F.col("_score").desc(), F.col("w1").asc(), F.col("w2").asc()]
+    return rank_within_groups(keyed, "decade", order).drop("_score")
+
+
 def new_collocations_per_decade(top: DataFrame) -> DataFrame:
     """Top pairs of decade d that were not top pairs of decade d - 1."""
     before = top.select((F.col("decade") + 1).alias("decade"), "w1", "w2")

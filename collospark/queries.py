@@ -264,8 +264,8 @@ def collocations_for_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collocation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _counts(spark, data_dir)
-    return analysis.collocation_trends(rank_all_pairs(counts.scores("stable")), counts.pairs)
+    ranked = analysis.ranked_pair_counts(_counts(spark, data_dir).pair_counts)
+    return analysis.collocation_trends(ranked)
 
 
 def new_collocations_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
