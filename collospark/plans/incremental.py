@@ -28,7 +28,7 @@ from collospark.plans.pipeline import filtered_bigrams, filtered_unigrams
 from collospark.schemas import DEFAULT_TOP_K
 from collospark.sinks import fs
 from collospark.sinks.stages import write_report
-from collospark.sources.records import parse_records, read_stopwords
+from collospark.sources.records import parse_records, stop_entries
 
 # Records landed at or after this instant form the default upsert batch.
 DEFAULT_CUTOFF = dt.datetime(2026, 3, 16, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -291,7 +291,7 @@ def incremental_collocations(publisher: CollocationPublisher, unigram_lines: Dat
     merges them, republishing only the decades that day touched.  Which
     decades each day touches is a small table (days x decades) read once.
     """
-    stop = read_stopwords(stopword_lines)
+    stop = stop_entries(stopword_lines)
     loaded_uni = (parse_records(unigram_lines, 1).where(F.col("reason").isNull())
                   .select(F.col("w1").alias("word"), "year", "occurrences", utc_day().alias("day")))
     loaded_big = (parse_records(bigram_lines, 2).where(F.col("reason").isNull())

@@ -24,7 +24,7 @@ from collospark.operators.joins import attach_first_count, attach_second_count
 from collospark.operators.ranking import top_collocations
 from collospark.operators.scoring import score_pairs
 from collospark.schemas import DEFAULT_MIN_LENGTH, DEFAULT_TOP_K
-from collospark.sources.records import load_bigrams, load_unigrams, read_stopwords
+from collospark.sources.records import load_bigrams, load_unigrams, stop_entries
 
 
 @dataclass
@@ -54,14 +54,14 @@ class CorpusCounts:
 def filtered_unigrams(unigram_lines: DataFrame, stopword_lines: DataFrame,
                       min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
     """Loaded, filtered 1-gram records with their decade."""
-    stop = read_stopwords(stopword_lines)
+    stop = stop_entries(stopword_lines)
     return with_decade(filter_unigrams(load_unigrams(unigram_lines), stop, min_length))
 
 
 def filtered_bigrams(bigram_lines: DataFrame, stopword_lines: DataFrame,
                      min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
     """Loaded, filtered 2-gram records with their decade."""
-    stop = read_stopwords(stopword_lines)
+    stop = stop_entries(stopword_lines)
     return with_decade(filter_bigrams(load_bigrams(bigram_lines), stop, min_length))
 
 

@@ -113,16 +113,23 @@ def rejected_records(unigram_lines: DataFrame, bigram_lines: DataFrame) -> DataF
     return rejected_lines(unigram_lines, 1).unionByName(rejected_lines(bigram_lines, 2))
 
 
-def read_stopwords(stopword_lines: DataFrame) -> DataFrame:
-    """Distinct stop-list entries from the stop-word file's lines.
+def stop_entries(stopword_lines: DataFrame) -> DataFrame:
+    """Stop-list entries of the stop-word file's lines, repeats kept (column ``word``).
 
     Every carriage return is removed and, on the first line only, one leading
     byte-order mark.  Entries are neither trimmed nor case-folded, and a blank
-    line gives the empty entry.
+    line gives the empty entry.  Filters can use this directly: a repeated
+    entry in a lookup table changes nothing, and skipping the distinct saves
+    a shuffle.
     """
     entry = F.replace(F.col("line"), F.lit("\r"), F.lit(""))
     entry = F.when(F.col("line_no") == 1, F.regexp_replace(entry, "^\ufeff", "")).otherwise(entry)
-    return stopword_lines.select(entry.alias("word")).where(F.col("word").isNotNull()).distinct()
+    return stopword_lines.select(entry.alias("word")).where(F.col("word").isNotNull())
+
+
+def read_stopwords(stopword_lines: DataFrame) -> DataFrame:
+    """Distinct stop-list entries of the stop-word file (see ``stop_entries``)."""
+    return stop_entries(stopword_lines).distinct()
 
 
 def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:

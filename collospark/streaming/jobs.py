@@ -26,7 +26,7 @@ from collospark.operators.filters import filter_bigrams, filter_unigrams, with_d
 from collospark.functions.parsing import decade_of
 from collospark.plans.incremental import CollocationPublisher
 from collospark.schemas import RECORD_LINES
-from collospark.sources.records import parse_records, read_stopwords
+from collospark.sources.records import parse_records, stop_entries
 from collospark.streaming.sinks import UpsertLog
 
 CORPUS_COLUMNS = ["order", "rec_id", "source_file", "landed_at", "w1", "w2", "year", "decade",
@@ -101,7 +101,7 @@ def decade_totals_stream(uni: DataFrame, stopword_lines: DataFrame, out: str, ch
     """Running decade totals of surviving 1-gram occurrences, upserted each trigger."""
     loaded = (parse_records(uni, 1).where(F.col("reason").isNull())
               .select(F.col("w1").alias("word"), "year", "occurrences"))
-    kept = with_decade(filter_unigrams(loaded, read_stopwords(stopword_lines)))
+    kept = with_decade(filter_unigrams(loaded, stop_entries(stopword_lines)))
     log = UpsertLog(uni.sparkSession, out, ["decade"], ["decade", "n"])
     _upsert_run(decade_totals(kept), log, checkpoint, trigger)
     return log
@@ -112,7 +112,7 @@ def pair_counts_stream(big: DataFrame, stopword_lines: DataFrame, out: str, chec
     """Running (decade, w1, w2, c12) counts, changed keys upserted each trigger."""
     loaded = (parse_records(big, 2).where(F.col("reason").isNull())
               .select("w1", "w2", "year", "occurrences"))
-    kept = with_decade(filter_bigrams(loaded, read_stopwords(stopword_lines)))
+    kept = with_decade(filter_bigrams(loaded, stop_entries(stopword_lines)))
     log = UpsertLog(big.sparkSession, out, ["decade", "w1", "w2"], ["decade", "w1", "w2", "c12"])
     _upsert_run(bigram_counts(kept), log, checkpoint, trigger)
     return log
