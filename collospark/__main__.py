@@ -17,7 +17,7 @@ import argparse
 from collospark.plans import ingest, jobs
 from collospark.schemas import DEFAULT_TOP_K, STAGE_NAMES
 from collospark.session import build_session
-from collospark.sources.records import read_record_lines
+from collospark.sources.records import read_ngram_lines
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -56,8 +56,8 @@ def main(argv: list[str] | None = None) -> None:
                                  k=args.k, method=args.method, input_format=args.format,
                                  resume=args.resume, until=args.until)
     elif args.job == "convert":
-        ingest.convert_corpus(read_record_lines(spark, args.unigrams, args.format),
-                              read_record_lines(spark, args.bigrams, args.format), args.output)
+        ingest.convert_corpus(read_ngram_lines(spark, args.unigrams, args.format),
+                              read_ngram_lines(spark, args.bigrams, args.format), args.output)
     else:
         jobs.resume_from_word_count_folder(spark, args.word_counts, args.bigrams, args.stopwords,
                                            args.output, k=args.k)

@@ -36,21 +36,12 @@ from collospark.plans.pipeline import filtered_bigrams, filtered_unigrams
 from collospark.schemas import DEFAULT_MIN_LENGTH, DEFAULT_TOP_K, STAGE_NAMES
 from collospark.sinks import fs
 from collospark.sinks.stages import write_report, write_stage
-from collospark.sources.records import (read_record_lines, read_stopword_file, rejected_lines,
+from collospark.sources.records import (read_ngram_lines, read_stopword_file, rejected_lines,
                                         rejected_records)
-from collospark.sources.stages import (read_bigram_count_stage, read_decade_total_stage,
-                                       read_first_joined_stage, read_score_stage, read_stage_folder,
+from collospark.sources.stages import (read_bigram_count_stage, read_first_joined_stage,
+                                       read_score_stage, read_stage, read_stage_folder,
                                        read_unigram_count_stage)
 
-_STAGE_READERS = {
-    "decade_totals": read_decade_total_stage,
-    "unigram_counts": read_unigram_count_stage,
-    "bigram_counts": read_bigram_count_stage,
-    "first_joined": read_first_joined_stage,
-    "scores": read_score_stage,
-}
-
-
 class StageFolder:
     """The stage folders of one output location."""
 
@@ -77,8 +68,7 @@ class StageFolder:
         """A written stage read back and parsed as its stage reader does."""
         if stage == "quarantine":
             return self.spark.read.parquet(path)
-        lines = read_stage_folder(self.spark, path, stage)
-        return _STAGE_READERS[stage](lines)
+        return read_stage(self.spark, path, stage)
 
     def ensure(self, stage: str, compute: Callable[[], DataFrame], reuse: bool = True) -> DataFrame:
         """The stage's rows: reused when committed (and ``reuse``), else computed and written."""
@@ -121,8 +111,8 @@ def run_collocation_job(spark: SparkSession, stopwords_path: str, unigrams_path:
     if not resume and fs.exists(spark, output):
         raise FileExistsError(f"output location {output} already exists")
     stop = open_stopwords(spark, stopwords_path)
-    uni = read_record_lines(spark, unigrams_path, input_format)
-    big = read_record_lines(spark, bigrams_path, input_format)
+    uni = read_ngram_lines(spark, unigrams_path, input_format)
+    big = read_ngram_lines(spark, bigrams_path, input_format)
     folder = StageFolder(spark, output)
     order = list(STAGE_NAMES) + ["report"]
     last = order.index(until) if until else len(order) - 1
@@ -266,7 +256,7 @@ def resume_from_word_count_folder(spark: SparkSession, word_count_path: str, big
     if not fs.exists(spark, word_count_path):
         raise FileNotFoundError(f"stored word-count stage {word_count_path} is missing")
     stored = read_unigram_count_stage(read_stage_folder(spark, word_count_path, "unigram_counts"))
-    return resume_from_word_counts(stored, read_record_lines(spark, bigrams_path, input_format),
+    return resume_from_word_counts(stored, read_ngram_lines(spark, bigrams_path, input_format),
                                    open_stopwords(spark, stopwords_path), output, k)
 
 

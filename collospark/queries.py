@@ -68,6 +68,12 @@ def with_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_decade(filter_bigrams(spark, data_dir))
 
 
+def read_ngram_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both record tables' lines through the record reader, as one table of lines."""
+    t = CorpusTables(spark, data_dir)
+    return records.read_ngram_lines(spark, [t.path("unigram_lines"), t.path("bigram_lines")])
+
+
 # ---- counts and joins -------------------------------------------------------
 
 def decade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +85,11 @@ def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_unigrams(pipeline.filtered_unigrams(t.unigram_lines, t.stopword_lines))
 
 
+def attach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts with their decade's total attached."""
+    return _counts(spark, data_dir).unigram_counts
+
+
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, data_dir).pairs
 
@@ -118,6 +129,12 @@ def extract_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.extract_collocations(t.unigram_lines, t.bigram_lines, t.stopword_lines)
 
 
+def collocations_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 per decade finished from word and pair counts, totals summed from the words."""
+    counts = _counts(spark, data_dir)
+    return pipeline.collocations_from_counts(counts.words, counts.pairs)
+
+
 def extract_collocations_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CorpusTables(spark, data_dir)
     return pipeline.extract_collocations(t.unigram_lines, t.bigram_lines, t.stopword_lines,

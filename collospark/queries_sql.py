@@ -236,6 +236,15 @@ TOP_COLLOCATIONS_SQL = _with(_BASE, _SCORES) + _ranked("scores", "WHERE rnk <= 1
 
 EXTRACT_COLLOCATIONS_SQL = TOP_COLLOCATIONS_SQL
 
+COLLOCATIONS_FROM_COUNTS_SQL = TOP_COLLOCATIONS_SQL
+
+ATTACH_TOTALS_SQL = UNIGRAM_COUNTS_SQL
+
+READ_NGRAM_LINES_SQL = """
+SELECT rec_id, source_file, line, landed_at FROM unigram_lines
+UNION ALL
+SELECT rec_id, source_file, line, landed_at FROM bigram_lines"""
+
 EXTRACT_COLLOCATIONS_DIRECT_SQL = _with(_BASE, _PROBS, _DIRECT) + _ranked("direct", "WHERE rnk <= 100")
 
 

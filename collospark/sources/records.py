@@ -28,7 +28,7 @@ RECORD_FIELDS = 5
 REASONS = ("field_count", "token_count", "bad_year", "bad_count")
 
 
-def read_record_lines(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parquet") -> DataFrame:
+def read_ngram_lines(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parquet") -> DataFrame:
     """Open delivered record lines.
 
     ``parquet`` expects the landing table (rec_id, source_file, line,
@@ -83,21 +83,30 @@ def parse_records(lines: DataFrame, order: int) -> DataFrame:
         w1.alias("w1"), w2.alias("w2"), "year", "occurrences", reason.alias("reason"))
 
 
-def load_unigrams(unigram_lines: DataFrame) -> DataFrame:
+def _well_formed(parsed: DataFrame, strict: bool) -> DataFrame:
+    if not strict:
+        return parsed.where(F.col("reason").isNull())
+    message = F.concat(F.lit("malformed record "), F.col("rec_id").cast("string"), F.lit(": "),
+                       F.col("reason"))
+    # A filter is never pruned away, so the check runs on every record.
+    return parsed.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).isNull())
+
+
+def load_unigrams(unigram_lines: DataFrame, strict: bool = False) -> DataFrame:
     """Well-formed 1-gram records as (rec_id, word, year, occurrences).
 
     The word is field 1 exactly as written.  Repeated records each give a row
-    and negative counts pass: filtering words is a later step.
+    and negative counts pass: filtering words is a later step.  Malformed
+    records are left out (see ``rejected_records``), or with ``strict`` the
+    job fails on the first one.
     """
-    return (parse_records(unigram_lines, 1)
-            .where(F.col("reason").isNull())
+    return (_well_formed(parse_records(unigram_lines, 1), strict)
             .select("rec_id", F.col("w1").alias("word"), "year", "occurrences"))
 
 
-def load_bigrams(bigram_lines: DataFrame) -> DataFrame:
-    """Well-formed 2-gram records as (rec_id, w1, w2, year, occurrences)."""
-    return (parse_records(bigram_lines, 2)
-            .where(F.col("reason").isNull())
+def load_bigrams(bigram_lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Well-formed 2-gram records as (rec_id, w1, w2, year, occurrences); see ``load_unigrams``."""
+    return (_well_formed(parse_records(bigram_lines, 2), strict)
             .select("rec_id", "w1", "w2", "year", "occurrences"))
 
 

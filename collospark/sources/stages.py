@@ -49,6 +49,19 @@ def read_stage_folder(spark: SparkSession, path: str, stage: str) -> DataFrame:
                        F.col("value").alias("line"))
 
 
+def read_stage(spark: SparkSession, path: str, stage: str, fmt: str = "text") -> DataFrame:
+    """A stage folder as its table: text part files in the stage's layout, or Parquet.
+
+    Text lines are validated and their pieces added up exactly as the
+    stage readers below do.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt != "text":
+        raise ValueError(f"unknown stage format {fmt!r}")
+    return STAGE_READERS[stage](read_stage_folder(spark, path, stage))
+
+
 def parse_stage(stage_lines: DataFrame, stage: str) -> DataFrame:
     """Lines of ``stage`` with typed layout columns and ``reason`` (NULL when parsed)."""
     if stage not in STAGE_FIELD_COUNTS:
@@ -138,3 +151,13 @@ def read_mixed_stages(stage_lines: DataFrame) -> DataFrame:
     kind = F.when(F.col("_field2") == F.lit(UNIGRAM_MARKER), F.lit("unigram")).otherwise(F.lit("bigram"))
     return both.select("row_id", kind.alias("kind"), "decade", "w1",
                        F.when(kind == "bigram", F.col("w2")).alias("w2"), "c1", "c12", "n")
+
+
+# The reader of each stage's lines, by stage name.
+STAGE_READERS = {
+    "decade_totals": read_decade_total_stage,
+    "unigram_counts": read_unigram_count_stage,
+    "bigram_counts": read_bigram_count_stage,
+    "first_joined": read_first_joined_stage,
+    "scores": read_score_stage,
+}

@@ -153,3 +153,11 @@ def test_decade_truncates_toward_zero(spark):
     from collospark.functions.parsing import decade_of
     df = spark.createDataFrame([(1999,), (2000,), (-15,), (5,)], "year int")
     assert [r[0] for r in df.select(decade_of(F.col("year"))).collect()] == [199, 200, -1, 0]
+
+
+def test_strict_loading_fails_on_a_malformed_record(spark):
+    good = record_lines(spark, ["tea\t1995\t3\t1\t1"])
+    assert load_unigrams(good, strict=True).count() == 1
+    bad = record_lines(spark, ["tea\t1995\t3\t1\t1", "tea\t19x5\t3\t1\t1"])
+    with pytest.raises(Exception, match="malformed record"):
+        load_unigrams(bad, strict=True).collect()

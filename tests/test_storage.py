@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from collospark.plans import jobs
 from collospark.plans.pipeline import extract_collocations
 from collospark.sinks.stages import stage_lines_of, write_report, write_stage
-from collospark.sources.records import read_record_lines
+from collospark.sources.records import read_ngram_lines
 from collospark.sources.stages import read_stage_folder
 from collospark.tables import CorpusTables
 from tests.conftest import data_dir
@@ -111,7 +111,7 @@ def test_text_records_load_like_the_table(spark, scratch):
     path = os.path.join(scratch, "bigrams.txt")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(GOLDEN_BIGRAMS) + "\n")
-    lines = read_record_lines(spark, path, "text")
+    lines = read_ngram_lines(spark, path, "text")
     assert sorted(r["line"] for r in lines.collect()) == sorted(GOLDEN_BIGRAMS)
 
 
@@ -119,7 +119,7 @@ def test_sequence_file_records_round_trip(spark, scratch):
     path = os.path.join(scratch, "bigrams.seq")
     rdd = spark.sparkContext.parallelize([(i, line) for i, line in enumerate(GOLDEN_BIGRAMS)], 2)
     rdd.saveAsSequenceFile(path)
-    lines = read_record_lines(spark, path, "sequencefile")
+    lines = read_ngram_lines(spark, path, "sequencefile")
     assert sorted(r["line"] for r in lines.collect()) == sorted(GOLDEN_BIGRAMS)
 
 
@@ -130,3 +130,12 @@ def test_stage_folder_reader_names_part_files(spark, scratch):
     read = read_stage_folder(spark, path, "decade_totals")
     assert all(r["part_file"].startswith("part-") for r in read.collect())
     assert read.where(F.col("stage") != "decade_totals").count() == 0
+
+
+def test_read_stage_reads_text_and_parquet(spark, scratch):
+    from collospark.sources.stages import read_stage
+    df = spark.createDataFrame([(199, 5), (199, 2), (200, 7)], "decade int, n long")
+    write_stage(df, os.path.join(scratch, "t"), "decade_totals")
+    write_stage(df, os.path.join(scratch, "p"), "decade_totals", fmt="parquet")
+    assert sorted(map(tuple, read_stage(spark, os.path.join(scratch, "t"), "decade_totals").collect())) == [(199, 7), (200, 7)]
+    assert read_stage(spark, os.path.join(scratch, "p"), "decade_totals", "parquet").count() == 3
