@@ -11,17 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collospark.operators import analysis, approximate, graphs, ingest_reports
-
-from collospark.operators.counts import unigram_counts as count_unigrams
-from collospark.operators.filters import filter_bigrams as drop_stop_pairs
-from collospark.operators.filters import filter_unigrams as drop_stop_words
-from collospark.operators.filters import with_decade as add_decade
-from collospark.operators.ranking import rank_pairs as rank_all_pairs
-from collospark.operators.ranking import rank_within_groups
-from collospark.operators.scoring import clean_scores as clean_score_values
-from collospark.operators.ranking import top_collocations as top_k
-from collospark.operators.scoring import pair_probabilities as probabilities_of
+from collospark.operators import (analysis, approximate, counts, filters, graphs, ingest_reports,
+                                  ranking, scoring)
 from collospark.plans import incremental, jobs, pipeline
 from collospark.plans.ingest import convert_corpus
 from collospark.session import new_work_dir
@@ -56,16 +47,16 @@ def read_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_unigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CorpusTables(spark, data_dir)
-    return drop_stop_words(records.load_unigrams(t.unigram_lines), records.read_stopwords(t.stopword_lines))
+    return filters.filter_unigrams(records.load_unigrams(t.unigram_lines), records.read_stopwords(t.stopword_lines))
 
 
 def filter_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CorpusTables(spark, data_dir)
-    return drop_stop_pairs(records.load_bigrams(t.bigram_lines), records.read_stopwords(t.stopword_lines))
+    return filters.filter_bigrams(records.load_bigrams(t.bigram_lines), records.read_stopwords(t.stopword_lines))
 
 
 def with_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_decade(filter_bigrams(spark, data_dir))
+    return filters.with_decade(filter_bigrams(spark, data_dir))
 
 
 def read_ngram_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +73,7 @@ def decade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CorpusTables(spark, data_dir)
-    return count_unigrams(pipeline.filtered_unigrams(t.unigram_lines, t.stopword_lines))
+    return counts.unigram_counts(pipeline.filtered_unigrams(t.unigram_lines, t.stopword_lines))
 
 
 def attach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +96,7 @@ def attach_second_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- scoring and ranking ----------------------------------------------------
 
 def pair_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return probabilities_of(_counts(spark, data_dir).pair_counts)
+    return scoring.pair_probabilities(_counts(spark, data_dir).pair_counts)
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +108,11 @@ def score_pairs_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rank_all_pairs(_counts(spark, data_dir).scores("stable"))
+    return ranking.rank_pairs(_counts(spark, data_dir).scores("stable"))
 
 
 def top_collocations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    return top_k(_counts(spark, data_dir).scores("stable"), k)
+    return ranking.top_collocations(_counts(spark, data_dir).scores("stable"), k)
 
 
 def extract_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +122,8 @@ def extract_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collocations_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 per decade finished from word and pair counts, totals summed from the words."""
-    counts = _counts(spark, data_dir)
-    return pipeline.collocations_from_counts(counts.words, counts.pairs)
+    corpus = _counts(spark, data_dir)
+    return pipeline.collocations_from_counts(corpus.words, corpus.pairs)
 
 
 def extract_collocations_direct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +164,7 @@ def stage_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = stages.read_score_stage(CorpusTables(spark, data_dir).stage_lines)
-    return clean_score_values(scores).select("row_id", "decade", "w1", "w2", "llr")
+    return scoring.clean_scores(scores).select("row_id", "decade", "w1", "w2", "llr")
 
 
 def write_stage_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,8 +285,8 @@ def collocation_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _counts(spark, data_dir)
-    return analysis.decade_summary(counts.totals, counts.words, counts.pair_counts)
+    corpus = _counts(spark, data_dir)
+    return analysis.decade_summary(corpus.totals, corpus.words, corpus.pair_counts)
 
 
 def top_words_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,13 +298,13 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _counts(spark, data_dir)
-    return analysis.join_miss_report(counts.pairs, counts.words)
+    corpus = _counts(spark, data_dir)
+    return analysis.join_miss_report(corpus.pairs, corpus.words)
 
 
 def inconsistent_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _counts(spark, data_dir)
-    return analysis.inconsistent_counts_report(counts.pair_counts, counts.words)
+    corpus = _counts(spark, data_dir)
+    return analysis.inconsistent_counts_report(corpus.pair_counts, corpus.words)
 
 
 def underflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +313,7 @@ def underflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zipf_fit_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     words = _counts(spark, data_dir).words.where(F.col("c") > 0)
-    ranked = rank_within_groups(words, "decade", [F.col("c").desc(), F.col("word").asc()])
+    ranked = ranking.rank_within_groups(words, "decade", [F.col("c").desc(), F.col("word").asc()])
     return analysis.zipf_fit(ranked)
 
 
