@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.operators import (analysis, approximate, counts, filters, graphs, ingest_reports,
-                                  ranking, scoring)
+                                  ranking, scoring, vectors)
 from collospark.plans import incremental, jobs, pipeline
 from collospark.plans.ingest import convert_corpus
 from collospark.session import new_work_dir
@@ -335,6 +335,11 @@ def approx_top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_collocations(spark, data_dir)
 
 
+def word_vectors_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-decade word vectors factored from every positive pair score."""
+    return vectors.word_vectors(_counts(spark, data_dir).scores("stable"))
+
+
 def collocation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.collocation_clusters(extract_collocations(spark, data_dir))
 
