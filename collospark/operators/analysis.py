@@ -206,3 +206,30 @@ def underflow_report(pair_counts: DataFrame, tolerance: float = 1e-6) -> DataFra
         direct_llr("c12", "c1", "c2", "n").alias("direct"))
     differs = F.abs(F.col("stable") - F.col("direct")) > F.lit(tolerance) * F.greatest(F.lit(1.0), F.col("stable"))
     return scored.where(differs)
+
+
+def top_rank_changes(pair_counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Pairs in a decade's top ``k`` by the stable or by the direct score, with both ranks.
+
+    Columns: decade, w1, w2, stable_rank, direct_rank (NULL outside that top
+    k), stable_llr, direct_llr.  Both scores come from one pass over the
+    pairs; each top k is cut per task before its shuffle, so the final join
+    sees at most 2k rows per decade.
+    """
+    scored = pair_counts.select(
+        "decade", "w1", "w2",
+        stable_llr("c12", "c1", "c2", "n").alias("stable_llr"),
+        direct_llr("c12", "c1", "c2", "n").alias("direct_llr"))
+
+    def top(score: str, rank: str) -> DataFrame:
+        window = Window.partitionBy("decade").orderBy(F.round(score, 6).desc(), F.col("w1"), F.col("w2"))
+        return scored.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= k)
+
+    stable = top("stable_llr", "stable_rank")
+    direct = top("direct_llr", "direct_rank").select("decade", "w1", "w2", "direct_rank",
+                                                     F.col("stable_llr").alias("_s"),
+                                                     F.col("direct_llr").alias("_d"))
+    both = stable.join(direct, ["decade", "w1", "w2"], "full")
+    return both.select("decade", "w1", "w2", "stable_rank", "direct_rank",
+                       F.coalesce("stable_llr", "_s").alias("stable_llr"),
+                       F.coalesce("direct_llr", "_d").alias("direct_llr"))

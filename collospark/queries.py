@@ -311,6 +311,11 @@ def underflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.underflow_report(_counts(spark, data_dir).pair_counts)
 
 
+def top_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pairs enter or leave each decade's top 100 when the direct score replaces the stable one."""
+    return analysis.top_rank_changes(_counts(spark, data_dir).pair_counts)
+
+
 def zipf_fit_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     words = _counts(spark, data_dir).words.where(F.col("c") > 0)
     ranked = ranking.rank_within_groups(words, "decade", [F.col("c").desc(), F.col("word").asc()])

@@ -621,3 +621,19 @@ SELECT coalesce(s.decade, b.decade)::INTEGER AS decade, coalesce(s.w1, b.w1) AS
 FROM stored_pairs s FULL OUTER JOIN batch_pairs b ON s.decade = b.decade AND s.w1 = b.w1 AND s.w2 = b.w2"""
 
 INCREMENTAL_COLLOCATIONS_SQL = EXTRACT_COLLOCATIONS_SQL
+
+
+TOP_RANK_CHANGES_SQL = _with(_BASE, _SCORES, _PROBS, _DIRECT) + """
+, paired AS (
+  SELECT s.decade, s.w1, s.w2, s.llr AS stable_llr, d.llr AS direct_llr
+  FROM scores s JOIN direct d USING (decade, w1, w2)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY decade ORDER BY round(stable_llr, 6) DESC, w1, w2) AS sr,
+            row_number() OVER (PARTITION BY decade ORDER BY round(direct_llr, 6) DESC, w1, w2) AS dr
+  FROM paired
+)
+SELECT decade::INTEGER AS decade, w1, w2,
+       CASE WHEN sr <= 100 THEN sr END::INTEGER AS stable_rank,
+       CASE WHEN dr <= 100 THEN dr END::INTEGER AS direct_rank, stable_llr, direct_llr
+FROM ranked WHERE sr <= 100 OR dr <= 100"""
