@@ -20,6 +20,18 @@ def stop_key(word: Column) -> Column:
     return F.lower(without_spaces(word))
 
 
-def long_enough(word: Column, min_length: int) -> Column:
-    """At least ``min_length`` code points once spaces are removed."""
-    return F.length(without_spaces(word)) >= F.lit(min_length)
+def long_enough(word: Column, min_length: int, unit: str = "code_points") -> Column:
+    """At least ``min_length`` characters once spaces are removed.
+
+    ``unit`` is ``code_points`` (the default) or ``utf16``, which counts as
+    Java's ``String.length`` does, so a character outside the Basic
+    Multilingual Plane (an emoji) counts twice.
+    """
+    bare = without_spaces(word)
+    if unit == "code_points":
+        size = F.length(bare)
+    elif unit == "utf16":
+        size = F.octet_length(F.encode(bare, "UTF-16BE")) / 2
+    else:
+        raise ValueError(f"unknown length unit {unit!r}")
+    return size >= F.lit(min_length)

@@ -26,18 +26,19 @@ def _drop_stop(df: DataFrame, word_col: str, stop: DataFrame) -> DataFrame:
 
 
 def filter_unigrams(unigrams: DataFrame, stopwords: DataFrame,
-                    min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
+                    min_length: int = DEFAULT_MIN_LENGTH, length_unit: str = "code_points") -> DataFrame:
     """Keep 1-gram rows whose word passes the word test; the word is unchanged."""
     stop = _stop_list(stopwords)
-    kept = unigrams.where(long_enough(F.col("word"), min_length))
+    kept = unigrams.where(long_enough(F.col("word"), min_length, length_unit))
     return _drop_stop(kept, "word", stop)
 
 
 def filter_bigrams(bigrams: DataFrame, stopwords: DataFrame,
-                   min_length: int = DEFAULT_MIN_LENGTH) -> DataFrame:
+                   min_length: int = DEFAULT_MIN_LENGTH, length_unit: str = "code_points") -> DataFrame:
     """Keep 2-gram rows whose two words both pass the word test."""
     stop = _stop_list(stopwords)
-    kept = bigrams.where(long_enough(F.col("w1"), min_length) & long_enough(F.col("w2"), min_length))
+    kept = bigrams.where(long_enough(F.col("w1"), min_length, length_unit)
+                         & long_enough(F.col("w2"), min_length, length_unit))
     return _drop_stop(_drop_stop(kept, "w1", stop), "w2", stop)
 
 

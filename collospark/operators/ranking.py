@@ -32,17 +32,22 @@ RANK_COLUMNS = ["decade", "rank", "w1", "w2", "llr"]
 SPAN_BROADCAST_LIMIT = 1_000_000
 
 
-def pair_order() -> list[Column]:
+# Scores are compared rounded to this many decimals, so that floating-point
+# noise cannot reorder pairs whose scores are equal.
+RANK_DIGITS = 6
+
+
+def pair_order(digits: int = RANK_DIGITS) -> list[Column]:
     """Best first: rounded score descending, then w1 and w2 by code point."""
-    return [ranking_score("llr").desc(), F.col("w1").asc(), F.col("w2").asc()]
+    return [ranking_score("llr", digits).desc(), F.col("w1").asc(), F.col("w2").asc()]
 
 
-def top_collocations(scores: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+def top_collocations(scores: DataFrame, k: int = DEFAULT_TOP_K, digits: int = RANK_DIGITS) -> DataFrame:
     """The ``k`` best pairs of every decade with their rank (1 = best).
 
     The limit is per decade; a decade with fewer pairs keeps all of them.
     """
-    window = Window.partitionBy("decade").orderBy(*pair_order())
+    window = Window.partitionBy("decade").orderBy(*pair_order(digits))
     ranked = scores.withColumn("rank", F.row_number().over(window))
     return ranked.where(F.col("rank") <= k).select(*RANK_COLUMNS)
 
@@ -77,11 +82,11 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column],
     return ranked.withColumn(rank_col, position.cast("int")).drop("_part", "_pos", "_rows", "_first", "_before")
 
 
-def rank_pairs(scores: DataFrame) -> DataFrame:
+def rank_pairs(scores: DataFrame, digits: int = RANK_DIGITS) -> DataFrame:
     """Every scored pair with its rank in its decade, without a cut.
 
     Ranks of a decade run from 1 to its number of pairs without gaps.
     """
-    keyed = scores.withColumn("_score", ranking_score("llr"))
+    keyed = scores.withColumn("_score", ranking_score("llr", digits))
     order = [F.col("_score").desc(), F.col("w1").asc(), F.col("w2").asc()]
     return rank_within_groups(keyed, "decade", order).select(*RANK_COLUMNS)

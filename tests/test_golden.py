@@ -161,3 +161,12 @@ def test_strict_loading_fails_on_a_malformed_record(spark):
     bad = record_lines(spark, ["tea\t1995\t3\t1\t1", "tea\t19x5\t3\t1\t1"])
     with pytest.raises(Exception, match="malformed record"):
         load_unigrams(bad, strict=True).collect()
+
+
+def test_length_can_count_like_java(spark):
+    from collospark.operators.filters import filter_unigrams
+    # A lone emoji is one code point but two UTF-16 units.
+    uni = load_unigrams(record_lines(spark, ["\U0001F600\t1995\t3\t1\t1", "ab\t1995\t3\t1\t1"]))
+    stop = read_stopwords(stopword_lines(spark, "the\n"))
+    assert filter_unigrams(uni, stop).count() == 1
+    assert filter_unigrams(uni, stop, length_unit="utf16").count() == 2
