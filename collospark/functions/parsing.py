@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 # A whole number: optional sign and decimal digits, nothing else.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-# A stored score: a decimal number with optional sign, fraction and exponent,
-# or one of the three words Java prints for non-finite doubles.
+# A stored score: a decimal number with optional sign, fraction and exponent
+# (the words Java prints for non-finite doubles are matched in parse_score).
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
 
 
 def strip_trailing(col: Column, char: str) -> Column:
