@@ -40,7 +40,7 @@ from collospark.sources.records import (read_ngram_lines, read_stopword_file, re
                                         rejected_records)
 from collospark.sources.stages import (read_bigram_count_stage, read_first_joined_stage,
                                        read_score_stage, read_stage, read_stage_folder,
-                                       read_unigram_count_stage)
+                                       read_unigram_count_stage, stage_line_rejects)
 
 class StageFolder:
     """The stage folders of one output location."""
@@ -260,6 +260,15 @@ def resume_from_word_count_folder(spark: SparkSession, word_count_path: str, big
                                    open_stopwords(spark, stopwords_path), output, k)
 
 
+def quarantine_stage_lines(stage_lines: DataFrame, output: str) -> DataFrame:
+    """Write every stage line that does not fit its layout, with its reason, to a new table."""
+    spark = stage_lines.sparkSession
+    if fs.exists(spark, output):
+        raise FileExistsError(f"quarantine location {output} already exists")
+    stage_line_rejects(stage_lines).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 def collocations_from_stored_counts(stage_lines: DataFrame, k: int = DEFAULT_TOP_K,
                                     method: str = "stable") -> DataFrame:
     """Top ``k`` per decade from stored word and pair counts alone.

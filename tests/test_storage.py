@@ -139,3 +139,31 @@ def test_read_stage_reads_text_and_parquet(spark, scratch):
     write_stage(df, os.path.join(scratch, "p"), "decade_totals", fmt="parquet")
     assert sorted(map(tuple, read_stage(spark, os.path.join(scratch, "t"), "decade_totals").collect())) == [(199, 7), (200, 7)]
     assert read_stage(spark, os.path.join(scratch, "p"), "decade_totals", "parquet").count() == 3
+
+
+def test_stage_line_quarantine_is_written_once(spark, scratch):
+    t = CorpusTables(spark, data_dir("sf0.01"))
+    out = os.path.join(scratch, "stage-quarantine")
+    written = jobs.quarantine_stage_lines(t.stage_lines, out)
+    assert written.count() > 0
+    assert set(written.columns) == {"row_id", "stage", "part_file", "line", "reason"}
+    with pytest.raises(FileExistsError):
+        jobs.quarantine_stage_lines(t.stage_lines, out)
+
+
+def test_resume_needs_the_stored_word_counts(spark, scratch):
+    p = _golden_files(spark, scratch)
+    with pytest.raises(FileNotFoundError):
+        jobs.resume_from_word_count_folder(spark, os.path.join(scratch, "missing"), p["bigrams"],
+                                           p["stopwords"], os.path.join(scratch, "out"))
+
+
+def test_resume_from_a_word_count_folder_matches(spark, scratch):
+    p = _golden_files(spark, scratch)
+    whole = jobs.run_collocation_job(spark, p["stopwords"], p["unigrams"], p["bigrams"],
+                                     os.path.join(scratch, "whole"), until="unigram_counts")
+    stage = jobs.StageFolder(spark, os.path.join(scratch, "whole")).committed("unigram_counts")
+    top = jobs.resume_from_word_count_folder(spark, stage, p["bigrams"], p["stopwords"],
+                                             os.path.join(scratch, "resumed"))
+    assert whole.count() > 0
+    assert sorted(tuple(r)[:4] for r in top.collect()) == [r[:4] for r in GOLDEN_TOP]
