@@ -8,10 +8,17 @@ tasks and never sees more than k rows in a group.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Ship this module's functions to the Python workers by value, so executors
+# need numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DAMPING = 0.85
 
 CLUSTER_SCHEMA = "decade int, word string, component string, size bigint"
