@@ -63,6 +63,7 @@ class DecadeVersions:
         self.root = root.rstrip("/")
         self.schema = schema
         self._newest: dict[int, str] | None = None
+        self._batches: set[str] = set()
 
     def versions(self) -> list[str]:
         """Committed version folder names, oldest first."""
@@ -75,12 +76,15 @@ class DecadeVersions:
 
     def applied(self, batch: str) -> bool:
         """True when a committed version of this table came from ``batch``."""
-        return any(v.endswith(f"-{batch}") for v in self.versions())
+        self._index()
+        return batch in self._batches
 
     def _index(self) -> dict[int, str]:
         if self._newest is None:
-            self._newest = {}
+            self._newest, self._batches = {}, set()
             for version in self.versions():
+                if "-" in version:
+                    self._batches.add(version.split("-", 1)[1])
                 for name in fs.child_dirs(self.spark, f"{self.root}/{version}"):
                     if name.startswith("decade="):
                         self._newest[int(name[len("decade="):])] = f"{self.root}/{version}/{name}"
@@ -108,6 +112,8 @@ class DecadeVersions:
         version = f"{self.root}/{self.next_version(batch)}"
         df.write.mode("errorifexists").partitionBy("decade").parquet(version)
         index = self._index()
+        if batch:
+            self._batches.add(batch)
         for name in fs.child_dirs(self.spark, version):
             if name.startswith("decade="):
                 index[int(name[len("decade="):])] = f"{version}/{name}"
