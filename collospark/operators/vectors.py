@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collospark.operators.ranking import rank_within_groups
+from collospark.session import checkpoint_root
 
 VECTOR_SCHEMA = "decade int, word string, as_first array<float>, as_second array<float>"
 
@@ -38,6 +39,7 @@ def word_vectors(scores: DataFrame, rank: int = 16, max_iter: int = 10, reg: flo
     ``as_first`` is NULL for a word never first in a positive pair, and
     ``as_second`` for one never second.
     """
+    checkpoint_root(scores.sparkSession)
     positive = scores.where(F.col("llr") > 0)
     ids = _word_ids(positive).checkpoint(eager=True)
     first = ids.select("decade", F.col("word").alias("w1"), F.col("id").alias("u"))

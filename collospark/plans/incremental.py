@@ -26,6 +26,7 @@ from collospark.operators.scoring import score_pairs
 from collospark.operators.filters import filter_bigrams, filter_unigrams, with_decade
 from collospark.plans.pipeline import filtered_bigrams, filtered_unigrams
 from collospark.schemas import DEFAULT_TOP_K
+from collospark.session import checkpoint_root
 from collospark.sinks import fs
 from collospark.sinks.stages import write_report
 from collospark.sources.records import parse_records, stop_entries
@@ -167,6 +168,7 @@ class CountStore:
                  (self.pairs, pairs, ["decade", "w1", "w2"], "c12")]
         deltas = [(t, d, k, v) for t, d, k, v in plans if d is not None]
         if touched is None:
+            checkpoint_root(self.spark)
             deltas = [(t, d.checkpoint(eager=True), k, v) for t, d, k, v in deltas]
             found: set[int] = set()
             for _, delta, _, _ in deltas:
