@@ -43,6 +43,11 @@ class Trigger:
     processing_time: str | None = None
     max_files_per_trigger: int | None = None
 
+    @property
+    def runs_to_end(self) -> bool:
+        """True when a run stops by itself after processing what has landed."""
+        return not self.processing_time
+
     def apply(self, writer):
         if self.processing_time:
             return writer.trigger(processingTime=self.processing_time)
@@ -61,7 +66,14 @@ def _parsed_both(uni: DataFrame, big: DataFrame) -> DataFrame:
     return parse_records(uni, 1).unionByName(parse_records(big, 2))
 
 
-def _await(queries: list[StreamingQuery]) -> list[StreamingQuery]:
+def _await(queries: list[StreamingQuery], trigger: Trigger) -> list[StreamingQuery]:
+    """Wait for runs that end by themselves; continuous runs are left running.
+
+    Continuous runs are named (``collospark-...``) so they can be found and
+    stopped through ``spark.streams``.
+    """
+    if not trigger.runs_to_end:
+        return queries
     for q in queries:
         q.awaitTermination()
         if q.exception():
@@ -83,18 +95,21 @@ def ingest_records(uni: DataFrame, big: DataFrame, table: str, quarantine: str,
     rejects = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     runs = [
         trigger.apply(typed.writeStream.format("parquet").partitionBy("order", "decade")
+                      .queryName("collospark-ingest-typed")
                       .option("checkpointLocation", f"{checkpoint}/typed")).start(table),
         trigger.apply(rejects.writeStream.format("parquet")
+                      .queryName("collospark-ingest-quarantine")
                       .option("checkpointLocation", f"{checkpoint}/quarantine")).start(quarantine),
     ]
-    return _await(runs)
+    return _await(runs, trigger)
 
 
 def _upsert_run(rows: DataFrame, log: UpsertLog, checkpoint: str, trigger: Trigger,
-                mode: str = "update") -> StreamingQuery:
-    writer = (rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+                name: str, mode: str = "update") -> StreamingQuery:
+    writer = (rows.writeStream.outputMode(mode).queryName(f"collospark-{name}")
+              .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: log.write_epoch(df, epoch)))
-    return _await([trigger.apply(writer).start()])[0]
+    return _await([trigger.apply(writer).start()], trigger)[0]
 
 
 def decade_totals_stream(uni: DataFrame, stopword_lines: DataFrame, out: str, checkpoint: str,
@@ -104,7 +119,7 @@ def decade_totals_stream(uni: DataFrame, stopword_lines: DataFrame, out: str, ch
               .select(F.col("w1").alias("word"), "year", "occurrences"))
     kept = with_decade(filter_unigrams(loaded, stop_entries(stopword_lines)))
     log = UpsertLog(uni.sparkSession, out, ["decade"], ["decade", "n"])
-    _upsert_run(decade_totals(kept), log, checkpoint, trigger)
+    _upsert_run(decade_totals(kept), log, checkpoint, trigger, "decade-totals")
     return log
 
 
@@ -115,7 +130,7 @@ def pair_counts_stream(big: DataFrame, stopword_lines: DataFrame, out: str, chec
               .select("w1", "w2", "year", "occurrences"))
     kept = with_decade(filter_bigrams(loaded, stop_entries(stopword_lines)))
     log = UpsertLog(big.sparkSession, out, ["decade", "w1", "w2"], ["decade", "w1", "w2", "c12"])
-    _upsert_run(bigram_counts(kept), log, checkpoint, trigger)
+    _upsert_run(bigram_counts(kept), log, checkpoint, trigger, "pair-counts")
     return log
 
 
@@ -130,7 +145,7 @@ def landing_monitor_stream(uni: DataFrame, big: DataFrame, out: str, checkpoint:
                       (F.col("records") - F.col("loaded")).alias("rejected")))
     log = UpsertLog(uni.sparkSession, out, ["order", "window_start"],
                     ["order", "window_start", "records", "loaded", "rejected"])
-    _upsert_run(hourly, log, checkpoint, trigger)
+    _upsert_run(hourly, log, checkpoint, trigger, "landing-monitor")
     return log
 
 
@@ -151,7 +166,7 @@ def first_deliveries_stream(uni: DataFrame, big: DataFrame, out: str, checkpoint
                      F.col("_first.landed_at").alias("landed_at")))
     log = UpsertLog(uni.sparkSession, out, ["order", "source_file", "line"],
                     ["order", "rec_id", "source_file", "line", "landed_at"])
-    _upsert_run(first, log, checkpoint, trigger)
+    _upsert_run(first, log, checkpoint, trigger, "first-deliveries")
     return log
 
 
@@ -176,7 +191,7 @@ def collocations_stream(uni: DataFrame, big: DataFrame, stopword_lines: DataFram
                             batch.where(F.col("order") == 2).drop("order"),
                             stopword_lines, batch=f"epoch{epoch}")
 
-    writer = (both.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(publish))
-    _await([trigger.apply(writer).start()])
+    writer = (both.writeStream.queryName("collospark-collocations")
+              .option("checkpointLocation", checkpoint).foreachBatch(publish))
+    _await([trigger.apply(writer).start()], trigger)
     return publisher
