@@ -7,16 +7,24 @@ shuffled sides at runtime before converting a join to a broadcast).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest stop list shipped to every task; a real list has a few hundred entries.
+# Largest table shipped to every task.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+# Most buckets that a per-decade table is repeated for.
+MAX_BUCKETS = 256
+
+# Rows looked at before a table counts as large.
 STOPWORD_BROADCAST_LIMIT = 1_000_000
 
-# Largest planned size accepted without counting: Catalyst's estimate for a
-# file scan is the size of its files, so a few megabytes of source proves the
-# table small without running a job.
-PLANNED_BYTES_LIMIT = 8 * 1024 * 1024
+# A file this small is shipped unmeasured: no common codec unpacks it to more
+# than BROADCAST_BYTES.
+TINY_FILE_BYTES = 32 * 1024
 
 
 def planned_bytes(df: DataFrame) -> int | None:
@@ -27,18 +35,24 @@ def planned_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it is known to be small, else ``df`` unchanged.
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes that a row takes: sixteen per column, and the length of text and binary values."""
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    return reduce(add, lengths, F.lit(16 * len(df.columns)))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its rows take at most ``max_bytes``, else ``df`` unchanged.
 
-    The planned size is checked first, which costs no job.  Otherwise rows are
-    counted, stopping after ``max_rows + 1``, so the check stays cheap even
+    At most ``max_rows + 1`` rows are measured, so the check stays cheap even
     when the table turns out to be large.
     """
-    size = planned_bytes(df)
-    if size is not None and size <= PLANNED_BYTES_LIMIT:
+    planned = planned_bytes(df)
+    if planned is not None and planned <= TINY_FILE_BYTES:
         return F.broadcast(df)
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    rows, size = (df.limit(max_rows + 1).select(row_bytes(df).cast("long").alias("size"))
+                  .agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first())
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def join_per_decade(df: DataFrame, per_decade: DataFrame, spread_by: list[str],
@@ -53,7 +67,7 @@ def join_per_decade(df: DataFrame, per_decade: DataFrame, spread_by: list[str],
     buckets.  Adaptive execution usually broadcasts the repeated side, which
     stays tiny, and then nothing is shuffled at all.
     """
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spread = df.withColumn("_bucket", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int"))
     repeated = per_decade.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return spread.join(repeated, ["decade", "_bucket"], how).drop("_bucket")
