@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.llm import personal_data as pii
+from collospark.llm import decontamination, line_dedup, near_duplicates, quality_rules
 from collospark.llm import sentence_pieces, token_files, word_tokens
 from collospark.session import new_work_dir
 
@@ -80,3 +81,25 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of every document, judged against its own language and source."""
+    rated = quality_rules.rate_documents(_table(spark, folder, "documents"), ["doc_id"])
+    return rated.select("row.doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document before and after dropping those that an earlier document holds."""
+    cleaned = line_dedup.drop_shared_lines(_table(spark, folder, "documents"), ["doc_id"])
+    return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it was found."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, by its two-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=2)
