@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 
 from collospark.llm import personal_data as pii
 from collospark.llm import decontamination, line_dedup, near_duplicates, quality_rules
-from collospark.llm import sentence_pieces, token_files, word_tokens
+from collospark.llm import sentence_pieces, token_files, url_filters, word_tokens
 from collospark.session import new_work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
+# Words in the names of hosts that hold no text worth training on.
+BLOCKED_HOST_WORDS = r"(^|[.-])(adult|ads|bets|casino|pills|porn|spam|xxx)([.-]|$)"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -103,3 +108,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, by its two-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=2)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's url by rules and by a block list of the corpus's hosts with telling names."""
+    pages = _table(spark, folder, "pages")
+    hosts = pages.select(url_filters.host_of(F.col("url")).alias("host")).distinct()
+    return url_filters.filter_urls(pages, URL_RULES, hosts.where(F.col("host").rlike(BLOCKED_HOST_WORDS)))
