@@ -139,7 +139,6 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     return [(KINDS[order], start, end, score) for start, order, end, score in sorted(found)]
 
 
-@F.arrow_udf("array<struct<kind string, start int, end int, score double>>")
 def _spans(texts: pa.Array) -> pa.Array:
     names = ("kind", "start", "end", "score")
     return pa.array([[dict(zip(names, s)) for s in find_spans(t.as_py())] for t in texts], pa.list_(SPAN))
@@ -150,4 +149,4 @@ def personal_data(text: Column) -> Column:
 
     An array of (kind, start, end, score), empty for null and empty texts.
     """
-    return _spans(text)
+    return F.arrow_udf(_spans, "array<struct<kind string, start int, end int, score double>>")(text)

@@ -1,7 +1,8 @@
 """URL filtering with a cascade of Bloom filters instead of joins.
 
-A block list of hosts and rules is a set of keys such as ``example.org/es/``:
-a host, which also stands for its subdomains, and the start of a path.  One
+A block list of hosts and rules is a set of keys such as ``example.org`` or
+``example.org/es/``: a host, which also stands for its subdomains, and perhaps
+the start of a path.  One
 Bloom filter of the listed keys would also admit a few others.  The cascade
 knows every key that the corpus can ask for, so its second filter encodes
 exactly those false positives, its third the listed keys that the second
@@ -156,29 +157,28 @@ def _candidates(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Co
 def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFrame) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of every page's url.
 
-    ``rules`` maps keys to verdicts; the longest rule that fits a url decides.
+    ``rules`` maps keys such as ``example.org/es/`` to verdicts; the longest rule
+    that fits a url decides.
     Where none fits, a url is blocked when its host, or a domain above it, is
     in ``blocked_hosts`` (host), and allowed otherwise.  Null urls and urls
     without ``://`` have no host and are allowed.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
-    hosts = blocked_hosts.where(F.length("host") > 0).select(F.concat("host", F.lit("/")).alias("key"))
+    hosts = blocked_hosts.where(F.length("host") > 0).select(F.col("host").alias("key"))
     shape = F.struct((F.size(F.split(F.substring_index("key", "/", 1), r"\.")).alias("labels")),
                      (F.length("key") - F.length(F.substring_index("key", "/", 1))).alias("path"))
     keys = hosts.unionByName(spark.createDataFrame([(r,) for r in rules], "key string")) if rules else hosts
     # Few shapes exist: a host has at most 127 labels, and only rules have long paths.
     shapes = [tuple(r[0]) for r in keys.select(shape.alias("shape")).distinct().collect()]
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    # A host is blocked whatever its path, an empty one included.
-    path = F.when(F.col("path") == "", F.lit("/")).otherwise(F.col("path"))
-    asked = parts.withColumn("_keys", _candidates(F.col("host"), path, shapes))
+    asked = parts.withColumn("_keys", _candidates(F.col("host"), F.col("path"), shapes))
     levels = build_cascade(keys, asked.select(F.explode("_keys").alias("key")).distinct())
     fitting = F.filter(F.arrays_zip(F.col("_keys").alias("key"), F.col("_listed").alias("listed")), lambda k: k.listed)
     found = asked.withColumn("_listed", member(spark, F.col("_keys"), levels)).withColumn("_fitting", fitting)
     verdicts = reduce(lambda rest, rule: rest.when(F.col("rule") == rule, F.lit(rules[rule])), rules,
                       F.when(F.lit(False), F.lit("")))
-    rule = F.get(F.filter("_fitting", lambda k: k.key.isin(*rules) & (F.col("path") != "")), 0).key
+    rule = F.get(F.filter("_fitting", lambda k: k.key.isin(*rules)), 0).key
     return found.withColumn("rule", rule).select(
         "page_id", "host", "path", "rule",
         F.coalesce(verdicts, F.when(F.size("_fitting") > 0, F.lit("block")), F.lit("allow")).alias("verdict"))
