@@ -28,17 +28,17 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 BLOCKED_HOST_WORDS = r"(^|[.-])(adult|ads|bets|casino|pills|porn|spam|xxx)([.-]|$)"
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 2,048 tokens."""
-    return word_tokens.token_counts(_table(spark, folder, "documents"), _tokenizer(WORD_TOKENIZER))
+    return word_tokens.token_counts(_table(spark, data_dir, "documents"), _tokenizer(WORD_TOKENIZER))
 
 
 def _span_text(spans: Column) -> Column:
@@ -49,14 +49,14 @@ def _count(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
 
-def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document: counts by kind and where each span lies.
 
     ``base_sha256`` is a digest of the e-mail, address, card and phone spans
     alone, to compare runs without exposing positions.
     """
     base = ("email", "ip", "card", "phone")
-    found = _table(spark, folder, "documents").select("doc_id", pii.personal_data(F.col("text")).alias("found"))
+    found = _table(spark, data_dir, "documents").select("doc_id", pii.personal_data(F.col("text")).alias("found"))
     sure = F.filter("found", lambda s: s.kind.isin(*base))
     return found.select(
         "doc_id",
@@ -64,23 +64,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(_span_text(sure), 256).alias("base_sha256"), _span_text(F.col("found")).alias("spans"))
 
 
-def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to files, read them back and describe each document.
 
     Ids follow each other in document order, each document closed by an end
     id; ``ids_crc32`` lets a later reader verify them.
     """
     path = new_work_dir(spark, "token-ids")
-    token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer(WORD_TOKENIZER), END_ID)
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, _tokenizer(WORD_TOKENIZER), END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
 
 
-def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into SentencePiece ids, decode them, and give a digest of both."""
     model = _tokenizer(PIECE_MODEL)
-    encoded = _table(spark, folder, "documents").select(
+    encoded = _table(spark, data_dir, "documents").select(
         "doc_id", sentence_pieces.encode_pieces(spark, F.col("text"), model).alias("ids"))
     decoded = encoded.select("doc_id", "ids", sentence_pieces.decode_pieces(spark, F.col("ids"), model).alias("decoded"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -88,30 +88,30 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document, judged against its own language and source."""
-    rated = quality_rules.rate_documents(_table(spark, folder, "documents"), ["doc_id"])
+    rated = quality_rules.rate_documents(_table(spark, data_dir, "documents"), ["doc_id"])
     return rated.select("row.doc_id", *quality_rules.COUNTS, "base_failed", "kept")
 
 
-def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document before and after dropping those that an earlier document holds."""
-    cleaned = line_dedup.drop_shared_lines(_table(spark, folder, "documents"), ["doc_id"])
+    cleaned = line_dedup.drop_shared_lines(_table(spark, data_dir, "documents"), ["doc_id"])
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how much of it was found."""
-    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
-def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, by its two-word shingles."""
-    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=2)
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), width=2)
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every page's url by rules and by a block list of the corpus's hosts with telling names."""
-    pages = _table(spark, folder, "pages")
+    pages = _table(spark, data_dir, "pages")
     hosts = pages.select(url_filters.host_of(F.col("url")).alias("host")).distinct()
     return url_filters.filter_urls(pages, URL_RULES, hosts.where(F.col("host").rlike(BLOCKED_HOST_WORDS)))
