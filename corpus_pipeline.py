@@ -75,11 +75,11 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder."""
-    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
     path = new_work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{path}/{number}")
+        stage(spark, docs, data_dir).write.parquet(f"{path}/{number}")
         docs = spark.read.parquet(f"{path}/{number}")
     return docs
