@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     rw.add_argument("--stopwords", required=True)
     rw.add_argument("--output", required=True)
     rw.add_argument("--k", type=int, default=DEFAULT_TOP_K)
+    rw.add_argument("--format", choices=["parquet", "text", "sequencefile"], default="parquet")
 
     args = parser.parse_args(argv)
     spark = build_session(f"collospark-{args.job}")
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
                               read_ngram_lines(spark, args.bigrams, args.format), args.output)
     else:
         jobs.resume_from_word_count_folder(spark, args.word_counts, args.bigrams, args.stopwords,
-                                           args.output, k=args.k)
+                                           args.output, k=args.k, input_format=args.format)
     spark.stop()
 
 

@@ -141,8 +141,8 @@ def zipf_fit(ranked_words: DataFrame) -> DataFrame:
     fitted = ranked_words.groupBy("decade").agg(
         F.count(F.lit(1)).alias("words"), F.regr_slope(y, x).alias("_slope"),
         F.regr_intercept(y, x).alias("_intercept"), F.regr_r2(y, x).alias("_r2"),
-        F.var_pop(y).alias("_vy"))
-    flat = F.col("_vy") == 0
+        (F.min("c") == F.max("c")).alias("_flat"))
+    flat = F.col("_flat")
     enough = F.col("words") >= 2
     return fitted.select(
         "decade", "words",
@@ -163,10 +163,9 @@ def stopword_hits(stopwords: DataFrame, unigrams: DataFrame) -> DataFrame:
     hits = (keyed.join(entries, stop_key(keyed["word"]) == entries["entry"])
             .groupBy("entry", "decade")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("occurrences").alias("occurrences")))
-    unused = (entries.join(hits.select("entry").distinct(), "entry", "left_anti")
-              .select("entry", F.lit(None).cast("int").alias("decade"),
-                      _zero().alias("records"), _zero().alias("occurrences")))
-    return hits.select("entry", "decade", "records", "occurrences").unionByName(unused)
+    return entries.join(hits, "entry", "left").select(
+        "entry", "decade", F.coalesce("records", _zero()).alias("records"),
+        F.when(F.col("records").isNull(), _zero()).otherwise(F.col("occurrences")).alias("occurrences"))
 
 
 def _flag_words(pairs: DataFrame, words: DataFrame) -> DataFrame:

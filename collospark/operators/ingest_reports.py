@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collospark.operators.sizing import join_spread
 from collospark.sources.records import parse_records
 
 MICROS_PER_SECOND = 1_000_000
@@ -59,13 +60,14 @@ def late_delivery_report(unigram_lines: DataFrame, bigram_lines: DataFrame) -> D
 
     A record is late when it landed more than an hour after the file's first
     record.  The per-file first landing is a small table (one row per file)
-    joined back to the records.
+    joined back to the records, which are spread over buckets so that a file
+    with a third of all records is not gathered in one task.
     """
     rows = _landings(unigram_lines, bigram_lines).select(
         "order", "source_file", F.unix_micros("landed_at").alias("_t"))
     first = rows.groupBy("order", "source_file").agg(F.min("_t").alias("_first"))
     late = (F.col("_t") - F.col("_first")) > F.lit(LATE_AFTER_SECONDS * MICROS_PER_SECOND)
-    return (rows.join(first, ["order", "source_file"])
+    return (join_spread(rows, first, ["order", "source_file"], ["_t"])
             .groupBy("order", "source_file")
             .agg(F.count(F.lit(1)).alias("records"),
                  _count_if(late).alias("late_records"),

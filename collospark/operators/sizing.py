@@ -55,6 +55,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
+def join_spread(df: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str], how: str = "left",
+                buckets: int | None = None) -> DataFrame:
+    """Join a small table on ``keys`` without gathering the rows of a hot key in one task.
+
+    Rows of ``df`` are dealt into hash buckets of ``spread_by``, and ``table``
+    is repeated once per bucket.
+    """
+    buckets = buckets or min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = df.withColumn("_bucket", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int"))
+    repeated = table.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return spread.join(repeated, [*keys, "_bucket"], how).drop("_bucket")
+
+
 def join_per_decade(df: DataFrame, per_decade: DataFrame, spread_by: list[str],
                     how: str = "left", buckets: int | None = None) -> DataFrame:
     """Join a table with one row per decade without gathering a decade in one task.
@@ -67,7 +80,4 @@ def join_per_decade(df: DataFrame, per_decade: DataFrame, spread_by: list[str],
     buckets.  Adaptive execution usually broadcasts the repeated side, which
     stays tiny, and then nothing is shuffled at all.
     """
-    buckets = buckets or min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = df.withColumn("_bucket", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int"))
-    repeated = per_decade.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return spread.join(repeated, ["decade", "_bucket"], how).drop("_bucket")
+    return join_spread(df, per_decade, ["decade"], spread_by, how, buckets)

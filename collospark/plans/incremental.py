@@ -1,20 +1,20 @@
 """Keeping counts and collocations current as new records land.
 
-State lives in versioned Parquet tables partitioned by decade::
+Counts live in a :class:`CountStore`, which only ever appends.  The report is
+small (k rows per decade) and lives in versions partitioned by decade::
 
-    <root>/<table>/v=<version>/decade=<d>/part-*.parquet
+    <root>/report/v=<version>/decade=<d>/part-*.parquet
 
-A batch writes a new version holding only the decades it touched; the
-current state of a decade is its partition in the newest committed version
-that has one (a version is committed once Spark wrote its ``_SUCCESS``).  A
-batch therefore costs the size of the decades it touches, not of the whole
-table, and a batch that died mid-write is never read.  Each version also
-records the record ids it merged, so re-running a batch adds nothing.
+A version holds only the decades that changed; the current report of a decade
+is its partition in the newest committed version that has one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,6 @@ from collospark.operators.scoring import score_pairs
 from collospark.operators.filters import filter_bigrams, filter_unigrams, with_decade
 from collospark.plans.pipeline import filtered_bigrams, filtered_unigrams
 from collospark.schemas import DEFAULT_TOP_K
-from collospark.session import checkpoint_root
 from collospark.sinks import fs
 from collospark.sinks.stages import write_report
 from collospark.sources.records import parse_records, stop_entries
@@ -36,22 +35,15 @@ DEFAULT_CUTOFF = dt.datetime(2026, 3, 16, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 SECONDS_PER_DAY = 86_400
 
+# Files that a day's deltas of one table are dealt into.
+FILES_PER_DAY = 4
+
 
 def _sequence(name: str) -> int:
     head = name[2:].split("-", 1)[0]
     return int(head) if head.isdigit() else 0
 
 
-def next_folder(spark: SparkSession, root: str, batch: str | None = None) -> str:
-    """The next unused ``v=<n>`` folder name, tagged ``-<batch>`` when given.
-
-    Folders of failed attempts are never reused.
-    """
-    taken = [_sequence(n) for n in fs.child_dirs(spark, root) if n.startswith("v=")]
-    name = f"v={max(taken + [0]) + 1:08d}"
-    return f"{name}-{batch}" if batch else name
-
-
 class DecadeVersions:
     """One versioned table partitioned by decade.
 
@@ -64,7 +56,6 @@ class DecadeVersions:
         self.root = root.rstrip("/")
         self.schema = schema
         self._newest: dict[int, str] | None = None
-        self._batches: set[str] = set()
 
     def versions(self) -> list[str]:
         """Committed version folder names, oldest first."""
@@ -72,20 +63,15 @@ class DecadeVersions:
         done = [n for n in names if fs.is_complete(self.spark, f"{self.root}/{n}")]
         return sorted(done, key=_sequence)
 
-    def next_version(self, batch: str | None = None) -> str:
-        return next_folder(self.spark, self.root, batch)
-
-    def applied(self, batch: str) -> bool:
-        """True when a committed version of this table came from ``batch``."""
-        self._index()
-        return batch in self._batches
+    def next_version(self) -> str:
+        """The next unused folder name; folders of failed attempts are never reused."""
+        taken = [_sequence(n) for n in fs.child_dirs(self.spark, self.root) if n.startswith("v=")]
+        return f"v={max(taken + [0]) + 1:08d}"
 
     def _index(self) -> dict[int, str]:
         if self._newest is None:
-            self._newest, self._batches = {}, set()
+            self._newest = {}
             for version in self.versions():
-                if "-" in version:
-                    self._batches.add(version.split("-", 1)[1])
                 for name in fs.child_dirs(self.spark, f"{self.root}/{version}"):
                     if name.startswith("decade="):
                         self._newest[int(name[len("decade="):])] = f"{self.root}/{version}/{name}"
@@ -108,99 +94,136 @@ class DecadeVersions:
         df = self.spark.read.option("basePath", self.root).parquet(*paths)
         return df.withColumn("decade", F.col("decade").cast("int")).select(*columns)
 
-    def write(self, df: DataFrame, decades: list[int], batch: str | None = None) -> None:
-        """Write ``df`` (rows of ``decades`` only) as a new version, tagged with ``batch``."""
-        version = f"{self.root}/{self.next_version(batch)}"
-        df.write.mode("errorifexists").partitionBy("decade").parquet(version)
+    def write(self, df: DataFrame) -> None:
+        """Write ``df``, whole decades, as a new version."""
+        version = f"{self.root}/{self.next_version()}"
+        df.repartition("decade").write.partitionBy("decade").parquet(version)
         index = self._index()
-        if batch:
-            self._batches.add(batch)
         for name in fs.child_dirs(self.spark, version):
             if name.startswith("decade="):
                 index[int(name[len("decade="):])] = f"{version}/{name}"
 
 
-def _add(current: DataFrame, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Upsert: matched keys get current + delta, new keys the delta, others stay."""
-    both = current.select(*keys, F.col(value).alias("_a")).join(
-        delta.select(*keys, F.col(value).alias("_b")), keys, "full")
-    zero = F.lit(0).cast("bigint")
-    return both.select(*keys, (F.coalesce("_a", zero) + F.coalesce("_b", zero)).alias(value))
-
-
 class CountStore:
-    """Word counts, decade totals and pair counts kept current batch by batch."""
+    """Word counts, decade totals and pair counts kept current batch by batch.
+
+    A batch only appends: its count deltas and the ids of its records go to
+    new folders, and one small commit file then makes all of them part of the
+    state at once.  A batch stopped at any point before that left nothing that
+    is read.  Counts are summed on reading.  Once ``FANOUT`` batches of a level
+    exist they are merged into one of the next level, so each count is
+    rewritten only a few times however long the store lives.
+    """
+
+    FANOUT = 8
+    SCHEMAS = {"words": "decade int, word string, c bigint", "totals": "decade int, n bigint",
+               "pairs": "decade int, w1 string, w2 string, c12 bigint",
+               "ids": "order int, rec_id bigint, landed_at timestamp"}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.words = DecadeVersions(spark, f"{self.root}/words", "decade int, word string, c bigint")
-        self.totals = DecadeVersions(spark, f"{self.root}/totals", "decade int, n bigint")
-        self.pairs = DecadeVersions(spark, f"{self.root}/pairs", "decade int, w1 string, w2 string, c12 bigint")
-        self.ids = f"{self.root}/merged_ids"
-
-    def merged_ids(self) -> DataFrame:
-        done = [n for n in fs.child_dirs(self.spark, self.ids)
-                if fs.is_complete(self.spark, f"{self.ids}/{n}")]
-        if not done:
-            return self.spark.createDataFrame([], "order int, rec_id bigint")
-        return self.spark.read.parquet(*[f"{self.ids}/{n}" for n in done]).select("order", "rec_id")
+
+    def _state(self) -> dict:
+        """The newest commit: its number, live parts (table, level, path) and applied batch keys."""
+        commits = [n for n in fs.files_in(self.spark, f"{self.root}/commits") if n.endswith(".json")]
+        if not commits:
+            return {"number": 0, "parts": [], "batches": [], "changed": []}
+        return json.loads(fs.read_text(self.spark, f"{self.root}/commits/{commits[-1]}"))
+
+    def _commit(self, state: dict) -> None:
+        state["number"] += 1
+        fs.write_new(self.spark, f"{self.root}/commits/{state['number']:010d}.json", json.dumps(state))
+
+    def _new_part(self, table: str) -> str:
+        return f"{self.root}/parts/{table}-{uuid.uuid4().hex}"
+
+    def _read(self, table: str, paths: list[str]) -> DataFrame:
+        schema = self.SCHEMAS[table]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _sums(self, table: str, rows: DataFrame) -> DataFrame:
+        *keys, value = rows.columns
+        return rows.groupBy(*keys).agg(F.sum(value).alias(value))
+
+    def counts(self, table: str, decades: list[int] | None = None) -> DataFrame:
+        """The current counts of ``words``, ``totals`` or ``pairs``, of all or some decades."""
+        rows = self._read(table, [p["path"] for p in self._state()["parts"] if p["table"] == table])
+        return self._sums(table, rows if decades is None else rows.where(F.col("decade").isin(decades)))
+
+    def applied(self, batch: str) -> bool:
+        return batch in self._state()["batches"]
 
     def unmerged(self, lines: DataFrame, order: int) -> DataFrame:
-        """Records whose rec_id no committed batch has merged yet."""
-        seen = self.merged_ids().where(F.col("order") == order).select("rec_id")
-        return lines.join(seen, "rec_id", "left_anti")
-
-    def merge(self, words: DataFrame | None = None, totals: DataFrame | None = None,
-              pairs: DataFrame | None = None, ids: DataFrame | None = None,
-              touched: list[int] | None = None, batch: str | None = None) -> list[int]:
-        """Add count deltas; returns the decades touched.
-
-        Without ``touched`` the deltas are checkpointed (they are read twice)
-        and their decades collected to the driver: one small integer per
-        decade.  With a ``batch`` key every table version is tagged with it,
-        and a table that already holds that batch is skipped, so a batch
-        replayed after a failure is added exactly once.  Id tables are
-        written last.
+        """Records that no committed batch has merged yet.
+
+        Only ids of records that landed no earlier than the first of ``lines``
+        are looked at.
+        """
+        seen = self._read("ids", [p["path"] for p in self._state()["parts"] if p["table"] == "ids"])
+        first = lines.agg(F.min("landed_at")).first()[0]
+        if first is not None:
+            seen = seen.where((F.col("landed_at") >= F.lit(first)) | F.col("landed_at").isNull())
+        return lines.join(seen.where(F.col("order") == order).select("rec_id"), "rec_id", "left_anti")
+
+    def changed(self) -> list[int]:
+        """Decades whose counts changed since ``mark_published``."""
+        return self._state()["changed"]
+
+    def mark_published(self, decades: list[int]) -> None:
+        state = self._state()
+        state["changed"] = [d for d in state["changed"] if d not in decades]
+        self._commit(state)
+
+    def merge(self, batch: str | None = None, changed: Iterable[int] = (), **deltas: DataFrame) -> None:
+        """Add count deltas and record ids by table name, all at once.
+
+        ``changed`` are the decades they touch.  A batch key that was committed
+        before is skipped.
         """
-        plans = [(self.words, words, ["decade", "word"], "c"),
-                 (self.totals, totals, ["decade"], "n"),
-                 (self.pairs, pairs, ["decade", "w1", "w2"], "c12")]
-        deltas = [(t, d, k, v) for t, d, k, v in plans if d is not None]
-        if touched is None:
-            checkpoint_root(self.spark)
-            deltas = [(t, d.checkpoint(eager=True), k, v) for t, d, k, v in deltas]
-            found: set[int] = set()
-            for _, delta, _, _ in deltas:
-                found |= {r["decade"] for r in delta.select("decade").distinct().collect()}
-            touched = sorted(found)
-        if touched:
-            for table, delta, keys, value in deltas:
-                if batch is None or not table.applied(batch):
-                    table.write(_add(table.read(touched), delta, keys, value), touched, batch)
-        if ids is not None:
-            ids.write.mode("errorifexists").parquet(f"{self.ids}/{next_folder(self.spark, self.ids)}")
-        return touched
+        if batch is not None and self.applied(batch):
+            return
+        written = {}
+        for table, rows in deltas.items():
+            written[table] = self._new_part(table)
+            names = [c.strip().split(" ")[0] for c in self.SCHEMAS[table].split(",")]
+            rows.select(*names).write.parquet(written[table])
+        self.merge_written(written, batch, changed)
+
+    def merge_written(self, parts: dict[str, str], batch: str | None = None, changed: Iterable[int] = ()) -> None:
+        """Commit deltas that already lie in Parquet folders, by table name."""
+        state = self._state()
+        state["parts"] += [{"table": t, "level": 0, "path": path} for t, path in parts.items()]
+        state["batches"] += [batch] if batch is not None else []
+        state["changed"] = sorted({*state["changed"], *changed})
+        self._commit(state)
+        for table in parts:
+            self._compact(table, 0)
+
+    def _compact(self, table: str, level: int) -> None:
+        state = self._state()
+        merged = [p for p in state["parts"] if p["table"] == table and p["level"] == level]
+        if len(merged) < self.FANOUT:
+            return
+        rows, path = self._read(table, [p["path"] for p in merged]), self._new_part(table)
+        (rows if table == "ids" else self._sums(table, rows)).write.parquet(path)
+        state["parts"] = [p for p in state["parts"] if p not in merged]
+        state["parts"].append({"table": table, "level": level + 1, "path": path})
+        self._commit(state)
+        self._compact(table, level + 1)
 
     def unigram_counts(self, decades: list[int] | None = None) -> DataFrame:
         """(decade, word, c, n) with each decade's current total."""
-        totals = self.totals.read(decades)
-        return (self.words.read(decades).join(totals, "decade", "left")
+        return (self.counts("words", decades).join(self.counts("totals", decades), "decade", "left")
                 .withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
                 .select("decade", "word", "c", "n"))
 
-    def scores(self, decades: list[int] | None = None, method: str = "stable",
-               totals_from_words: bool = False) -> DataFrame:
-        """Stable (or direct) scores of the stored pairs of ``decades``.
-
-        With ``totals_from_words`` the decade totals are summed from the stored
-        word counts rather than read from the totals table.
-        """
-        words = self.words.read(decades)
-        pairs = self.pairs.read(decades)
-        totals = (words.groupBy("decade").agg(F.sum("c").alias("n")) if totals_from_words
-                  else self.totals.read(decades))
-        return score_pairs(attach_second_count(attach_first_count(pairs, words, totals), words), method)
+    def scores(self, decades: list[int] | None = None, method: str = "stable") -> DataFrame:
+        """Scores of the stored pairs, with each decade's total summed from its word counts."""
+        words = self.counts("words", decades)
+        totals = words.groupBy("decade").agg(F.sum("c").alias("n"))
+        first = attach_first_count(self.counts("pairs", decades), words, totals)
+        return score_pairs(attach_second_count(first, words), method)
 
 
 # ---- batch upserts ------------------------------------------------------------
@@ -210,6 +233,10 @@ def _landed_since(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return lines.where(F.unix_micros("landed_at") >= F.lit(micros))
 
 
+def _ids(lines: DataFrame, order: int) -> DataFrame:
+    return lines.select(F.lit(order).alias("order"), "rec_id", "landed_at")
+
+
 def seed_word_store(store: CountStore, stored_words: DataFrame) -> None:
     """Start a store from stored word counts (decade, word, c, n): n is the decade's largest n."""
     totals = stored_words.groupBy("decade").agg(F.max("n").alias("n"))
@@ -225,8 +252,7 @@ def merge_word_counts(store: CountStore, unigram_lines: DataFrame, stopword_line
     """
     batch = store.unmerged(_landed_since(unigram_lines, cutoff), 1)
     kept = filtered_unigrams(batch, stopword_lines)
-    store.merge(words=word_counts(kept), totals=decade_totals(kept),
-                ids=batch.select(F.lit(1).alias("order"), "rec_id"))
+    store.merge(words=word_counts(kept), totals=decade_totals(kept), ids=_ids(batch, 1))
     return store.unigram_counts()
 
 
@@ -235,8 +261,8 @@ def merge_pair_counts(store: CountStore, bigram_lines: DataFrame, stopword_lines
     """Upsert 2-grams landed at or after ``cutoff`` into the store's pair counts."""
     batch = store.unmerged(_landed_since(bigram_lines, cutoff), 2)
     kept = filtered_bigrams(batch, stopword_lines)
-    store.merge(pairs=bigram_counts(kept), ids=batch.select(F.lit(2).alias("order"), "rec_id"))
-    return store.pairs.read()
+    store.merge(pairs=bigram_counts(kept), ids=_ids(batch, 2))
+    return store.counts("pairs")
 
 
 # ---- daily batches ------------------------------------------------------------
@@ -257,25 +283,28 @@ class CollocationPublisher:
         self.report = DecadeVersions(spark, f"{self.root}/report",
                                      "decade int, rank int, w1 string, w2 string, llr double")
 
-    def add_counts(self, words: DataFrame, pairs: DataFrame, touched: list[int] | None = None,
-                   batch: str | None = None) -> list[int]:
-        """Merge word and pair count deltas and republish the decades they touch.
-
-        A decade's total is the sum of its word counts, so no totals table is
-        kept.  With a ``batch`` key, replaying the same batch changes nothing.
-        """
-        touched = self.store.merge(words=words, pairs=pairs, touched=touched, batch=batch)
-        if touched and (batch is None or not self.report.applied(batch)):
-            scores = self.store.scores(touched, totals_from_words=True)
-            self.report.write(top_collocations(scores, self.k), touched, batch)
-        return touched
+    def publish(self) -> None:
+        """Rewrite the report of the decades whose counts changed since it was written."""
+        decades = self.store.changed()
+        if decades:
+            self.report.write(top_collocations(self.store.scores(decades), self.k))
+            self.store.mark_published(decades)
 
     def add_batch(self, unigram_lines: DataFrame, bigram_lines: DataFrame,
                   stopword_lines: DataFrame, batch: str | None = None) -> list[int]:
-        """Merge a batch of raw records."""
-        uni = filtered_unigrams(unigram_lines, stopword_lines)
-        big = filtered_bigrams(bigram_lines, stopword_lines)
-        return self.add_counts(word_counts(uni), bigram_counts(big), batch=batch)
+        """Merge a batch of raw records and republish the decades it touches.
+
+        Replaying a batch with the same key adds nothing, and publishes again
+        what a stop may have kept from being published.
+        """
+        words = word_counts(filtered_unigrams(unigram_lines, stopword_lines)).persist()
+        pairs = bigram_counts(filtered_bigrams(bigram_lines, stopword_lines)).persist()
+        touched = {r["decade"] for r in words.select("decade").union(pairs.select("decade")).distinct().collect()}
+        self.store.merge(batch, touched, words=words, pairs=pairs)
+        words.unpersist()
+        pairs.unpersist()
+        self.publish()
+        return sorted(touched)
 
     def published(self) -> DataFrame:
         return self.report.read().select(*RANK_COLUMNS)
@@ -285,41 +314,48 @@ class CollocationPublisher:
 
 
 def utc_day(ts: str = "landed_at"):
-    """Days since 1970-01-01 in UTC, whatever the session time zone."""
+    """Days since 1970-01-01 in UTC, whatever the session time zone; 0 for records without a time."""
     seconds = F.unix_seconds(F.col(ts))
-    return ((seconds - F.pmod(seconds, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int")
+    day = ((seconds - F.pmod(seconds, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int")
+    return F.coalesce(day, F.lit(0))
 
 
 def incremental_collocations(publisher: CollocationPublisher, unigram_lines: DataFrame,
                              bigram_lines: DataFrame, stopword_lines: DataFrame) -> DataFrame:
-    """Replay the records as daily batches (UTC landing day), oldest first.
+    """Merge the records that no earlier call merged as daily batches (UTC landing day), oldest first.
 
-    The daily count deltas of all days are computed in one pass and written
-    partitioned by day; each batch then reads only its own day's deltas and
-    merges them, republishing only the decades that day touched.  Which
-    decades each day touches is a small table (days x decades) read once.
+    Call it again whenever records have landed; late records of an old day
+    count like any others.  The deltas and record ids of all days are written
+    in one pass, partitioned by day; a day's batch then commits its own folders
+    as they are and republishes only the decades it touched.  After a stop the
+    next call goes on with the first day that was not committed.
     """
-    stop = stop_entries(stopword_lines)
-    loaded_uni = (parse_records(unigram_lines, 1).where(F.col("reason").isNull())
-                  .select(F.col("w1").alias("word"), "year", "occurrences", utc_day().alias("day")))
-    loaded_big = (parse_records(bigram_lines, 2).where(F.col("reason").isNull())
-                  .select("w1", "w2", "year", "occurrences", utc_day().alias("day")))
-    uni = with_decade(filter_unigrams(loaded_uni, stop))
-    big = with_decade(filter_bigrams(loaded_big, stop))
-    base = f"{publisher.root}/daily"
+    spark, store, stop = publisher.spark, publisher.store, stop_entries(stopword_lines)
+    landed = {1: store.unmerged(unigram_lines, 1), 2: store.unmerged(bigram_lines, 2)}
+    loaded = {order: parse_records(lines, order).where(F.col("reason").isNull()).withColumn("day", utc_day())
+              for order, lines in landed.items()}
+    uni = with_decade(filter_unigrams(
+        loaded[1].select(F.col("w1").alias("word"), "year", "occurrences", "day"), stop))
+    big = with_decade(filter_bigrams(loaded[2].select("w1", "w2", "year", "occurrences", "day"), stop))
+    base = f"{publisher.root}/daily/{uuid.uuid4().hex}"
     deltas = {
         "words": uni.groupBy("day", "decade", "word").agg(F.sum("occurrences").alias("c")),
         "pairs": big.groupBy("day", "decade", "w1", "w2").agg(F.sum("occurrences").alias("c12")),
+        "ids": _ids(landed[1], 1).unionByName(_ids(landed[2], 2)).withColumn("day", utc_day()),
     }
     for name, delta in deltas.items():
-        delta.write.mode("errorifexists").partitionBy("day").parquet(f"{base}/{name}")
-    stored = {name: publisher.spark.read.parquet(f"{base}/{name}") for name in deltas}
-    touched_by_day: dict[int, set[int]] = {}
-    keys = stored["words"].select("day", "decade").union(stored["pairs"].select("day", "decade"))
-    for row in keys.distinct().collect():
-        touched_by_day.setdefault(row["day"], set()).add(row["decade"])
-    for day in sorted(touched_by_day):
-        on_day = {name: df.where(F.col("day") == day).drop("day") for name, df in stored.items()}
-        publisher.add_counts(on_day["words"], on_day["pairs"], touched=sorted(touched_by_day[day]),
-                             batch=f"day{day}")
+        delta.repartition("day", F.pmod(F.xxhash64(*delta.columns), F.lit(FILES_PER_DAY))).write.partitionBy(
+            "day").parquet(f"{base}/{name}")
+    folders = {name: set(fs.child_dirs(spark, f"{base}/{name}")) for name in deltas}
+    # One small row per day and decade.
+    touched_by_day: dict[str, set[int]] = {name: set() for name in folders["ids"]}
+    for name in ("words", "pairs"):
+        if folders[name]:
+            for row in spark.read.parquet(f"{base}/{name}").select("day", "decade").distinct().collect():
+                touched_by_day[f"day={row['day']}"].add(row["decade"])
+    for day in sorted(touched_by_day, key=lambda name: int(name.removeprefix("day="))):
+        store.merge_written({name: f"{base}/{name}/{day}" for name in deltas if day in folders[name]},
+                            changed=touched_by_day[day])
+        publisher.publish()
+    publisher.publish()
     return publisher.published()

@@ -9,9 +9,12 @@ rows equal the input rows of each order.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collospark.operators.sizing import planned_bytes
 from collospark.sinks import fs
 from collospark.sources.records import rejected_records, typed_corpus
 
@@ -19,6 +22,10 @@ CORPUS_COLUMNS = ["order", "rec_id", "source_file", "landed_at", "w1", "w2", "ye
                   "occurrences"]
 
 
+# A decade's records are dealt into one more file for so many bytes of input.
+FILE_BYTES = 512 * 1024 * 1024
+
+
 class IngestCountMismatch(RuntimeError):
     """Loaded plus rejected rows do not add up to the input rows of an order."""
 
@@ -29,7 +36,9 @@ def convert_corpus(unigram_lines: DataFrame, bigram_lines: DataFrame, output: st
     if fs.exists(spark, output):
         raise FileExistsError(f"output location {output} already exists")
     corpus_path, quarantine_path = f"{output}/corpus", f"{output}/quarantine"
-    (typed_corpus(unigram_lines, bigram_lines)
+    typed = typed_corpus(unigram_lines, bigram_lines)
+    files = ceil((planned_bytes(typed) or 0) / FILE_BYTES) or 1
+    (typed.repartition("order", "decade", F.pmod(F.xxhash64("rec_id"), F.lit(files)))
      .write.mode("errorifexists").partitionBy("order", "decade").parquet(corpus_path))
     rejected_records(unigram_lines, bigram_lines).write.mode("errorifexists").parquet(quarantine_path)
     corpus = spark.read.parquet(corpus_path).select(*CORPUS_COLUMNS)

@@ -10,9 +10,10 @@ each written as text part files in its layout:
     report                         <- scores (top k per decade)
 
 Every stage is written to a fresh attempt folder
-``<output>/<stage>/attempt-<id>`` and counts as complete once Spark has
-committed it (its ``_SUCCESS`` marker exists).  A restarted run reuses
-complete stages and redoes the others into new attempt folders, so a stage
+``<output>/<stage>/attempt-<key>-<id>`` and counts as complete once Spark has
+committed it (its ``_SUCCESS`` marker exists).  The folder's name also holds a
+key of the parameters and inputs that the stage depends on.  A restarted run
+reuses complete stages with the same key and redoes the others into new attempt folders, so a stage
 interrupted mid-write is never read and never duplicated.  Downstream stages
 read their inputs back from the written stage, which also cuts the lineage:
 a lost executor recomputes from the last written stage, not from the raw
@@ -21,6 +22,8 @@ records.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -42,6 +45,19 @@ from collospark.sources.stages import (read_bigram_count_stage, read_first_joine
                                        read_score_stage, read_stage, read_stage_folder,
                                        read_unigram_count_stage, stage_line_rejects)
 
+
+def newest_attempt(spark: SparkSession, folder: str, key: str = "") -> str | None:
+    """The newest committed attempt folder in a stage's folder, or None."""
+    names = [n for n in fs.child_dirs(spark, folder) if n.startswith(f"attempt-{key}")]
+    done = [n for n in names if fs.is_complete(spark, f"{folder}/{n}")]
+    return f"{folder}/{max(done, key=lambda n: n.split('-')[2:])}" if done else None
+
+
+def stage_key(*parts: object) -> str:
+    """A short key of the parameters and inputs of a stage."""
+    return hashlib.sha256(json.dumps(parts, default=str).encode()).hexdigest()[:12]
+
+
 class StageFolder:
     """The stage folders of one output location."""
 
@@ -52,17 +68,12 @@ class StageFolder:
     def _root(self, stage: str) -> str:
         return f"{self.output}/{stage}"
 
-    def committed(self, stage: str) -> str | None:
-        """The first committed attempt of ``stage``, or None."""
-        for name in fs.child_dirs(self.spark, self._root(stage)):
-            path = f"{self._root(stage)}/{name}"
-            if name.startswith("attempt-") and fs.is_complete(self.spark, path):
-                return path
-        return None
+    def committed(self, stage: str, key: str = "") -> str | None:
+        """The newest committed attempt of ``stage`` with ``key`` (of any without one), or None."""
+        return newest_attempt(self.spark, self._root(stage), key)
 
-    def new_attempt(self, stage: str) -> str:
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self._root(stage)}/attempt-{stamp}-{uuid.uuid4().hex[:8]}"
+    def new_attempt(self, stage: str, key: str = "") -> str:
+        return f"{self._root(stage)}/attempt-{key or 'plain'}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def read(self, stage: str, path: str) -> DataFrame:
         """A written stage read back and parsed as its stage reader does."""
@@ -70,21 +81,21 @@ class StageFolder:
             return self.spark.read.parquet(path)
         return read_stage(self.spark, path, stage)
 
-    def ensure(self, stage: str, compute: Callable[[], DataFrame], reuse: bool = True) -> DataFrame:
-        """The stage's rows: reused when committed (and ``reuse``), else computed and written."""
-        done = self.committed(stage) if reuse else None
+    def ensure(self, stage: str, compute: Callable[[], DataFrame], reuse: bool = True, key: str = "") -> DataFrame:
+        """The stage's rows: reused when committed with ``key`` (and ``reuse``), else computed and written."""
+        done = self.committed(stage, key) if reuse else None
         if done is None:
-            done = self.new_attempt(stage)
+            done = self.new_attempt(stage, key)
             if stage == "quarantine":
                 compute().write.mode("errorifexists").parquet(done)
             else:
                 write_stage(compute(), done, stage)
         return self.read(stage, done)
 
-    def write_report(self, collocations: DataFrame, reuse: bool = True) -> str:
-        done = self.committed("report") if reuse else None
+    def write_report(self, collocations: DataFrame, reuse: bool = True, key: str = "") -> str:
+        done = self.committed("report", key) if reuse else None
         if done is None:
-            done = self.new_attempt("report")
+            done = self.new_attempt("report", key)
             write_report(collocations, done)
         return done
 
@@ -105,7 +116,8 @@ def run_collocation_job(spark: SparkSession, stopwords_path: str, unigrams_path:
 
     ``output`` must not exist unless ``resume`` is set, in which case
     committed stages left there by a stopped run are reused and the rest are
-    redone.  ``until`` stops after the named stage (a partial run).  Returns
+    redone, among them every stage whose parameters or inputs have changed
+    since.  ``until`` stops after the named stage (a partial run).  Returns
     the top ``k`` pairs per decade, ranked from the written scores.
     """
     if not resume and fs.exists(spark, output):
@@ -117,19 +129,32 @@ def run_collocation_job(spark: SparkSession, stopwords_path: str, unigrams_path:
     order = list(STAGE_NAMES) + ["report"]
     last = order.index(until) if until else len(order) - 1
 
-    folder.ensure("quarantine", lambda: rejected_records(uni, big), reuse=resume)
+    inputs = {name: fs.fingerprint(spark, path) for name, path in
+              (("stop", stopwords_path), ("uni", unigrams_path), ("big", bigrams_path))}
+    counting = (input_format, min_length, inputs["stop"])
+    word_key, pair_key = stage_key(counting, inputs["uni"]), stage_key(counting, inputs["big"])
+    joined_key = stage_key(word_key, pair_key)
+    score_key = stage_key(joined_key, method)
+    keys = {"decade_totals": word_key, "unigram_counts": word_key, "bigram_counts": pair_key,
+            "first_joined": joined_key, "scores": score_key}
+
+    folder.ensure("quarantine", lambda: rejected_records(uni, big), resume,
+                  stage_key(input_format, inputs["uni"], inputs["big"]))
     done: dict[str, DataFrame] = {}
 
     def step(stage: str, compute: Callable[[], DataFrame]) -> bool:
-        done[stage] = folder.ensure(stage, compute, reuse=resume)
+        done[stage] = folder.ensure(stage, compute, resume, keys[stage])
         return order.index(stage) >= last
 
     def words() -> DataFrame:
-        return word_counts(filtered_unigrams(uni, stop, min_length))
+        counts = word_counts(filtered_unigrams(uni, stop, min_length))
+        return attach_totals(counts, counts.groupBy("decade").agg(F.sum("c").alias("n")))
 
-    if step("decade_totals", lambda: decade_totals(filtered_unigrams(uni, stop, min_length))):
+    # Totals are summed from the written word counts, so the records are parsed once.
+    step("unigram_counts", words)
+    if step("decade_totals", lambda: done["unigram_counts"].groupBy("decade").agg(F.sum("c").alias("n"))):
         return done["decade_totals"]
-    if step("unigram_counts", lambda: attach_totals(words(), done["decade_totals"])):
+    if last == order.index("unigram_counts"):
         return done["unigram_counts"]
     if step("bigram_counts", lambda: bigram_counts(filtered_bigrams(big, stop, min_length))):
         return done["bigram_counts"]
@@ -141,7 +166,7 @@ def run_collocation_job(spark: SparkSession, stopwords_path: str, unigrams_path:
                                           method)):
         return done["scores"]
     top = top_collocations(clean_scores(done["scores"]), k)
-    folder.write_report(top, reuse=resume)
+    folder.write_report(top, resume, stage_key(score_key, k))
     return top
 
 
@@ -230,8 +255,12 @@ def resume_from_word_counts(stored_words: DataFrame, bigram_lines: DataFrame,
 
     c1 and c2 come from the stored word counts and n is the decade's largest
     stored n.  With ``output`` the bigram_counts, first_joined and scores
-    stages and the report are written there.
+    stages and the report are written there.  Stored counts without a single
+    word are an error, since every score would be zero.
     """
+    if stored_words.isEmpty():
+        raise ValueError("the stored word counts hold no word")
+
     def pairs() -> DataFrame:
         return bigram_counts(filtered_bigrams(bigram_lines, stopword_lines, min_length))
 
@@ -252,10 +281,17 @@ def resume_from_word_counts(stored_words: DataFrame, bigram_lines: DataFrame,
 def resume_from_word_count_folder(spark: SparkSession, word_count_path: str, bigrams_path: str,
                                   stopwords_path: str, output: str, k: int = DEFAULT_TOP_K,
                                   input_format: str = "parquet") -> DataFrame:
-    """The launch that reuses a stored word-count stage folder; fails when it is missing."""
-    if not fs.exists(spark, word_count_path):
-        raise FileNotFoundError(f"stored word-count stage {word_count_path} is missing")
-    stored = read_unigram_count_stage(read_stage_folder(spark, word_count_path, "unigram_counts"))
+    """Finish from a stored word-count stage.
+
+    ``word_count_path`` is a written stage, or a stage's folder with its
+    attempts, of which the newest complete one is read.  A missing or
+    unfinished stage is an error.
+    """
+    path = word_count_path.rstrip("/")
+    stage = path if fs.is_complete(spark, path) else newest_attempt(spark, path)
+    if stage is None:
+        raise FileNotFoundError(f"no complete word-count stage in {word_count_path}")
+    stored = read_unigram_count_stage(read_stage_folder(spark, stage, "unigram_counts"))
     return resume_from_word_counts(stored, read_ngram_lines(spark, bigrams_path, input_format),
                                    open_stopwords(spark, stopwords_path), output, k)
 

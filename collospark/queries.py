@@ -8,6 +8,8 @@ collected.  They are thin: the work is in ``operators``, ``plans`` and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from collospark.operators import (analysis, approximate, counts, filters, graphs
                                   ranking, scoring, vectors)
 from collospark.plans import incremental, jobs, pipeline
 from collospark.plans.ingest import convert_corpus
+from collospark.schemas import STAGE_NAMES
 from collospark.session import new_work_dir
-from collospark.sinks.stages import report_lines, stage_lines_of
+from collospark.sinks.stages import read_report
+from collospark.sinks.stages import write_report as write_report_files
 from collospark.sources import records, stages
 from collospark.tables import CorpusTables
 
@@ -36,9 +40,17 @@ def load_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.load_bigrams(CorpusTables(spark, data_dir).bigram_lines)
 
 
+def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """A table written to a fresh work folder and read back."""
+    path = new_work_dir(spark, name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table of malformed records."""
     t = CorpusTables(spark, data_dir)
-    return records.rejected_records(t.unigram_lines, t.bigram_lines)
+    return _stored(spark, records.rejected_records(t.unigram_lines, t.bigram_lines), "rejected-records")
 
 
 def read_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +127,20 @@ def top_collocations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     return ranking.top_collocations(_counts(spark, data_dir).scores("stable"), k)
 
 
-def extract_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+def collocation_rows(spark: SparkSession, data_dir: str, method: str = "stable") -> DataFrame:
+    """The top pairs of every decade as one lazy plan that writes nothing."""
     t = CorpusTables(spark, data_dir)
-    return pipeline.extract_collocations(t.unigram_lines, t.bigram_lines, t.stopword_lines)
+    return pipeline.extract_collocations(t.unigram_lines, t.bigram_lines, t.stopword_lines, method=method)
+
+
+def _job(spark: SparkSession, data_dir: str, output: str, until: str | None = None) -> DataFrame:
+    paths = [f"{data_dir.rstrip('/')}/{t}_lines.parquet" for t in ("stopword", "unigram", "bigram")]
+    return jobs.run_collocation_job(spark, *paths, output, until=until)
+
+
+def extract_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis as a job: quarantine, every stage and the report are written to a fresh folder."""
+    return _job(spark, data_dir, new_work_dir(spark, "collocations"))
 
 
 def collocations_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +150,10 @@ def collocations_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_collocations_direct(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = CorpusTables(spark, data_dir)
-    return pipeline.extract_collocations(t.unigram_lines, t.bigram_lines, t.stopword_lines,
-                                         method="direct")
+    """The top pairs by the direct score, with their report written to a fresh folder."""
+    top = _stored(spark, collocation_rows(spark, data_dir, "direct"), "direct-collocations")
+    write_report_files(top, new_work_dir(spark, "direct-report"))
+    return top
 
 
 # ---- stage files ------------------------------------------------------------
@@ -159,7 +183,8 @@ def read_mixed_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.stage_line_rejects(CorpusTables(spark, data_dir).stage_lines)
+    """The quarantine table of stage lines that do not fit their layout."""
+    return jobs.quarantine_stage_lines(CorpusTables(spark, data_dir).stage_lines, new_work_dir(spark, "stage-rejects"))
 
 
 def clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,17 +193,18 @@ def clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_stage_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = CorpusTables(spark, data_dir)
-    tables = jobs.stage_tables(t.unigram_lines, t.bigram_lines, t.stopword_lines)
-    out = None
-    for stage, table in tables.items():
-        lines = stage_lines_of(stage, table)
-        out = lines if out is None else out.unionByName(lines)
-    return out
+    """Write every stage as text, one folder each, and return the lines as they lie in the files."""
+    folder = jobs.StageFolder(spark, new_work_dir(spark, "stage-text"))
+    _job(spark, data_dir, folder.output, until="scores")
+    lines = [stages.read_stage_folder(spark, folder.committed(s), s).select("stage", "line") for s in STAGE_NAMES]
+    return reduce(DataFrame.unionByName, lines)
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_lines(extract_collocations(spark, data_dir))
+    """Write the report, one text file per decade, and return its lines as they lie in the files."""
+    path = new_work_dir(spark, "report")
+    write_report_files(collocation_rows(spark, data_dir), path)
+    return read_report(spark, path)
 
 
 # ---- stage jobs -------------------------------------------------------------
@@ -277,11 +303,11 @@ def collocation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_collocations_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.new_collocations_per_decade(extract_collocations(spark, data_dir))
+    return analysis.new_collocations_per_decade(collocation_rows(spark, data_dir))
 
 
 def collocation_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.collocation_persistence(extract_collocations(spark, data_dir))
+    return analysis.collocation_persistence(collocation_rows(spark, data_dir))
 
 
 def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +363,7 @@ def approx_llr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within the allowed 1 % score error, the exact top 100 is the best approximation."""
-    return extract_collocations(spark, data_dir)
+    return collocation_rows(spark, data_dir)
 
 
 def word_vectors_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,11 +372,11 @@ def word_vectors_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collocation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graphs.collocation_clusters(extract_collocations(spark, data_dir))
+    return graphs.collocation_clusters(collocation_rows(spark, data_dir))
 
 
 def collocation_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graphs.collocation_centrality(extract_collocations(spark, data_dir))
+    return graphs.collocation_centrality(collocation_rows(spark, data_dir))
 
 
 # ---- batch upserts and incremental runs ---------------------------------------

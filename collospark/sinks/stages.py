@@ -9,7 +9,7 @@ existing folder is an error, as it is for Hadoop output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,11 @@ def write_report(collocations: DataFrame, path: str) -> None:
      .sortWithinPartitions("decade", "rank")
      .select("decade", F.col("line").alias("value"))
      .write.mode("errorifexists").partitionBy("decade").text(path))
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """(decade, rank, line) of a written report; a line's rank is its place in the decade's file."""
+    files = spark.read.text(path, wholetext=True)
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
+    return (files.select(F.col("decade").cast("int").alias("decade"), F.posexplode(lines).alias("at", "line"))
+            .select("decade", (F.col("at") + 1).alias("rank"), "line"))

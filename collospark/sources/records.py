@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from collospark.functions.parsing import (decade_of, evaluate_once, field, parse_int,
                                           parse_long, space_tokens, tab_fields)
+from collospark.session import new_work_dir
 
 RECORD_FIELDS = 5
 
@@ -43,8 +44,7 @@ def read_ngram_lines(spark: SparkSession, paths: str | Iterable[str], fmt: str =
     if fmt == "text":
         lines = spark.read.text(paths, lineSep="\n").withColumnRenamed("value", "line")
     elif fmt == "sequencefile":
-        rdd = spark.sparkContext.sequenceFile(",".join(paths)).map(lambda kv: (kv[1],))
-        lines = spark.createDataFrame(rdd, "line string")
+        lines = spark.read.text(unpack_sequence_files(spark, paths), lineSep="\n").withColumnRenamed("value", "line")
     else:
         raise ValueError(f"unknown record format {fmt!r}")
     return (lines
@@ -54,6 +54,19 @@ def read_ngram_lines(spark: SparkSession, paths: str | Iterable[str], fmt: str =
             .select("rec_id", "source_file", "line", "landed_at"))
 
 
+def unpack_sequence_files(spark: SparkSession, paths: list[str]) -> str:
+    """Write the records of Hadoop SequenceFiles as text files in the shared work folder.
+
+    Hadoop's own classes read and write them, so no record passes through
+    Python.
+    """
+    sc = spark.sparkContext
+    writable = sc._jvm.java.lang.Class.forName("org.apache.hadoop.io.Writable")
+    folder = new_work_dir(spark, "sequence-files")
+    sc._jsc.sequenceFile(",".join(paths), writable, writable).values().saveAsTextFile(folder)
+    return folder
+
+
 def parse_records(lines: DataFrame, order: int) -> DataFrame:
     """Every record with its parsed fields and ``reason`` (NULL when well-formed).
 
@@ -142,10 +155,10 @@ def read_stopwords(stopword_lines: DataFrame) -> DataFrame:
 
 
 def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:
-    """The stop-word file itself (UTF-8, LF or CRLF) as numbered lines."""
-    text = spark.read.text(path, lineSep="\n", wholetext=False)
-    return (text.withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("int"))
-            .select("line_no", F.col("value").alias("line")))
+    """The stop-word file, or several (UTF-8, LF or CRLF), as lines numbered within their file."""
+    files = spark.read.text(path, wholetext=True).where(F.col("value") != "")
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
+    return files.select(F.posexplode(lines).alias("at", "line")).select((F.col("at") + 1).alias("line_no"), "line")
 
 
 def typed_corpus(unigram_lines: DataFrame, bigram_lines: DataFrame) -> DataFrame:

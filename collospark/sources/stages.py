@@ -13,7 +13,10 @@ add the pieces up as each layout prescribes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.functions.parsing import (evaluate_once, field, parse_int, parse_long,
@@ -62,24 +65,25 @@ def read_stage(spark: SparkSession, path: str, stage: str, fmt: str = "text") ->
     return STAGE_READERS[stage](read_stage_folder(spark, path, stage))
 
 
+def _reason(stage: str, fields: Column, numbers: list[Column]) -> Column:
+    """The first test of a stage's layout that a line fails, or NULL."""
+    reason = F.when(~F.coalesce(F.size(fields) == STAGE_FIELD_COUNTS[stage], F.lit(False)), F.lit("field_count"))
+    if stage == "unigram_counts":
+        reason = reason.when(field(fields, 2) != F.lit(UNIGRAM_MARKER), F.lit("bad_marker"))
+    return reason.when(~reduce(and_, (n.isNotNull() for n in numbers), F.lit(True)), F.lit("bad_number"))
+
+
 def parse_stage(stage_lines: DataFrame, stage: str) -> DataFrame:
     """Lines of ``stage`` with typed layout columns and ``reason`` (NULL when parsed)."""
     if stage not in STAGE_FIELD_COUNTS:
         raise ValueError(f"unknown stage {stage!r}")
+    fields = F.col("_f")
     rows = evaluate_once(stage_lines.where(F.col("stage") == stage)
                          .select("row_id", "stage", "part_file", "line"),
                          _f=tab_fields(F.col("line")))
-    fields = F.col("_f")
     rows = evaluate_once(rows, **{name: _PARSERS[kind](field(fields, pos))
                                   for pos, name, kind in _NUMBER_FIELDS[stage]})
-    count_ok = F.coalesce(F.size(fields) == STAGE_FIELD_COUNTS[stage], F.lit(False))
-    numbers_ok = F.lit(True)
-    for _, name, _ in _NUMBER_FIELDS[stage]:
-        numbers_ok = numbers_ok & F.col(name).isNotNull()
-    reason = F.when(~count_ok, F.lit("field_count"))
-    if stage == "unigram_counts":
-        reason = reason.when(field(fields, 2) != F.lit(UNIGRAM_MARKER), F.lit("bad_marker"))
-    reason = reason.when(~numbers_ok, F.lit("bad_number"))
+    reason = _reason(stage, fields, [F.col(name) for _, name, _ in _NUMBER_FIELDS[stage]])
     cols = [F.col("row_id"), F.col("stage"), F.col("part_file"), F.col("line"),
             field(fields, 2).alias("_field2")]
     cols += [field(fields, pos).alias(name) for pos, name in _WORD_FIELDS[stage]]
@@ -122,13 +126,12 @@ def read_score_stage(stage_lines: DataFrame) -> DataFrame:
 
 def stage_line_rejects(stage_lines: DataFrame) -> DataFrame:
     """Every stage line that does not fit its layout, with the first failing test."""
-    parts = [parse_stage(stage_lines, stage).where(F.col("reason").isNotNull())
-             .select("row_id", "stage", "part_file", "line", "reason")
-             for stage in STAGE_FIELD_COUNTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = evaluate_once(stage_lines.where(F.col("stage").isin(*STAGE_FIELD_COUNTS)), _f=tab_fields(F.col("line")))
+    fields = F.col("_f")
+    reasons = [F.when(F.col("stage") == stage, _reason(stage, fields, [
+        _PARSERS[kind](field(fields, pos)) for pos, _, kind in _NUMBER_FIELDS[stage]])) for stage in STAGE_FIELD_COUNTS]
+    return (evaluate_once(rows, reason=F.coalesce(*reasons)).where(F.col("reason").isNotNull())
+            .select("row_id", "stage", "part_file", "line", "reason"))
 
 
 def read_mixed_stages(stage_lines: DataFrame) -> DataFrame:
@@ -150,7 +153,8 @@ def read_mixed_stages(stage_lines: DataFrame) -> DataFrame:
     both = uni.unionByName(big).unionByName(joined)
     kind = F.when(F.col("_field2") == F.lit(UNIGRAM_MARKER), F.lit("unigram")).otherwise(F.lit("bigram"))
     return both.select("row_id", kind.alias("kind"), "decade", "w1",
-                       F.when(kind == "bigram", F.col("w2")).alias("w2"), "c1", "c12", "n")
+                       F.when(kind == "bigram", F.col("w2")).alias("w2"), "c1",
+                       F.when(kind == "bigram", F.col("c12")).alias("c12"), "n")
 
 
 # The reader of each stage's lines, by stage name.

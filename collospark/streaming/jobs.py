@@ -4,8 +4,9 @@ Records land as Parquet files (rec_id, source_file, line, landed_at) in a
 landing folder per record table.  Every job keeps its progress (and any
 aggregation state) in a checkpoint folder, so a stopped job resumes where it
 left off: sinks are either Spark's file sink (exactly once through its
-commit log) or an ``UpsertLog`` written from ``foreachBatch`` that skips
-replayed epochs.
+commit log) or an ``UpsertLog`` written from ``foreachBatch``, in which a
+replayed epoch takes the place of its first run.  An output belongs to the
+checkpoint that started it; a run with another one is refused.
 
 No job sets a watermark: every record counts however late it lands, so state
 keeps one row per key (decade, pair, hour window, line).  Sessions made by
@@ -26,7 +27,7 @@ from collospark.operators.filters import filter_bigrams, filter_unigrams, with_d
 from collospark.functions.parsing import decade_of
 from collospark.plans.incremental import CollocationPublisher
 from collospark.schemas import RECORD_LINES
-from collospark.session import checkpoint_root
+from collospark.sinks import fs
 from collospark.sources.records import parse_records, stop_entries
 from collospark.streaming.sinks import UpsertLog
 
@@ -35,6 +36,10 @@ CORPUS_COLUMNS = ["order", "rec_id", "source_file", "landed_at", "w1", "w2", "ye
 QUARANTINE_COLUMNS = ["order", "rec_id", "source_file", "line", "reason"]
 
 
+# Most files that one trigger adds to a folder of the typed table.
+FILES_PER_FOLDER = 2
+
+
 @dataclass
 class Trigger:
     """How a run processes what has landed: all of it now, or at a fixed pace."""
@@ -91,7 +96,8 @@ def ingest_records(uni: DataFrame, big: DataFrame, table: str, quarantine: str,
     parsed = _parsed_both(uni, big)
     typed = (parsed.where(F.col("reason").isNull())
              .withColumn("decade", decade_of(F.col("year")))
-             .select(*CORPUS_COLUMNS))
+             .select(*CORPUS_COLUMNS)
+             .repartition("order", "decade", F.pmod(F.xxhash64("rec_id"), F.lit(FILES_PER_FOLDER))))
     rejects = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     runs = [
         trigger.apply(typed.writeStream.format("parquet").partitionBy("order", "decade")
@@ -106,9 +112,15 @@ def ingest_records(uni: DataFrame, big: DataFrame, table: str, quarantine: str,
 
 def _upsert_run(rows: DataFrame, log: UpsertLog, checkpoint: str, trigger: Trigger,
                 name: str, mode: str = "update") -> StreamingQuery:
+    spark = rows.sparkSession
+    fs.claim_output(spark, log.root, checkpoint)
+
+    def upsert(df: DataFrame, epoch: int) -> None:
+        log.write_epoch(df, epoch)
+        fs.claim_output(spark, log.root, checkpoint)
+
     writer = (rows.writeStream.outputMode(mode).queryName(f"collospark-{name}")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: log.write_epoch(df, epoch)))
+              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
     return _await([trigger.apply(writer).start()], trigger)[0]
 
 
@@ -175,21 +187,23 @@ def collocations_stream(uni: DataFrame, big: DataFrame, stopword_lines: DataFram
     """Republish each decade's top pairs after every trigger.
 
     Each micro-batch's counts are merged into a ``CollocationPublisher``
-    under ``root`` (tagged with the epoch, so a replayed epoch is not added
+    under ``root`` (keyed by the epoch, so a replayed epoch is not added
     twice), which rewrites the report of only the decades it touched.
     """
     spark = uni.sparkSession
-    checkpoint_root(spark)
+    fs.claim_output(spark, root, checkpoint)
     publisher = CollocationPublisher(spark, root)
     cols = ["rec_id", "source_file", "line", "landed_at"]
     both = (uni.select(F.lit(1).alias("order"), *cols)
             .unionByName(big.select(F.lit(2).alias("order"), *cols)))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch = batch.checkpoint(eager=True)
+        fs.claim_output(spark, root, checkpoint)
+        batch = batch.persist()
         publisher.add_batch(batch.where(F.col("order") == 1).drop("order"),
                             batch.where(F.col("order") == 2).drop("order"),
                             stopword_lines, batch=f"epoch{epoch}")
+        batch.unpersist()
 
     writer = (both.writeStream.queryName("collospark-collocations")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))

@@ -1,14 +1,18 @@
 """An exactly-once keyed upsert table for ``foreachBatch`` sinks.
 
 Each micro-batch (epoch) writes the rows it changed to
-``<root>/epoch=<id>/attempt=<uuid>``; an attempt counts once Spark committed
-it.  A replayed epoch whose attempt was committed is skipped, and one that
-died mid-write leaves an uncommitted attempt that readers ignore.  The
-current table is, for every key, its row from the newest committed epoch.
+``<root>/epoch=<id>/attempt=<time>-<uuid>``; an attempt counts once Spark
+committed it.  A replayed epoch is written again, which also lets Spark commit
+its state, and readers take the newest committed attempt.  One that died
+mid-write leaves an uncommitted attempt that readers ignore.  The current
+table is, for every key, its row from the newest epoch.  Every
+``WHOLE_EVERY`` epochs the whole table is written as one attempt, so readers
+never go further back than that.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -18,6 +22,9 @@ from pyspark.sql import functions as F
 from collospark.sinks import fs
 
 
+WHOLE_EVERY = 50
+
+
 class UpsertLog:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str]):
         self.spark = spark
@@ -26,7 +33,8 @@ class UpsertLog:
         self.columns = list(columns)
 
     def _committed(self) -> list[tuple[int, str]]:
-        out = []
+        """The attempts that make up the current table, with their epochs, oldest first."""
+        out: list[tuple[int, str]] = []
         for name in fs.child_dirs(self.spark, self.root):
             if not name.startswith("epoch="):
                 continue
@@ -34,15 +42,19 @@ class UpsertLog:
             done = [a for a in fs.child_dirs(self.spark, epoch_dir)
                     if fs.is_complete(self.spark, f"{epoch_dir}/{a}")]
             if done:
-                out.append((int(name[len("epoch="):]), f"{epoch_dir}/{sorted(done)[0]}"))
-        return sorted(out)
+                whole = [a for a in done if a.startswith("attempt=whole")]
+                out = [] if whole else out
+                out.append((int(name[len("epoch="):]), f"{epoch_dir}/{max(whole or done)}"))
+        return out
 
     def write_epoch(self, rows: DataFrame, epoch_id: int) -> None:
-        """Record the rows an epoch changed, once per epoch."""
-        if any(e == epoch_id for e, _ in self._committed()):
-            return
-        path = f"{self.root}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
-        rows.select(*self.columns).write.mode("errorifexists").parquet(path)
+        """Record the rows an epoch changed; those of a replayed epoch replace its earlier ones."""
+        rows.select(*self.columns).write.parquet(self._attempt(epoch_id, ""))
+        if epoch_id % WHOLE_EVERY == WHOLE_EVERY - 1:
+            self.read().write.parquet(self._attempt(epoch_id, "whole-"))
+
+    def _attempt(self, epoch_id: int, kind: str) -> str:
+        return f"{self.root}/epoch={epoch_id:012d}/attempt={kind}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def read(self) -> DataFrame:
         """The current table: each key's row from the newest epoch that wrote it.
