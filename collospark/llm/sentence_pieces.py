@@ -195,6 +195,7 @@ def decode_pieces(spark: SparkSession, ids: Column, model_file: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = kept(("pieces", hash(shared.value)), lambda: Pieces(shared.value))
         for arrays in batches:
-            yield pa.array([pieces.decode(a.as_py() or []) for a in arrays], pa.string())
+            values, ends = arrays.values.to_numpy().tolist(), arrays.offsets.to_numpy().tolist()
+            yield pa.array([pieces.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decode(ids)
