@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collospark.operators import (analysis, approximate, counts, filters, graphs, ingest_reports,
-                                  ranking, scoring, vectors)
+from collospark.operators import (analysis, approximate, auditing, counts, filters, graphs, ingest_reports,
+                                  ranking, scoring, vectors, word_usage)
 from collospark.plans import incremental, jobs, pipeline
 from collospark.plans.ingest import convert_corpus
 from collospark.schemas import STAGE_NAMES
@@ -260,6 +260,22 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_collocation_job(spark, *args, resume=True)
 
 
+def audit_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stored totals, word counts and pair counts still match the records, decade by decade.
+
+    The compared keys are written first; those that differ lie in the folder ``equal=false``.
+    """
+    lines, corpus = CorpusTables(spark, data_dir).stage_lines, _counts(spark, data_dir)
+    compared = auditing.compare_counts(
+        {"decade_totals": stages.read_decade_total_stage(lines),
+         "unigram_counts": stages.read_unigram_count_stage(lines),
+         "bigram_counts": stages.read_bigram_count_stage(lines)},
+        {"decade_totals": corpus.totals, "unigram_counts": corpus.words, "bigram_counts": corpus.pairs})
+    path = new_work_dir(spark, "count-audit")
+    compared.write.partitionBy("equal").parquet(path)
+    return auditing.summarise_audit(spark.read.schema(compared.schema).parquet(path))
+
+
 # ---- ingest reports ---------------------------------------------------------
 
 def convert_corpus_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,6 +339,24 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.vocabulary_growth(_counts(spark, data_dir).words)
 
 
+def decade_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words most typical of each decade, compared with the whole corpus."""
+    corpus = _counts(spark, data_dir)
+    return word_usage.decade_keywords(corpus.words, corpus.totals)
+
+
+def collocate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each word's company changed from one decade to the next."""
+    return word_usage.collocate_change(_counts(spark, data_dir).scores("stable"))
+
+
+def yearly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's and pair's share of every year's text, raw and smoothed."""
+    t = CorpusTables(spark, data_dir)
+    return word_usage.yearly_frequency(pipeline.filtered_unigrams(t.unigram_lines, t.stopword_lines),
+                                       pipeline.filtered_bigrams(t.bigram_lines, t.stopword_lines))
+
+
 def join_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = _counts(spark, data_dir)
     return analysis.join_miss_report(corpus.pairs, corpus.words)

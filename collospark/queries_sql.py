@@ -637,3 +637,81 @@ SELECT decade::INTEGER AS decade, w1, w2,
        CASE WHEN sr <= 100 THEN sr END::INTEGER AS stable_rank,
        CASE WHEN dr <= 100 THEN dr END::INTEGER AS direct_rank, stable_llr, direct_llr
 FROM ranked WHERE sr <= 100 OR dr <= 100"""
+
+# ---- word usage and audits ------------------------------------------------------
+
+DECADE_KEYWORDS_SQL = _with(_BASE, r"""
+keyword_counts AS (
+  SELECT w.decade, w.word, w.c AS c12, t.n AS c1,
+         CAST(sum(w.c) OVER (PARTITION BY w.word) AS BIGINT) AS c2,
+         (SELECT CAST(sum(n) AS BIGINT) FROM totals) AS n
+  FROM words w JOIN totals t ON t.decade = w.decade
+)""", _stable_cte("keywords", "keyword_counts", "decade, word, c12, c1, c2, n")) + """
+SELECT decade::INTEGER AS decade, rnk::INTEGER AS rank, word, c12 AS c, c2 AS total, llr
+FROM (SELECT *, row_number() OVER (PARTITION BY decade ORDER BY round(llr, 6) DESC, word) AS rnk
+      FROM keywords WHERE round(llr, 6) > 0 AND c12::DOUBLE / c1 > c2::DOUBLE / n)
+WHERE rnk <= 100"""
+
+COLLOCATE_CHANGE_SQL = _with(_BASE, _SCORES, r"""
+sides AS (
+  SELECT decade, w1 AS word, w2 AS other, ln(1 + llr) AS weight FROM scores WHERE round(llr, 6) > 0
+  UNION ALL
+  SELECT decade, w2, w1, ln(1 + llr) FROM scores WHERE round(llr, 6) > 0
+),
+neighbours AS (
+  SELECT decade, word, other, sum(weight) AS weight FROM sides GROUP BY ALL
+),
+lengths AS (
+  SELECT decade, word, count(*) AS neighbours, sqrt(sum(weight * weight)) AS length FROM neighbours GROUP BY ALL
+),
+common AS (
+  SELECT a.decade, a.word, count(*) AS kept, sum(a.weight * b.weight) AS dot
+  FROM neighbours a JOIN neighbours b ON b.decade = a.decade - 1 AND b.word = a.word AND b.other = a.other
+  GROUP BY ALL
+)""") + """
+SELECT a.decade::INTEGER AS decade, a.word, a.neighbours, coalesce(c.kept, 0) AS kept,
+       coalesce(c.dot / (a.length * b.length), 0) AS similarity
+FROM lengths a JOIN lengths b ON b.decade = a.decade - 1 AND b.word = a.word
+LEFT JOIN common c ON c.decade = a.decade AND c.word = a.word"""
+
+YEARLY_FREQUENCY_SQL = _with(_BASE, r"""
+grams AS (
+  SELECT 1 AS "order", word AS gram, year, CAST(sum(occurrences) AS BIGINT) AS occurrences FROM u_kept GROUP BY ALL
+  UNION ALL
+  SELECT 2, w1 || ' ' || w2, year, CAST(sum(occurrences) AS BIGINT) FROM b_kept GROUP BY ALL
+),
+years AS (
+  SELECT "order", year, sum(occurrences) AS total FROM grams GROUP BY ALL HAVING sum(occurrences) > 0
+),
+shares AS (
+  SELECT g.*, g.occurrences::DOUBLE / y.total::DOUBLE AS share FROM grams g JOIN years y USING ("order", year)
+),
+near_years AS (
+  SELECT a."order", a.year, count(*) AS n
+  FROM years a JOIN years b ON b."order" = a."order" AND abs(b.year - a.year) <= 3 GROUP BY ALL
+),
+near_shares AS (
+  SELECT "order", gram, year, occurrences, share,
+         sum(share) OVER (PARTITION BY "order", gram ORDER BY year RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS near
+  FROM shares
+)""") + """
+SELECT s."order", s.gram, s.year, s.occurrences, s.share, s.near / y.n AS smoothed
+FROM near_shares s JOIN near_years y ON y."order" = s."order" AND y.year = s.year"""
+
+AUDIT_STORED_COUNTS_SQL = _with(_BASE, _STAGES, r"""
+stored_side AS (
+  SELECT 'decade_totals' AS stage, decade, '' AS a, '' AS b, n AS k FROM stored_totals
+  UNION ALL SELECT 'unigram_counts', decade, word, '', c FROM stored_words
+  UNION ALL SELECT 'bigram_counts', decade, w1, w2, c12 FROM stored_pairs
+),
+corpus_side AS (
+  SELECT 'decade_totals' AS stage, decade, '' AS a, '' AS b, n AS k FROM totals
+  UNION ALL SELECT 'unigram_counts', decade, word, '', c FROM words
+  UNION ALL SELECT 'bigram_counts', decade, w1, w2, c12 FROM pairs
+)""") + """
+SELECT stage, decade::INTEGER AS decade, count(*) FILTER (s.k = c.k) AS equal_keys,
+       count(*) FILTER (s.k <> c.k) AS different_keys, count(*) FILTER (c.k IS NULL) AS stored_only,
+       count(*) FILTER (s.k IS NULL) AS corpus_only, coalesce(sum(s.k), 0)::BIGINT AS stored_sum,
+       coalesce(sum(c.k), 0)::BIGINT AS corpus_sum, count(*) = count(*) FILTER (s.k = c.k) AS reusable
+FROM stored_side s FULL JOIN corpus_side c USING (stage, decade, a, b)
+GROUP BY stage, decade"""
