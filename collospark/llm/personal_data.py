@@ -13,7 +13,7 @@ email    local part, ``@``, dotted host              pattern alone
 ip       four dotted numbers                         each at most 255
 card     12 to 19 digits, single spaces or hyphens   Luhn sum
 phone    ``+`` and 9 to 15 digits with separators    digit count
-iban     country, check digits, account number       mod-97 sum
+iban     country, check digits, account number       length, mod-97 sum
 local    seven or more digits in two or more groups  digit count and context
 =======  ==========================================  ======================
 
@@ -51,7 +51,16 @@ HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Characters of a bank account number, spaces aside, by the countries that issue that length.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+ACCOUNT = {country: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+           for length, countries in IBAN_LENGTHS.items() for country in countries.split()}
+IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
 LOCAL = re.compile(r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}\)?(?:[ /-][0-9]{2,5}){1,4}(?![0-9A-Za-z-])")
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
@@ -107,9 +116,13 @@ def phones(text: str) -> Iterator[Span]:
 
 
 def ibans(text: str) -> Iterator[Span]:
+    """As long as the country's numbers are, so that words and amounts after a number stay outside."""
+    taken = 0
     for m in IBAN.finditer(text):
-        if mod97(m[0]):
-            yield m.span()
+        account = ACCOUNT[m[1]].match(text, m.end()) if m[1] in ACCOUNT and m.start() >= taken else None
+        if account and mod97(text[m.start():account.end()]):
+            taken = account.end()
+            yield m.start(), taken
 
 
 def local_numbers(text: str) -> Iterator[Span]:

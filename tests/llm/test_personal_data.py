@@ -41,6 +41,18 @@ def test_check_digits_and_context_decide():
     assert find_spans("sizes 555-010-9999") == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Published example numbers, not real accounts.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947",
+               "FR14 2004 1010 0505 0001 3M02 606", "MT84MALT011000012345MTLCAST001S"]
+    for number in numbers:
+        for after in ("", " BIC", " 500 EUR", " BIC DEUTDEFF 20 EUR", " now", ", 7", f" {numbers[1]}"):
+            found = [number, numbers[1]] if numbers[1] in after else [number]
+            text = f"REF AB12 {number}{after}"
+            assert [text[s:e] for kind, s, e, _ in find_spans(text) if kind == "iban"] == found, text
+    assert find_spans("GB82 WEST 1234 5698 7654 32BIC") == []
+
+
 def test_long_runs_take_linear_time():
     for run in ("a" * 2_000_000, "1" * 2_000_000, "a@" * 500_000, "1.1.1." * 300_000, "+1-" * 500_000):
         find_spans(run)
