@@ -14,7 +14,7 @@ ip       four dotted numbers                         each at most 255
 card     12 to 19 digits, single spaces or hyphens   Luhn sum
 phone    ``+`` and 9 to 15 digits with separators    digit count
 iban     country, check digits, account number       length, mod-97 sum
-local    seven or more digits in two or more groups  digit count and context
+local    7 to 12 digits in two to five groups        digit count and context
 =======  ==========================================  ======================
 
 The first four are found on their own, leftmost and without overlaps within
@@ -61,7 +61,10 @@ IBAN_LENGTHS = {
 ACCOUNT = {country: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
            for length, countries in IBAN_LENGTHS.items() for country in countries.split()}
 IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
-LOCAL = re.compile(r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}\)?(?:[ /-][0-9]{2,5}){1,4}(?![0-9A-Za-z-])")
+# Numbers of short groups, and numbers with groups of any length that leaves two digits for another.
+LOCAL, LONG_LOCAL = (
+    re.compile(rf"(?<![0-9A-Za-z+.-])\(?[0-9]{{2,{most}}}\)?(?:([ /-])[0-9]{{2,{most}}}){{1,4}}(?![0-9A-Za-z-])")
+    for most in (5, 10))
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 
@@ -125,10 +128,26 @@ def ibans(text: str) -> Iterator[Span]:
             yield m.start(), taken
 
 
+def long_local_numbers(text: str, at: int, end: int) -> Iterator[Span]:
+    """Leftmost numbers in a part of a text, without the last groups that would make them too long."""
+    while m := LONG_LOCAL.search(text, at, end):
+        at = m.start() + 1
+        while m and len(_digits(m[0])) > 12:
+            m = LONG_LOCAL.match(text, m.start(), m.start(1))
+        if m and len(_digits(m[0])) >= 7:
+            yield m.span()
+            at = m.end()
+
+
 def local_numbers(text: str) -> Iterator[Span]:
+    """Numbers of short groups, and those with longer groups between them."""
+    at = 0
     for m in LOCAL.finditer(text):
         if 7 <= len(_digits(m[0])) <= 12:
+            yield from long_local_numbers(text, at, m.start())
             yield m.span()
+            at = m.end()
+    yield from long_local_numbers(text, at, len(text))
 
 
 FIND = {"email": emails, "ip": ips, "card": cards, "phone": phones, "iban": ibans, "local": local_numbers}

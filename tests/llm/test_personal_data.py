@@ -53,8 +53,19 @@ def test_account_numbers_end_where_their_country_says():
     assert find_spans("GB82 WEST 1234 5698 7654 32BIC") == []
 
 
+def test_local_numbers_may_have_long_groups():
+    # Made-up numbers.
+    for number in ("0171 1234567", "030 12345678", "(030) 12345678", "1234567-89", "033205/123456", "0171 12345"):
+        for after in ("", ".", " or write", " 202401 EUR", " 0172 7654321"):
+            text = f"Telefon {number}{after}"
+            found = [text[s:e] for kind, s, e, _ in find_spans(text) if kind == "local"]
+            assert found == [number, after.strip()] if "765" in after else [number], text
+    assert find_spans("sizes 0171 1234567") == find_spans("Telefon 12345678901 12") == []
+
+
 def test_long_runs_take_linear_time():
-    for run in ("a" * 2_000_000, "1" * 2_000_000, "a@" * 500_000, "1.1.1." * 300_000, "+1-" * 500_000):
+    for run in ("a" * 2_000_000, "1" * 2_000_000, "a@" * 500_000, "1.1.1." * 300_000, "+1-" * 500_000,
+                "GB82 " * 400_000, "12 " * 600_000, "1234567 " * 250_000):
         find_spans(run)
 
 
