@@ -213,8 +213,44 @@ def _blocks(rows: DataFrame, key: str, sizes: DataFrame, block_rows: int) -> Dat
     return own.unionByName(shared).distinct() if "text" not in names else own.unionByName(shared)
 
 
+def _unconnected(rows: DataFrame, links: DataFrame, sizes: DataFrame, block_rows: int) -> DataFrame:
+    """Deal large groups anew, so that documents outside a group's largest class meet every block.
+
+    ``rows`` has key, id, label and more, ``sizes`` every large group ``key``
+    with its row count ``n``, and ``links`` (a, b) what the blocks have
+    connected so far.  Groups that are all connected are left out.
+    """
+    labels = components(links).select("id", F.col("root").alias("_root"))
+    labelled = (rows.join(broadcast_if_small(sizes, MAX_BROADCAST_ROWS), "key").join(labels, "id", "left")
+                .withColumn("label", F.coalesce("_root", "label")).drop("_root"))
+    classes = labelled.groupBy("key", "n", "label").agg(F.count(F.lit(1)).alias("_size"))
+    rest = (classes.groupBy("key", "n").agg(F.max_by("label", F.struct("_size", "label")).alias("_main"),
+                                            F.max("_size").alias("_most"))
+            .where(F.col("_most") < F.col("n"))
+            .select("key", "_main", F.ceil(F.col("n") / block_rows).alias("_blocks"),
+                    F.ceil((F.col("n") - F.col("_most")) / block_rows).alias("_chunks"))).checkpoint()
+    placed = labelled.drop("n").join(broadcast_if_small(rest, MAX_BROADCAST_ROWS), "key")
+    names = [c for c in rows.columns if c != "key"]
+
+    def spread(rows: DataFrame, block: Column, chunk: Column) -> DataFrame:
+        return (rows.withColumn("_block", block).withColumn("_chunk", chunk)
+                .select(F.xxhash64("key", "_block", "_chunk").alias("key"), *names))
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count))
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    return spread(placed, one_of("_blocks"), each_of("_chunks")).unionByName(
+        spread(placed.where(F.col("label") != F.col("_main")), each_of("_blocks"), one_of("_chunks")))
+
+
 def loose_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all documents with loosely agreeing sketches.  ``sets``: id, roots, sketch."""
+    def compare(rows: DataFrame) -> DataFrame:
+        return _dealt(rows.select("node", "id", "sketch"), "node").mapInArrow(_compare_nodes, "a bigint, b bigint")
+
     nodes = sets.select(F.posexplode("roots").alias("_tree", "_token"), "id", "sketch").select(
         F.xxhash64("_tree", "_token").alias("node"), "id", "sketch")
     ready = None
@@ -224,13 +260,14 @@ def loose_links(sets: DataFrame) -> DataFrame:
         small = nodes.join(broadcast_if_small(sizes, MAX_BROADCAST_ROWS), "node", "left_anti") if large else nodes
         ready = ready.unionByName(small) if ready else small
         if not large:
-            break
+            return compare(ready)
         nodes = nodes.join(broadcast_if_small(sizes.select("node"), MAX_BROADCAST_ROWS), "node", "left_semi")
-        if depth == DEPTH:
-            ready = ready.unionByName(_blocks(nodes, "node", sizes, NODE_ROWS))
-        else:
+        if depth < DEPTH:
             nodes = _children(nodes)
-    return _dealt(ready.select("node", "id", "sketch"), "node").mapInArrow(_compare_nodes, "a bigint, b bigint")
+    first = compare(ready.unionByName(_blocks(nodes, "node", sizes, NODE_ROWS))).checkpoint()
+    rows = nodes.select(F.col("node").alias("key"), "id", F.col("id").alias("label"), "sketch")
+    rest = _unconnected(rows, first, sizes.withColumnRenamed("node", "key"), NODE_ROWS)
+    return first.unionByName(compare(rest.withColumnRenamed("key", "node")))
 
 
 def confirm(members: DataFrame, width: int) -> DataFrame:
@@ -276,31 +313,7 @@ def confirmed_links(groups: DataFrame, texts: DataFrame, width: int) -> DataFram
     sizes = broadcast_if_small(large, MAX_BROADCAST_ROWS)
     dealt = members.join(sizes, "key", "left_anti").unionByName(_blocks(members, "key", large, GROUP_ROWS))
     first = confirm(dealt, width).checkpoint()
-
-    # Documents outside the largest class of a large group meet every block.
-    labels = components(first).select("id", F.col("root").alias("_root"))
-    labelled = (members.join(sizes, "key").join(labels, "id", "left")
-                .withColumn("label", F.coalesce("_root", "label")).drop("_root"))
-    classes = labelled.groupBy("key", "n", "label").agg(F.count(F.lit(1)).alias("_size"))
-    rest = (classes.groupBy("key", "n").agg(F.max_by("label", F.struct("_size", "label")).alias("_main"),
-                                            F.max("_size").alias("_most"))
-            .where(F.col("_most") < F.col("n"))
-            .select("key", "_main", F.ceil(F.col("n") / GROUP_ROWS).alias("_blocks"),
-                    F.ceil((F.col("n") - F.col("_most")) / GROUP_ROWS).alias("_chunks"))).checkpoint()
-    placed = labelled.drop("n").join(broadcast_if_small(rest, MAX_BROADCAST_ROWS), "key")
-
-    def spread(rows: DataFrame, block: Column, chunk: Column) -> DataFrame:
-        return (rows.withColumn("_block", block).withColumn("_chunk", chunk)
-                .select(F.xxhash64("key", "_block", "_chunk").alias("key"), "id", "label", "text"))
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(count))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-
-    pairs = spread(placed, one_of("_blocks"), each_of("_chunks")).unionByName(
-        spread(placed.where(F.col("label") != F.col("_main")), each_of("_blocks"), one_of("_chunks")))
+    pairs = _unconnected(members, first, large, GROUP_ROWS)
     return components(first.unionByName(confirm(pairs, width)))
 
 

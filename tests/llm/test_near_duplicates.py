@@ -5,6 +5,8 @@ import random
 import pytest
 
 from collospark.llm import near_duplicates as near
+from collospark.llm.components import components
+from collospark.session import checkpoint_root
 from tests.llm.texts import documents
 
 
@@ -57,5 +59,18 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, limits):
     assert [r[2:] for r in rows if r.doc_id is None] == [(None, True)]
 
 
+def test_pairs_in_different_blocks_are_linked(spark, monkeypatch):
+    """One large node of unlike pairs, most of them split over two blocks and unlike all pivots."""
+    monkeypatch.setattr(near, "DEPTH", 0)
+    monkeypatch.setattr(near, "NODE_ROWS", 20)
+    checkpoint_root(spark)
+    pick = random.Random(8)
+    sketches = [pick.randbytes(2 * near.SKETCH) for _ in range(100)]
+    sets = spark.createDataFrame([(i, [1], bytearray(sketches[i % 100])) for i in range(200)],
+                                 "id bigint, roots array<bigint>, sketch binary")
+    found = {(r.id, r.root) for r in components(near.loose_links(sets)).collect()}
+    assert found == {(i + 100, i) for i in range(100)}
+
+
 def test_empty_table(spark):
     assert near.near_duplicates(documents(spark, [])).count() == 0
