@@ -1,9 +1,11 @@
 """From raw documents to token ids of a clean training corpus.
 
 Every stage takes the documents that the one before it kept and returns
-documents with the same columns; the last returns token ids.  :func:`run`
-stores each stage's result as Parquet in the shared work folder and reads it
-again, so a lost executor costs at most the stage it was working on.
+documents with the same columns; the last returns token ids.  The first also
+gives every row a key of its own, ``row_key``, by which later stages remove
+rows, since ids may be missing or repeated.  :func:`run` stores each stage's
+result as Parquet in the shared work folder and reads it again, so keys stay
+fixed and a lost executor costs at most the stage it was working on.
 """
 
 from __future__ import annotations
@@ -28,14 +30,20 @@ MAX_REJECTED_ROWS = 2_000_000
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts with their row keys as doc_id."""
+    return docs.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the rejected ones."""
-    return docs.join(broadcast_if_small(rejected.select("doc_id").distinct(), MAX_REJECTED_ROWS), "doc_id", "left_anti")
+    """The documents whose row_key is not among the rejected ones."""
+    return docs.join(broadcast_if_small(rejected.select("row_key").distinct(), MAX_REJECTED_ROWS), "row_key", "left_anti")
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules of their language and source."""
-    return rate_documents(docs, docs.columns).where("kept").select("row.*")
+    """Documents that pass the quality rules of their language and source, each with a new row_key."""
+    passed = rate_documents(docs, docs.columns).where("kept").select("row.*")
+    return passed.withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,15 +54,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, by five-word shingles."""
-    groups = near_duplicates(docs, width=5)
-    return _without(docs, groups.where(~F.col("kept"))).select(*docs.columns)
+    """The document with the smallest id of each group of near copies, by five-word shingles."""
+    groups = near_duplicates(_by_key(docs), width=5)
+    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("row_key"), "component_id")
+    members = copies.unionByName(copies.select(F.col("component_id").alias("row_key"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (docs.select("row_key", "doc_id").join(members, "row_key").groupBy("component_id")
+             .agg(F.min_by("row_key", order).alias("row_key")))
+    return _without(docs, members.join(first, "row_key", "left_anti")).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no item of the ``benchmark`` table."""
     items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    return _without(docs, find_items(docs, items)).select(*docs.columns)
+    leaks = find_items(_by_key(docs), items).select(F.col("doc_id").alias("row_key"))
+    return _without(docs, leaks).select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
