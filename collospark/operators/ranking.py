@@ -53,9 +53,11 @@ def top_collocations(scores: DataFrame, k: int = DEFAULT_TOP_K, digits: int = RA
 
 
 def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column],
-                       rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
+                       rank_col: str = "rank", num_partitions: int | None = None,
+                       rank_type: str = "int") -> DataFrame:
     """Add ``rank_col``: the row's 1-based position within ``group`` by ``order``.
 
+    With ``rank_type`` bigint, groups may hold more rows than an int counts.
     ``order`` must be a total order within a group for ranks to be
     reproducible (ties get distinct, arbitrary ranks).  The sorted rows are
     checkpointed to the shared checkpoint folder, which fixes their
@@ -79,7 +81,7 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column],
     spans = spans.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     ranked = placed.join(broadcast_if_small(spans, SPAN_BROADCAST_LIMIT), ["_part", group])
     position = F.col("_pos") - F.col("_first") + F.col("_before") + 1
-    return ranked.withColumn(rank_col, position.cast("int")).drop("_part", "_pos", "_rows", "_first", "_before")
+    return ranked.withColumn(rank_col, position.cast(rank_type)).drop("_part", "_pos", "_rows", "_first", "_before")
 
 
 def rank_pairs(scores: DataFrame, digits: int = RANK_DIGITS) -> DataFrame:
