@@ -1,8 +1,8 @@
 """Training-data operations as functions of a session and a data folder.
 
 The folder holds Parquet tables ``documents`` (doc_id, text, lang, source),
-``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).  Tokenizer
-files are looked up in the folder that the environment variable
+``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``labels``
+(doc_id, quality).  Tokenizer files are looked up in the folder that the environment variable
 TOKENIZER_DIR names.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.llm import personal_data as pii
-from collospark.llm import decontamination, line_dedup, near_duplicates, quality_rules
-from collospark.llm import sentence_pieces, token_files, url_filters, word_tokens
+from collospark.llm import decontamination, divergence_audit, line_dedup, merkle_manifest, near_duplicates
+from collospark.llm import pu_quality, quality_rules, sentence_pieces, token_files, url_filters, word_tokens
 from collospark.session import new_work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -115,3 +115,39 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     hosts = pages.select(url_filters.host_of(F.col("url")).alias("host")).distinct()
     return url_filters.filter_urls(pages, URL_RULES, hosts.where(F.col("host").rlike(BLOCKED_HOST_WORDS)))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of every source depart from the other sources of its language."""
+    return divergence_audit.audit_sources(_table(spark, data_dir, "documents"))
+
+
+GOOD_SCORE = 0.7
+HELD_OUT = 2  # of the four parts that ids are dealt into
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good text, learned from labelled good ones and all other text.
+
+    A quarter of the ids is held out: their labels are never read, so the
+    scores can be checked against them.
+    """
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == HELD_OUT, F.lit(False))
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    good = labels.where(F.col("quality") == 1).select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    measured = docs.select("doc_id", pu_quality.text_measures(F.col("text")).alias("measures"))
+    path = new_work_dir(spark, "text-measures")
+    measured.join(good, "doc_id", "left").na.fill(False, ["trusted"]).write.parquet(path)
+    measured = spark.read.parquet(path)
+    model = pu_quality.fit_quality(measured, pu_quality.estimate_prior(labels))
+    scored = measured.select("doc_id", held_out.alias("held_out"), model.score("measures").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document in the manifest, checked on copies of which a fifth were changed to lower case."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", divergence_audit.UPPER, divergence_audit.LOWER)
+    return merkle_manifest.prove_documents(_table(spark, data_dir, "documents"),
+                                           {"text": F.when(changed, lowered).otherwise(F.col("text"))})
