@@ -17,6 +17,7 @@ from __future__ import annotations
 import codecs
 import re
 import struct
+import sys
 from collections.abc import Iterator
 
 import ahocorasick
@@ -35,16 +36,19 @@ WORDS = re.compile(rf"{SPACE}*(?:[^{SPACE}]+|\Z)")
 RUNS = regex.compile(rf"{SPACE}*(?:\p{{L}}+|[^{SPACE}\p{{L}}]+|\Z)")
 WHOLE = re.compile(r"(?s).+")
 
-KEPT_WORDS = 800_000
+# Memory that a worker spends on words it has encoded, and the pairs of pieces it remembers.
+KEPT_BYTES = 72 * 1024 * 1024
 KEPT_LENGTH = 48
-KEPT_PAIRS = 1_000_000
+KEPT_PAIRS = 300_000
+ENTRY_BYTES = 100  # of a dict entry, beyond its key and value
 
 
 class Pieces(dict):
-    """Encoder and decoder of one model; as a dict, the ids of words as little-endian 32-bit integers."""
+    """Encoder of one model; as a dict, the ids of words as little-endian 32-bit integers."""
 
     def __init__(self, model: bytes):
         super().__init__({"": b""})
+        self.room = KEPT_BYTES
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.model.get_piece_size())
         if any(self.model.is_unused(i) for i in ids) or not any(self.model.is_byte(i) for i in ids):
@@ -65,17 +69,6 @@ class Pieces(dict):
         self.runs, self.words = safe[0], WORDS if WORDS in safe else WHOLE
         self.pairs: dict[tuple[str, str], bool] = {}
         self.shorter: dict[str, str] = {}
-        self.texts = [self.model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        for value, i in self.byte_ids.items():
-            self.texts[i] = bytes([value])
-        for i in ids:
-            if self.model.is_control(i):
-                self.texts[i] = b""
-            elif self.model.is_unknown(i):
-                self.texts[i] = " ⁇ ".encode()
-        self.spaced = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
-        # Bytes that form no character decode to one replacement character each.
-        codecs.register_error("each byte", lambda e: ("�" * (e.end - e.start), e.end))
 
     def merge(self, text: str) -> list[str]:
         """The model's merges, replayed: best score first, leftmost among equals."""
@@ -137,10 +130,7 @@ class Pieces(dict):
     def __missing__(self, word: str) -> bytes:
         runs = [r for r in self.runs.findall(word) if r]
         if len(runs) > 1:
-            out = b"".join(map(self.__getitem__, runs))
-            if len(self) < KEPT_WORDS and len(word) <= KEPT_LENGTH:
-                self[word] = out
-            return out
+            return self.keep(word, b"".join(map(self.__getitem__, runs)))
         ids: list[int] = []
         for piece in self.split(word):
             known = self.ids.get(piece)
@@ -148,10 +138,14 @@ class Pieces(dict):
                 ids.append(known)
             else:
                 ids += [self.byte_ids[b] for b in piece.encode()]
-        out = struct.pack(f"<{len(ids)}i", *ids)
-        if len(self) < KEPT_WORDS and len(word) <= KEPT_LENGTH:
-            self[word] = out
-        return out
+        return self.keep(word, struct.pack(f"<{len(ids)}i", *ids))
+
+    def keep(self, word: str, ids: bytes) -> bytes:
+        """Remember the ids of a word while there is room."""
+        if self.room > 0 and len(word) <= KEPT_LENGTH:
+            self[word] = ids
+            self.room -= sys.getsizeof(word) + sys.getsizeof(ids) + ENTRY_BYTES
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text, without begin or end ids; none for null and empty texts."""
@@ -159,12 +153,38 @@ class Pieces(dict):
             return np.empty(0, np.int32)
         return np.frombuffer(b"".join(map(self.__getitem__, self.words.findall(self.model.Normalize(text)))), "<i4")
 
+
+class Decoder:
+    """What each id of a model stands for."""
+
+    def __init__(self, model: bytes):
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
+        self.control = {i for i in range(len(names)) if pieces.is_control(i)}
+        self.spaced = {i for i, name in enumerate(names) if name.startswith(SPACE) and i not in self.control}
+        self.texts = [name.replace(SPACE, " ").encode() for name in names]
+        for i, name in enumerate(names):
+            if i in self.control:
+                self.texts[i] = b""
+            elif pieces.is_unknown(i):
+                self.texts[i] = " ⁇ ".encode()
+            elif pieces.is_byte(i):
+                self.texts[i] = bytes([int(name[1:-1], 16)])
+        # Bytes that form no character decode to one replacement character each.
+        codecs.register_error("each byte", lambda e: ("�" * (e.end - e.start), e.end))
+
     def decode(self, ids: list[int]) -> str:
         """The text of ids; the space that the model puts before a text is removed."""
         text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "each byte")
-        first = next((i for i in ids if not self.model.is_control(i)), None)
+        first = next((i for i in ids if i not in self.control), None)
         return text[1:] if first in self.spaced else text
 
+    def decode_arrays(self, arrays: pa.ListArray) -> Iterator[str]:
+        """The text of each array of ids; only one array at a time becomes Python numbers."""
+        values, ends = arrays.values.to_numpy(), arrays.offsets.to_numpy()
+        for first, end in zip(ends, ends[1:]):
+            yield self.decode(values[first:end].tolist())
+
 
 def read_model(path: str) -> bytes:
     """A model file's bytes; they are sent to the workers, which need no copy of the file."""
@@ -193,9 +213,8 @@ def decode_pieces(spark: SparkSession, ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = kept(("pieces", hash(shared.value)), lambda: Pieces(shared.value))
+        decoder = kept(("piece texts", hash(shared.value)), lambda: Decoder(shared.value))
         for arrays in batches:
-            values, ends = arrays.values.to_numpy().tolist(), arrays.offsets.to_numpy().tolist()
-            yield pa.array([pieces.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+            yield pa.array(decoder.decode_arrays(arrays), pa.string())
 
     return decode(ids)

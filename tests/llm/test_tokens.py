@@ -2,13 +2,15 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from collospark.llm.sentence_pieces import Pieces, decode_pieces, encode_pieces, read_model
+from collospark.llm.sentence_pieces import Decoder, Pieces, decode_pieces, encode_pieces, read_model
 from collospark.llm.token_files import BLOCK_IDS, pack, read_token_files, unpack, write_token_files
 from collospark.llm.word_tokens import WordIds, read_tokenizer, token_counts
 from collospark.session import new_work_dir
@@ -29,6 +31,11 @@ def pieces():
     return Pieces(read_model(PIECES))
 
 
+@pytest.fixture(scope="module")
+def decoder():
+    return Decoder(read_model(PIECES))
+
+
 def test_counts_equal_the_library(spark, tokenizer):
     rows = token_counts(documents(spark, TEXTS), WORDS, limit=100).collect()
     for row in rows:
@@ -77,22 +84,22 @@ def test_empty_tables(spark):
     assert token_counts(empty, WORDS).count() == 0
 
 
-def test_pieces_equal_the_library(pieces):
+def test_pieces_equal_the_library(pieces, decoder):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     pick = random.Random(2)
     made = ["".join(pick.choices("aAbe tT\n ▁.,'é中😀\t01\x00İß<s></s>thing", k=pick.randint(0, 30))) for _ in range(3000)]
     for text in [t or "" for t in TEXTS] + made:
         ids = pieces.encode(text).tolist()
         assert ids == library.encode(text)
-        assert pieces.decode(ids) == library.decode(ids)
+        assert decoder.decode(ids) == library.decode(ids)
 
 
-def test_any_ids_decode_as_in_the_library(pieces):
+def test_any_ids_decode_as_in_the_library(decoder):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     pick = random.Random(3)
     for _ in range(2000):
         ids = [pick.randrange(3, 300) if pick.random() < 0.6 else pick.randrange(3, 32000) for _ in range(8)]
-        assert pieces.decode(ids) == library.decode(ids)
+        assert decoder.decode(ids) == library.decode(ids)
 
 
 def test_coding_columns(spark):
@@ -101,3 +108,27 @@ def test_coding_columns(spark):
     rows = encoded.select("doc_id", "ids", decode_pieces(spark, encoded.ids, PIECES).alias("back")).collect()
     assert all(row.back == (TEXTS[row.doc_id] or "").replace("▁", " ") for row in rows)
     assert len(rows) == len(TEXTS)
+
+
+def test_decoding_a_batch_takes_little_more_than_its_texts(decoder):
+    ids = np.random.default_rng(1).integers(300, 32000, 10_000 * 500, np.int32)
+    batch = pa.ListArray.from_arrays(pa.array(np.arange(0, len(ids) + 1, 500, np.int32)), pa.array(ids))
+    tracemalloc.start()
+    size = sum(map(len, decoder.decode_arrays(batch)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size > len(ids) and peak < 4 * 1024 * 1024
+
+
+def test_remembered_words_stay_within_their_memory():
+    pieces = Pieces(read_model(PIECES))
+    pieces.room = 20_000
+    words = [f"▁{a}{b}" for a in "abcdefghijklmnopqrstuvwxyz" for b in ("ing", "tion", "able", "ed", "er", "s")]
+    found = [pieces[w] for w in words]
+    assert len(pieces) < len(words) and [pieces[w] for w in words] == found
+
+
+def test_no_texts_no_ids(spark):
+    docs = documents(spark, [])
+    encoded = docs.select(encode_pieces(spark, docs.text, PIECES).alias("ids"))
+    assert encoded.select(decode_pieces(spark, encoded.ids, PIECES)).count() == 0
