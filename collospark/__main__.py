@@ -6,6 +6,7 @@ Jobs:
                 reuses the completed stages a stopped run left there
   convert       ingest both record tables into one typed table partitioned by
                 order and decade, plus the quarantine
+  land          turn delivered SequenceFiles into record tables
   resume-words  reuse a stored word-count stage, count pairs from raw 2-grams,
                 join, score and rank
 """
@@ -42,6 +43,11 @@ def main(argv: list[str] | None = None) -> None:
     cv.add_argument("--output", required=True)
     cv.add_argument("--format", choices=["parquet", "text", "sequencefile"], default="parquet")
 
+    ld = sub.add_parser("land", help="turn SequenceFiles into record tables")
+    ld.add_argument("--unigrams", required=True)
+    ld.add_argument("--bigrams", required=True)
+    ld.add_argument("--output", required=True)
+
     rw = sub.add_parser("resume-words", help="finish from a stored word-count stage")
     rw.add_argument("--word-counts", required=True)
     rw.add_argument("--bigrams", required=True)
@@ -59,6 +65,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "convert":
         ingest.convert_corpus(read_ngram_lines(spark, args.unigrams, args.format),
                               read_ngram_lines(spark, args.bigrams, args.format), args.output)
+    elif args.job == "land":
+        ingest.land_sequence_files(spark, args.unigrams, args.bigrams, args.output)
     else:
         jobs.resume_from_word_count_folder(spark, args.word_counts, args.bigrams, args.stopwords,
                                            args.output, k=args.k, input_format=args.format)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.operators.sizing import planned_bytes
 from collospark.sinks import fs
-from collospark.sources.records import rejected_records, typed_corpus
+from collospark.sources.records import read_ngram_lines, rejected_records, typed_corpus
 
 CORPUS_COLUMNS = ["order", "rec_id", "source_file", "landed_at", "w1", "w2", "year", "decade",
                   "occurrences"]
@@ -26,6 +26,23 @@ CORPUS_COLUMNS = ["order", "rec_id", "source_file", "landed_at", "w1", "w2", "ye
 FILE_BYTES = 512 * 1024 * 1024
 
 
+def land_sequence_files(spark: SparkSession, unigrams: str, bigrams: str, output: str) -> DataFrame:
+    """Turn delivered 1-gram and 2-gram SequenceFiles into record tables that every other job reads.
+
+    Writes ``<output>/unigram_lines.parquet`` and ``<output>/bigram_lines.parquet``
+    and returns their records as (order, source_file, line).  Nothing is parsed
+    or left out.
+    """
+    if fs.exists(spark, output):
+        raise FileExistsError(f"output location {output} already exists")
+    landed = []
+    for order, name, path in ((1, "unigram_lines", unigrams), (2, "bigram_lines", bigrams)):
+        table = f"{output.rstrip('/')}/{name}.parquet"
+        read_ngram_lines(spark, path, "sequencefile").write.parquet(table)
+        landed.append(spark.read.parquet(table).select(F.lit(order).alias("order"), "source_file", "line"))
+    return landed[0].unionByName(landed[1])
+
+
 class IngestCountMismatch(RuntimeError):
     """Loaded plus rejected rows do not add up to the input rows of an order."""
 

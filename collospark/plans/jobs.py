@@ -42,7 +42,7 @@ from collospark.sinks.stages import write_report, write_stage
 from collospark.sources.records import (read_ngram_lines, read_stopword_file, rejected_lines,
                                         rejected_records)
 from collospark.sources.stages import (read_bigram_count_stage, read_first_joined_stage,
-                                       read_score_stage, read_stage, read_stage_folder,
+                                       read_own_stage, read_score_stage, read_stage_folder,
                                        read_unigram_count_stage, stage_line_rejects)
 
 
@@ -76,10 +76,10 @@ class StageFolder:
         return f"{self._root(stage)}/attempt-{key or 'plain'}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def read(self, stage: str, path: str) -> DataFrame:
-        """A written stage read back and parsed as its stage reader does."""
+        """A stage that this class has written, read back."""
         if stage == "quarantine":
             return self.spark.read.parquet(path)
-        return read_stage(self.spark, path, stage)
+        return read_own_stage(self.spark, path, stage)
 
     def ensure(self, stage: str, compute: Callable[[], DataFrame], reuse: bool = True, key: str = "") -> DataFrame:
         """The stage's rows: reused when committed with ``key`` (and ``reuse``), else computed and written."""

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from collospark.functions.parsing import (decade_of, evaluate_once, field, parse_int,
                                           parse_long, space_tokens, tab_fields)
-from collospark.session import new_work_dir
 
 RECORD_FIELDS = 5
 
@@ -34,37 +33,39 @@ def read_ngram_lines(spark: SparkSession, paths: str | Iterable[str], fmt: str =
 
     ``parquet`` expects the landing table (rec_id, source_file, line,
     landed_at).  ``text`` reads plain text files, one record per line, and
-    ``sequencefile`` reads Hadoop SequenceFiles of (key, Text) whose key is
-    ignored; both number the records and name their file, with ``landed_at``
-    left NULL.
+    ``sequencefile`` reads Hadoop SequenceFiles of (key, Text), one record per
+    stored value; both number the records and name their file, with
+    ``landed_at`` left NULL.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if fmt == "parquet":
         return spark.read.parquet(*paths)
     if fmt == "text":
-        lines = spark.read.text(paths, lineSep="\n").withColumnRenamed("value", "line")
+        lines = spark.read.text(paths, lineSep="\n").select(
+            F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
     elif fmt == "sequencefile":
-        lines = spark.read.text(unpack_sequence_files(spark, paths), lineSep="\n").withColumnRenamed("value", "line")
+        lines = read_sequence_files(spark, paths)
     else:
         raise ValueError(f"unknown record format {fmt!r}")
-    return (lines
-            .withColumn("source_file", F.input_file_name())
-            .withColumn("rec_id", F.monotonically_increasing_id())
-            .withColumn("landed_at", F.lit(None).cast("timestamp"))
-            .select("rec_id", "source_file", "line", "landed_at"))
+    return lines.select(F.monotonically_increasing_id().alias("rec_id"), "source_file", "line",
+                        F.lit(None).cast("timestamp").alias("landed_at"))
 
 
-def unpack_sequence_files(spark: SparkSession, paths: list[str]) -> str:
-    """Write the records of Hadoop SequenceFiles as text files in the shared work folder.
+def read_sequence_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(source_file, line) of every record in Hadoop SequenceFiles, character for character.
 
-    Hadoop's own classes read and write them, so no record passes through
-    Python.
+    Keys of any type are ignored.  A damaged file fails the job.  Hadoop's own
+    classes read the files, split by split, and Spark takes each value's bytes
+    from them, so no record passes through Python or a copy of the corpus.
     """
     sc = spark.sparkContext
-    writable = sc._jvm.java.lang.Class.forName("org.apache.hadoop.io.Writable")
-    folder = new_work_dir(spark, "sequence-files")
-    sc._jsc.sequenceFile(",".join(paths), writable, writable).values().saveAsTextFile(folder)
-    return folder
+    key, text = (sc._jvm.java.lang.Class.forName(f"org.apache.hadoop.io.{name}") for name in ("Writable", "Text"))
+    values = sc._jsc.sequenceFile(",".join(paths), key, text).values()
+    stored = DataFrame(spark._jsparkSession.createDataset(
+        values.rdd(), sc._jvm.org.apache.spark.sql.Encoders.bean(text)).toDF(), spark)
+    # The buffer of a value may be longer than the value.
+    line = F.substring("bytes", F.lit(1), F.col("length")).cast("string")
+    return stored.select(F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("source_file"), line.alias("line"))
 
 
 def parse_records(lines: DataFrame, order: int) -> DataFrame:

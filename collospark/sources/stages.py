@@ -41,6 +41,15 @@ _WORD_FIELDS = {
     "scores": [(1, "w1"), (2, "w2")],
 }
 
+# Columns of each stage's table.
+STAGE_COLUMNS = {
+    "decade_totals": ["decade", "n"],
+    "unigram_counts": ["decade", "word", "c", "n"],
+    "bigram_counts": ["decade", "w1", "w2", "c12"],
+    "first_joined": ["decade", "w1", "w2", "c12", "c1", "n"],
+    "scores": ["row_id", "decade", "w1", "w2", "llr"],
+}
+
 _PARSERS = {"int": parse_int, "long": parse_long, "score": parse_score}
 
 
@@ -65,6 +74,15 @@ def read_stage(spark: SparkSession, path: str, stage: str, fmt: str = "text") ->
     return STAGE_READERS[stage](read_stage_folder(spark, path, stage))
 
 
+def read_own_stage(spark: SparkSession, path: str, stage: str) -> DataFrame:
+    """A stage folder written from one row per key, as its table.
+
+    Lines are validated as elsewhere.  No key lies there in pieces, so nothing
+    is added up, which would shuffle the whole stage.
+    """
+    return _parsed(read_stage_folder(spark, path, stage), stage).select(*STAGE_COLUMNS[stage])
+
+
 def _reason(stage: str, fields: Column, numbers: list[Column]) -> Column:
     """The first test of a stage's layout that a line fails, or NULL."""
     reason = F.when(~F.coalesce(F.size(fields) == STAGE_FIELD_COUNTS[stage], F.lit(False)), F.lit("field_count"))

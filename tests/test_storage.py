@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from collospark.plans import jobs
+from collospark.plans.ingest import land_sequence_files
 from collospark.plans.pipeline import extract_collocations
 from collospark.sinks.stages import stage_lines_of, write_report, write_stage
 from collospark.sources.records import read_ngram_lines
@@ -80,6 +81,13 @@ def _golden_files(spark, scratch):
     return paths
 
 
+def test_reading_a_written_stage_back_shuffles_nothing(spark, scratch):
+    p = _golden_files(spark, scratch)
+    pairs = jobs.run_collocation_job(spark, p["stopwords"], p["unigrams"], p["bigrams"], os.path.join(scratch, "out"),
+                                     until="bigram_counts")
+    assert pairs.count() and "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_job_refuses_an_existing_output(spark, scratch):
     p = _golden_files(spark, scratch)
     out = os.path.join(scratch, "out")
@@ -115,12 +123,35 @@ def test_text_records_load_like_the_table(spark, scratch):
     assert sorted(r["line"] for r in lines.collect()) == sorted(GOLDEN_BIGRAMS)
 
 
-def test_sequence_file_records_round_trip(spark, scratch):
-    path = os.path.join(scratch, "bigrams.seq")
-    rdd = spark.sparkContext.parallelize([(i, line) for i, line in enumerate(GOLDEN_BIGRAMS)], 2)
-    rdd.saveAsSequenceFile(path)
-    lines = read_ngram_lines(spark, path, "sequencefile")
-    assert sorted(r["line"] for r in lines.collect()) == sorted(GOLDEN_BIGRAMS)
+# Made-up records that a text file could not hold, or would change.
+ODD_RECORDS = ["two\nlines", "", "carriage\r", "tabs\t\t\t", " spaces ", '"quoted"', "\u200fשלום😀", "x" * 100_000, "two\nlines"]
+
+
+def test_sequence_file_records_are_read_character_for_character(spark, scratch):
+    for name, lines in (("a", ODD_RECORDS), ("b", GOLDEN_BIGRAMS)):
+        spark.sparkContext.parallelize(list(enumerate(lines)), 1).saveAsSequenceFile(f"{scratch}/{name}.seq")
+    lines = read_ngram_lines(spark, [f"{scratch}/a.seq/part-00000", f"{scratch}/b.seq"], "sequencefile")
+    assert sorted(r["line"] for r in lines.collect()) == sorted(ODD_RECORDS + GOLDEN_BIGRAMS)
+    assert {r[0] for r in lines.select("source_file").collect()} == {"part-00000"}
+    assert lines.select("rec_id").distinct().count() == lines.count()
+
+
+def test_records_keep_the_name_of_their_file(spark, scratch):
+    for name in ("one.seq", "two.seq"):
+        spark.sparkContext.parallelize([(1, name)], 1).saveAsSequenceFile(f"{scratch}/{name}-parts")
+        os.rename(f"{scratch}/{name}-parts/part-00000", f"{scratch}/{name}")
+    landed = land_sequence_files(spark, f"{scratch}/one.seq", f"{scratch}/two.seq", f"{scratch}/landed")
+    assert sorted(map(tuple, landed.collect())) == [(1, "one.seq", "one.seq"), (2, "two.seq", "two.seq")]
+    with pytest.raises(FileExistsError):
+        land_sequence_files(spark, f"{scratch}/one.seq", f"{scratch}/two.seq", f"{scratch}/landed")
+
+
+def test_a_damaged_sequence_file_fails(spark, scratch):
+    spark.sparkContext.parallelize(list(enumerate(GOLDEN_BIGRAMS)), 1).saveAsSequenceFile(f"{scratch}/whole")
+    with open(f"{scratch}/whole/part-00000", "rb") as whole, open(f"{scratch}/cut.seq", "wb") as cut:
+        cut.write(whole.read()[:-7])
+    with pytest.raises(Exception, match="EOF"):
+        read_ngram_lines(spark, f"{scratch}/cut.seq", "sequencefile").collect()
 
 
 def test_stage_folder_reader_names_part_files(spark, scratch):
