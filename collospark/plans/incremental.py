@@ -1,30 +1,32 @@
-"""Keeping counts and collocations current as new records land.
+"""Keeping counts and collocations current as records land, late or wrongly delivered ones too.
 
-Counts live in a :class:`CountStore`, which only ever appends.  The report is
-small (k rows per decade) and lives in versions partitioned by decade::
+Every batch is one Spark write to a new folder::
 
-    <root>/report/v=<version>/decade=<d>/part-*.parquet
+    <root>/batch=<number>-<key>-<id>/kind=<words|totals|pairs|ids|withdrawn>/decade=<d>/part-*.parquet
 
-A version holds only the decades that changed; the current report of a decade
-is its partition in the newest committed version that has one.
+Spark's success marker makes the whole batch part of the state; a batch that
+was stopped before has none and is never read.  Counts are kept per delivered
+file and summed on reading, so a file is taken back by writing down its name.
+
+The report is small (k rows per decade) and lies in versions partitioned by
+decade.  A version holds only the decades that changed since the one before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import hashlib
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collospark.operators.counts import bigram_counts, decade_totals, word_counts
+from collospark.operators.filters import filter_bigrams, filter_unigrams, with_decade
 from collospark.operators.joins import attach_first_count, attach_second_count
 from collospark.operators.ranking import RANK_COLUMNS, top_collocations
 from collospark.operators.scoring import score_pairs
-from collospark.operators.filters import filter_bigrams, filter_unigrams, with_decade
-from collospark.plans.pipeline import filtered_bigrams, filtered_unigrams
+from collospark.operators.sizing import broadcast_if_small
 from collospark.schemas import DEFAULT_TOP_K
 from collospark.sinks import fs
 from collospark.sinks.stages import write_report
@@ -35,124 +37,109 @@ DEFAULT_CUTOFF = dt.datetime(2026, 3, 16, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 SECONDS_PER_DAY = 86_400
 
-# Files that a day's deltas of one table are dealt into.
-FILES_PER_DAY = 4
+# Rows of every kind; each kind uses some of the columns.
+ROWS = ("kind string, decade int, source_file string, w1 string, w2 string, n bigint, "
+        "order int, rec_id bigint, landed_at timestamp")
+COLUMNS = [c.strip().split(" ")[0] for c in ROWS.split(",")]
+COUNT_KEYS = {"words": ["decade", "w1"], "totals": ["decade"], "pairs": ["decade", "w1", "w2"]}
 
+MAX_WITHDRAWN = 100_000
 
-def _sequence(name: str) -> int:
-    head = name[2:].split("-", 1)[0]
-    return int(head) if head.isdigit() else 0
 
+def _number(folder: str) -> int:
+    """The number in a folder name such as ``batch=00000012-...``."""
+    return int(folder.split("=", 1)[1].split("-", 1)[0])
 
-class DecadeVersions:
-    """One versioned table partitioned by decade.
 
-    The newest committed folder of each decade is listed from the filesystem
-    once and then kept up to date as this object writes new versions.
-    """
+def _committed(spark: SparkSession, root: str, kind: str) -> list[str]:
+    """Folders ``<kind>=<number>-...`` whose write has ended, oldest first."""
+    names = [n for n in fs.child_dirs(spark, root) if n.startswith(f"{kind}=")]
+    return sorted((n for n in names if fs.is_complete(spark, f"{root}/{n}")), key=_number)
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self._newest: dict[int, str] | None = None
-
-    def versions(self) -> list[str]:
-        """Committed version folder names, oldest first."""
-        names = [n for n in fs.child_dirs(self.spark, self.root) if n.startswith("v=")]
-        done = [n for n in names if fs.is_complete(self.spark, f"{self.root}/{n}")]
-        return sorted(done, key=_sequence)
-
-    def next_version(self) -> str:
-        """The next unused folder name; folders of failed attempts are never reused."""
-        taken = [_sequence(n) for n in fs.child_dirs(self.spark, self.root) if n.startswith("v=")]
-        return f"v={max(taken + [0]) + 1:08d}"
-
-    def _index(self) -> dict[int, str]:
-        if self._newest is None:
-            self._newest = {}
-            for version in self.versions():
-                for name in fs.child_dirs(self.spark, f"{self.root}/{version}"):
-                    if name.startswith("decade="):
-                        self._newest[int(name[len("decade="):])] = f"{self.root}/{version}/{name}"
-        return self._newest
-
-    def decades(self) -> list[int]:
-        return sorted(self._index())
-
-    def latest_paths(self, decades: list[int] | None = None) -> list[str]:
-        """For each decade (or each of ``decades``), its folder in the newest committed version."""
-        newest = self._index()
-        wanted = sorted(newest) if decades is None else sorted(d for d in set(decades) if d in newest)
-        return [newest[d] for d in wanted]
-
-    def read(self, decades: list[int] | None = None) -> DataFrame:
-        paths = self.latest_paths(decades)
-        columns = [c.strip().split(" ")[0] for c in self.schema.split(",")]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.option("basePath", self.root).parquet(*paths)
-        return df.withColumn("decade", F.col("decade").cast("int")).select(*columns)
-
-    def write(self, df: DataFrame) -> None:
-        """Write ``df``, whole decades, as a new version."""
-        version = f"{self.root}/{self.next_version()}"
-        df.repartition("decade").write.partitionBy("decade").parquet(version)
-        index = self._index()
-        for name in fs.child_dirs(self.spark, version):
-            if name.startswith("decade="):
-                index[int(name[len("decade="):])] = f"{version}/{name}"
+
+def _as_rows(kind: str, df: DataFrame) -> DataFrame:
+    """A table in the columns of ``ROWS``, those it lacks null."""
+    kinds = dict(c.strip().split(" ") for c in ROWS.split(","))
+    df = df.withColumn("kind", F.lit(kind))
+    return df.select(*(F.col(c) if c in df.columns else F.lit(None).cast(kinds[c]).alias(c) for c in COLUMNS))
 
 
 class CountStore:
     """Word counts, decade totals and pair counts kept current batch by batch.
 
-    A batch only appends: its count deltas and the ids of its records go to
-    new folders, and one small commit file then makes all of them part of the
-    state at once.  A batch stopped at any point before that left nothing that
-    is read.  Counts are summed on reading.  Once ``FANOUT`` batches of a level
-    exist they are merged into one of the next level, so each count is
-    rewritten only a few times however long the store lives.
+    One job at a time may write to a store.
     """
 
-    FANOUT = 8
-    SCHEMAS = {"words": "decade int, word string, c bigint", "totals": "decade int, n bigint",
-               "pairs": "decade int, w1 string, w2 string, c12 bigint",
-               "ids": "order int, rec_id bigint, landed_at timestamp"}
+    # Batches read together before they are summed into one.
+    FOLD_AFTER = 12
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _state(self) -> dict:
-        """The newest commit: its number, live parts (table, level, path) and applied batch keys."""
-        commits = [n for n in fs.files_in(self.spark, f"{self.root}/commits") if n.endswith(".json")]
-        if not commits:
-            return {"number": 0, "parts": [], "batches": [], "changed": []}
-        return json.loads(fs.read_text(self.spark, f"{self.root}/commits/{commits[-1]}"))
-
-    def _commit(self, state: dict) -> None:
-        state["number"] += 1
-        fs.write_new(self.spark, f"{self.root}/commits/{state['number']:010d}.json", json.dumps(state))
-
-    def _new_part(self, table: str) -> str:
-        return f"{self.root}/parts/{table}-{uuid.uuid4().hex}"
-
-    def _read(self, table: str, paths: list[str]) -> DataFrame:
-        schema = self.SCHEMAS[table]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def _sums(self, table: str, rows: DataFrame) -> DataFrame:
-        *keys, value = rows.columns
-        return rows.groupBy(*keys).agg(F.sum(value).alias(value))
-
-    def counts(self, table: str, decades: list[int] | None = None) -> DataFrame:
-        """The current counts of ``words``, ``totals`` or ``pairs``, of all or some decades."""
-        rows = self._read(table, [p["path"] for p in self._state()["parts"] if p["table"] == table])
-        return self._sums(table, rows if decades is None else rows.where(F.col("decade").isin(decades)))
-
-    def applied(self, batch: str) -> bool:
-        return batch in self._state()["batches"]
+    def batches(self) -> list[str]:
+        """Folders of all committed batches, oldest first."""
+        return _committed(self.spark, self.root, "batch")
+
+    def _live(self) -> list[str]:
+        """Batches that make up the state: the newest sum of earlier batches, and those after it."""
+        names = self.batches()
+        folded = [i for i, name in enumerate(names) if "-fold-" in name]
+        return names[folded[-1]:] if folded else names
+
+    def _rows(self, kind: str) -> DataFrame:
+        """Rows of a kind in all live batches; the folders of other kinds are not even listed."""
+        folders = [f"{self.root}/{name}/kind={kind}" for name in self._live()]
+        folders = [f for f in folders if fs.exists(self.spark, f)]
+        if not folders:
+            return self.spark.createDataFrame([], ROWS)
+        return self.spark.read.schema(f"{ROWS}, batch string").option("basePath", self.root).parquet(*folders)
+
+    def withdrawn(self) -> DataFrame:
+        """Names of the files that were taken back."""
+        return self._rows("withdrawn").select("source_file").distinct()
+
+    def _standing(self, kind: str) -> DataFrame:
+        """Rows of files that were not taken back."""
+        return self._rows(kind).join(broadcast_if_small(self.withdrawn(), MAX_WITHDRAWN), "source_file", "left_anti")
+
+    def counts(self, kind: str, decades: list[int] | None = None) -> DataFrame:
+        """Current ``words`` (w1, n), ``totals`` (n) or ``pairs`` (w1, w2, n) per decade, of all or some decades."""
+        rows = self._standing(kind)
+        rows = rows if decades is None else rows.where(F.col("decade").isin(decades))
+        return rows.groupBy(*COUNT_KEYS[kind]).agg(F.sum("n").alias("n"))
+
+    def _folder(self, key: str) -> str:
+        taken = [_number(n) for n in fs.child_dirs(self.spark, self.root) if n.startswith("batch=")]
+        return f"{self.root}/batch={max(taken, default=0) + 1:08d}-{key}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, rows: DataFrame, key: str) -> None:
+        # Adaptive execution sizes the files of each decade.
+        rows.hint("rebalance", F.col("kind"), F.col("decade")).write.partitionBy("kind", "decade").parquet(self._folder(key))
+
+    def merge(self, batch: str | None = None, **tables: DataFrame) -> None:
+        """Add tables of count deltas and record ids by their kind, all at once.
+
+        A batch whose key was merged before is skipped.
+        """
+        key = "new" if batch is None else hashlib.sha256(batch.encode()).hexdigest()[:12]
+        if batch is not None and any(name.split("-")[1] == key for name in self.batches()):
+            return
+        first, *rest = (_as_rows(kind, df) for kind, df in tables.items())
+        for rows in rest:
+            first = first.unionByName(rows)
+        self._write(first, key)
+        if len(self._live()) > self.FOLD_AFTER:
+            self.fold()
+
+    def fold(self) -> None:
+        """Sum all batches into one; what was taken back is left out for good."""
+        sums = [_as_rows(kind, self._standing(kind).groupBy(*keys, "source_file").agg(F.sum("n").alias("n")))
+                for kind, keys in COUNT_KEYS.items()]
+        rows = _as_rows("ids", self._rows("ids")).unionByName(_as_rows("withdrawn", self.withdrawn()))
+        for part in sums:
+            rows = rows.unionByName(part)
+        self._write(rows, "fold")
 
     def unmerged(self, lines: DataFrame, order: int) -> DataFrame:
         """Records that no committed batch has merged yet.
@@ -160,72 +147,85 @@ class CountStore:
         Only ids of records that landed no earlier than the first of ``lines``
         are looked at.
         """
-        seen = self._read("ids", [p["path"] for p in self._state()["parts"] if p["table"] == "ids"])
+        seen = self._rows("ids").where(F.col("order") == order)
         first = lines.agg(F.min("landed_at")).first()[0]
         if first is not None:
             seen = seen.where((F.col("landed_at") >= F.lit(first)) | F.col("landed_at").isNull())
-        return lines.join(seen.where(F.col("order") == order).select("rec_id"), "rec_id", "left_anti")
-
-    def changed(self) -> list[int]:
-        """Decades whose counts changed since ``mark_published``."""
-        return self._state()["changed"]
+        return lines.join(seen.select("rec_id"), "rec_id", "left_anti")
 
-    def mark_published(self, decades: list[int]) -> None:
-        state = self._state()
-        state["changed"] = [d for d in state["changed"] if d not in decades]
-        self._commit(state)
+    def withdraw(self, files: Iterable[str]) -> None:
+        """Take back every record of the named files, also those that land later.
 
-    def merge(self, batch: str | None = None, changed: Iterable[int] = (), **deltas: DataFrame) -> None:
-        """Add count deltas and record ids by table name, all at once.
-
-        ``changed`` are the decades they touch.  A batch key that was committed
-        before is skipped.
+        Names that occur nowhere, or were taken back before, change nothing.
         """
-        if batch is not None and self.applied(batch):
-            return
-        written = {}
-        for table, rows in deltas.items():
-            written[table] = self._new_part(table)
-            names = [c.strip().split(" ")[0] for c in self.SCHEMAS[table].split(",")]
-            rows.select(*names).write.parquet(written[table])
-        self.merge_written(written, batch, changed)
-
-    def merge_written(self, parts: dict[str, str], batch: str | None = None, changed: Iterable[int] = ()) -> None:
-        """Commit deltas that already lie in Parquet folders, by table name."""
-        state = self._state()
-        state["parts"] += [{"table": t, "level": 0, "path": path} for t, path in parts.items()]
-        state["batches"] += [batch] if batch is not None else []
-        state["changed"] = sorted({*state["changed"], *changed})
-        self._commit(state)
-        for table in parts:
-            self._compact(table, 0)
-
-    def _compact(self, table: str, level: int) -> None:
-        state = self._state()
-        merged = [p for p in state["parts"] if p["table"] == table and p["level"] == level]
-        if len(merged) < self.FANOUT:
+        names = self.spark.createDataFrame([(name,) for name in set(files)], "source_file string")
+        names = names.join(self.withdrawn(), "source_file", "left_anti")
+        if names.isEmpty():
             return
-        rows, path = self._read(table, [p["path"] for p in merged]), self._new_part(table)
-        (rows if table == "ids" else self._sums(table, rows)).write.parquet(path)
-        state["parts"] = [p for p in state["parts"] if p not in merged]
-        state["parts"].append({"table": table, "level": level + 1, "path": path})
-        self._commit(state)
-        self._compact(table, level + 1)
-
-    def unigram_counts(self, decades: list[int] | None = None) -> DataFrame:
+        held = self._rows("words").unionByName(self._rows("pairs")).select("source_file", "decade").distinct()
+        self.merge(withdrawn=names.join(held, "source_file", "left"))
+
+    def changed_since(self, number: int) -> list[int]:
+        """Decades that batches after the given one touch, from the names of their folders."""
+        decades: set[int] = set()
+        for name in self.batches():
+            if _number(name) > number and "-fold-" not in name:
+                for kind in ("words", "pairs", "withdrawn"):
+                    found = fs.child_dirs(self.spark, f"{self.root}/{name}/kind={kind}")
+                    decades |= {int(d.split("=")[1]) for d in found if d.split("=")[1].lstrip("-").isdigit()}
+        return sorted(decades)
+
+    def newest(self) -> int:
+        """The number of the newest committed batch, 0 without one."""
+        return max(map(_number, self.batches()), default=0)
+
+    def unigram_counts(self) -> DataFrame:
         """(decade, word, c, n) with each decade's current total."""
-        return (self.counts("words", decades).join(self.counts("totals", decades), "decade", "left")
-                .withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
-                .select("decade", "word", "c", "n"))
+        totals = self.counts("totals")
+        return (self.counts("words").select("decade", F.col("w1").alias("word"), F.col("n").alias("c"))
+                .join(totals, "decade", "left").na.fill(0, ["n"]).select("decade", "word", "c", "n"))
+
+    def pair_counts(self, decades: list[int] | None = None) -> DataFrame:
+        """(decade, w1, w2, c12)."""
+        return self.counts("pairs", decades).withColumnRenamed("n", "c12")
 
     def scores(self, decades: list[int] | None = None, method: str = "stable") -> DataFrame:
         """Scores of the stored pairs, with each decade's total summed from its word counts."""
-        words = self.counts("words", decades)
+        words = self.counts("words", decades).select("decade", F.col("w1").alias("word"), F.col("n").alias("c"))
         totals = words.groupBy("decade").agg(F.sum("c").alias("n"))
-        first = attach_first_count(self.counts("pairs", decades), words, totals)
+        first = attach_first_count(self.pair_counts(decades), words, totals)
         return score_pairs(attach_second_count(first, words), method)
 
 
+# ---- counts of a batch ----------------------------------------------------------
+
+def utc_day(ts: str = "landed_at") -> Column:
+    """Days since 1970-01-01 in UTC, whatever the session time zone; 0 for records without a time."""
+    seconds = F.unix_seconds(F.col(ts))
+    day = ((seconds - F.pmod(seconds, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int")
+    return F.coalesce(day, F.lit(0))
+
+
+def batch_counts(lines: DataFrame, order: int, stopword_lines: DataFrame, by: Iterable[str] = ()) -> dict[str, DataFrame]:
+    """Counts of surviving records per file, by kind, and the ids of all records; ``by`` names columns to keep apart."""
+    by = list(by)
+    stop = stop_entries(stopword_lines)
+    loaded = parse_records(lines, order).where(F.col("reason").isNull()).withColumn("day", utc_day())
+    ids = lines.withColumn("day", utc_day()).select(*by, "source_file", F.lit(order).alias("order"), "rec_id", "landed_at")
+    if order == 1:
+        kept = with_decade(filter_unigrams(loaded.withColumnRenamed("w1", "word"), stop))
+        words = (kept.groupBy(*by, "source_file", "decade", F.col("word").alias("w1"))
+                 .agg(F.sum("occurrences").alias("n")))
+        totals = kept.groupBy(*by, "source_file", "decade").agg(F.sum("occurrences").alias("n"))
+        return {"words": words, "totals": totals, "ids": ids}
+    kept = with_decade(filter_bigrams(loaded, stop))
+    return {"pairs": kept.groupBy(*by, "source_file", "decade", "w1", "w2").agg(F.sum("occurrences").alias("n")), "ids": ids}
+
+
+def _both(first: dict[str, DataFrame], second: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {**first, **second, "ids": first["ids"].unionByName(second["ids"])}
+
+
 # ---- batch upserts ------------------------------------------------------------
 
 def _landed_since(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -233,14 +233,15 @@ def _landed_since(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
     return lines.where(F.unix_micros("landed_at") >= F.lit(micros))
 
 
-def _ids(lines: DataFrame, order: int) -> DataFrame:
-    return lines.select(F.lit(order).alias("order"), "rec_id", "landed_at")
-
-
 def seed_word_store(store: CountStore, stored_words: DataFrame) -> None:
     """Start a store from stored word counts (decade, word, c, n): n is the decade's largest n."""
     totals = stored_words.groupBy("decade").agg(F.max("n").alias("n"))
-    store.merge(words=stored_words.select("decade", "word", "c"), totals=totals)
+    store.merge(words=stored_words.select("decade", F.col("word").alias("w1"), F.col("c").alias("n")), totals=totals)
+
+
+def seed_pair_store(store: CountStore, stored_pairs: DataFrame) -> None:
+    """Start a store from stored pair counts (decade, w1, w2, c12)."""
+    store.merge(pairs=stored_pairs.withColumnRenamed("c12", "n"))
 
 
 def merge_word_counts(store: CountStore, unigram_lines: DataFrame, stopword_lines: DataFrame,
@@ -250,22 +251,18 @@ def merge_word_counts(store: CountStore, unigram_lines: DataFrame, stopword_line
     Returns (decade, word, c, n) for every stored or new key.  Records merged
     before (by rec_id) are skipped, so re-running a batch adds nothing.
     """
-    batch = store.unmerged(_landed_since(unigram_lines, cutoff), 1)
-    kept = filtered_unigrams(batch, stopword_lines)
-    store.merge(words=word_counts(kept), totals=decade_totals(kept), ids=_ids(batch, 1))
+    store.merge(**batch_counts(store.unmerged(_landed_since(unigram_lines, cutoff), 1), 1, stopword_lines))
     return store.unigram_counts()
 
 
 def merge_pair_counts(store: CountStore, bigram_lines: DataFrame, stopword_lines: DataFrame,
                       cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Upsert 2-grams landed at or after ``cutoff`` into the store's pair counts."""
-    batch = store.unmerged(_landed_since(bigram_lines, cutoff), 2)
-    kept = filtered_bigrams(batch, stopword_lines)
-    store.merge(pairs=bigram_counts(kept), ids=_ids(batch, 2))
-    return store.counts("pairs")
+    store.merge(**batch_counts(store.unmerged(_landed_since(bigram_lines, cutoff), 2), 2, stopword_lines))
+    return store.pair_counts()
 
 
-# ---- daily batches ------------------------------------------------------------
+# ---- publishing -----------------------------------------------------------------
 
 class CollocationPublisher:
     """Counts and a per-decade report kept current as batches of records arrive.
@@ -280,82 +277,83 @@ class CollocationPublisher:
         self.root = root.rstrip("/")
         self.k = k
         self.store = CountStore(spark, f"{self.root}/counts")
-        self.report = DecadeVersions(spark, f"{self.root}/report",
-                                     "decade int, rank int, w1 string, w2 string, llr double")
+        self.reports = f"{self.root}/report"
 
     def publish(self) -> None:
-        """Rewrite the report of the decades whose counts changed since it was written."""
-        decades = self.store.changed()
-        if decades:
-            self.report.write(top_collocations(self.store.scores(decades), self.k))
-            self.store.mark_published(decades)
+        """Rewrite the report of the decades whose counts changed since it was written.
+
+        A version is numbered like the newest batch it covers.  A row without
+        a rank stands for each rewritten decade, so that one left without pairs
+        loses its old report.
+        """
+        covered = max(map(_number, _committed(self.spark, self.reports, "v")), default=0)
+        decades = self.store.changed_since(covered)
+        if not decades:
+            return
+        marks = self.spark.createDataFrame([(d,) for d in decades], "decade int")
+        rows = top_collocations(self.store.scores(decades), self.k).unionByName(marks, allowMissingColumns=True)
+        version = f"{self.reports}/v={self.store.newest():08d}-{uuid.uuid4().hex[:8]}"
+        rows.repartition("decade").write.partitionBy("decade").parquet(version)
+
+    def published(self) -> DataFrame:
+        """(decade, rank, w1, w2, llr) of every decade's newest report."""
+        newest: dict[str, str] = {}
+        for version in _committed(self.spark, self.reports, "v"):
+            newest |= {decade: version for decade in fs.child_dirs(self.spark, f"{self.reports}/{version}")}
+        schema = "decade int, rank int, w1 string, w2 string, llr double"
+        if not newest:
+            return self.spark.createDataFrame([], schema)
+        rows = (self.spark.read.schema(f"{schema}, v string").option("basePath", self.reports)
+                .parquet(*(f"{self.reports}/{version}/{decade}" for decade, version in newest.items())))
+        return rows.where(F.col("rank").isNotNull()).select(*RANK_COLUMNS)
 
     def add_batch(self, unigram_lines: DataFrame, bigram_lines: DataFrame,
-                  stopword_lines: DataFrame, batch: str | None = None) -> list[int]:
+                  stopword_lines: DataFrame, batch: str | None = None) -> None:
         """Merge a batch of raw records and republish the decades it touches.
 
         Replaying a batch with the same key adds nothing, and publishes again
         what a stop may have kept from being published.
         """
-        words = word_counts(filtered_unigrams(unigram_lines, stopword_lines)).persist()
-        pairs = bigram_counts(filtered_bigrams(bigram_lines, stopword_lines)).persist()
-        touched = {r["decade"] for r in words.select("decade").union(pairs.select("decade")).distinct().collect()}
-        self.store.merge(batch, touched, words=words, pairs=pairs)
-        words.unpersist()
-        pairs.unpersist()
+        self.store.merge(batch, **_both(batch_counts(unigram_lines, 1, stopword_lines),
+                                        batch_counts(bigram_lines, 2, stopword_lines)))
         self.publish()
-        return sorted(touched)
 
-    def published(self) -> DataFrame:
-        return self.report.read().select(*RANK_COLUMNS)
+    def withdraw(self, files: Iterable[str]) -> None:
+        """Take back every record of the named files and republish the decades they touched."""
+        self.store.withdraw(files)
+        self.publish()
 
     def write_text_report(self, path: str) -> None:
         write_report(self.published(), path)
 
 
-def utc_day(ts: str = "landed_at"):
-    """Days since 1970-01-01 in UTC, whatever the session time zone; 0 for records without a time."""
-    seconds = F.unix_seconds(F.col(ts))
-    day = ((seconds - F.pmod(seconds, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int")
-    return F.coalesce(day, F.lit(0))
-
-
 def incremental_collocations(publisher: CollocationPublisher, unigram_lines: DataFrame,
                              bigram_lines: DataFrame, stopword_lines: DataFrame) -> DataFrame:
     """Merge the records that no earlier call merged as daily batches (UTC landing day), oldest first.
 
     Call it again whenever records have landed; late records of an old day
-    count like any others.  The deltas and record ids of all days are written
-    in one pass, partitioned by day; a day's batch then commits its own folders
-    as they are and republishes only the decades it touched.  After a stop the
-    next call goes on with the first day that was not committed.
+    count like any others.  The records are counted once for all days; each
+    day's counts then become a batch, which republishes only the decades it
+    touched.  After a stop the next call goes on with the first day that was
+    not merged.
     """
-    spark, store, stop = publisher.spark, publisher.store, stop_entries(stopword_lines)
-    landed = {1: store.unmerged(unigram_lines, 1), 2: store.unmerged(bigram_lines, 2)}
-    loaded = {order: parse_records(lines, order).where(F.col("reason").isNull()).withColumn("day", utc_day())
-              for order, lines in landed.items()}
-    uni = with_decade(filter_unigrams(
-        loaded[1].select(F.col("w1").alias("word"), "year", "occurrences", "day"), stop))
-    big = with_decade(filter_bigrams(loaded[2].select("w1", "w2", "year", "occurrences", "day"), stop))
-    base = f"{publisher.root}/daily/{uuid.uuid4().hex}"
-    deltas = {
-        "words": uni.groupBy("day", "decade", "word").agg(F.sum("occurrences").alias("c")),
-        "pairs": big.groupBy("day", "decade", "w1", "w2").agg(F.sum("occurrences").alias("c12")),
-        "ids": _ids(landed[1], 1).unionByName(_ids(landed[2], 2)).withColumn("day", utc_day()),
-    }
-    for name, delta in deltas.items():
-        delta.repartition("day", F.pmod(F.xxhash64(*delta.columns), F.lit(FILES_PER_DAY))).write.partitionBy(
-            "day").parquet(f"{base}/{name}")
-    folders = {name: set(fs.child_dirs(spark, f"{base}/{name}")) for name in deltas}
-    # One small row per day and decade.
-    touched_by_day: dict[str, set[int]] = {name: set() for name in folders["ids"]}
-    for name in ("words", "pairs"):
-        if folders[name]:
-            for row in spark.read.parquet(f"{base}/{name}").select("day", "decade").distinct().collect():
-                touched_by_day[f"day={row['day']}"].add(row["decade"])
-    for day in sorted(touched_by_day, key=lambda name: int(name.removeprefix("day="))):
-        store.merge_written({name: f"{base}/{name}/{day}" for name in deltas if day in folders[name]},
-                            changed=touched_by_day[day])
+    spark, store = publisher.spark, publisher.store
+    counted = _both(batch_counts(store.unmerged(unigram_lines, 1), 1, stopword_lines, by=["day"]),
+                    batch_counts(store.unmerged(bigram_lines, 2), 2, stopword_lines, by=["day"]))
+    path = f"{publisher.root}/daily/{uuid.uuid4().hex}"
+    for kind, rows in counted.items():
+        rows.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{path}/{kind}")
+    days = sorted(int(name.removeprefix("day=")) for name in fs.child_dirs(spark, f"{path}/ids"))
+    for day in days:
+        store.merge(**{kind: spark.read.schema(rows.schema).parquet(f"{path}/{kind}").where(F.col("day") == day)
+                       for kind, rows in counted.items()})
         publisher.publish()
     publisher.publish()
     return publisher.published()
+
+
+def worst_files(rejected: DataFrame) -> list[str]:
+    """Of each record table, the file with the most rejected records; ties by name."""
+    per_file = rejected.groupBy("order", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    worst = per_file.groupBy("order").agg(F.min(F.struct(-F.col("n"), F.col("source_file"))).alias("worst"))
+    return [r[0] for r in worst.select("worst.source_file").collect()]

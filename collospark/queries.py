@@ -430,7 +430,7 @@ def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CorpusTables(spark, data_dir)
     store = incremental.CountStore(spark, new_work_dir(spark, "merge-pairs"))
-    store.merge(pairs=stages.read_bigram_count_stage(t.stage_lines))
+    incremental.seed_pair_store(store, stages.read_bigram_count_stage(t.stage_lines))
     incremental.merge_pair_counts(store, t.bigram_lines, t.stopword_lines)
     return incremental.merge_pair_counts(store, t.bigram_lines, t.stopword_lines)
 
@@ -440,3 +440,12 @@ def incremental_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = incremental.CollocationPublisher(spark, new_work_dir(spark, "incremental"))
     return incremental.incremental_collocations(publisher, t.unigram_lines, t.bigram_lines,
                                                 t.stopword_lines)
+
+
+def withdraw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count all records, then take back the file of each table with the most malformed ones."""
+    t = CorpusTables(spark, data_dir)
+    publisher = incremental.CollocationPublisher(spark, new_work_dir(spark, "withdraw"))
+    publisher.add_batch(t.unigram_lines, t.bigram_lines, t.stopword_lines)
+    publisher.withdraw(incremental.worst_files(records.rejected_records(t.unigram_lines, t.bigram_lines)))
+    return publisher.published()

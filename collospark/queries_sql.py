@@ -622,6 +622,18 @@ FROM stored_pairs s FULL OUTER JOIN batch_pairs b ON s.decade = b.decade AND s.w
 
 INCREMENTAL_COLLOCATIONS_SQL = EXTRACT_COLLOCATIONS_SQL
 
+# The whole analysis over the records of all files but the worst of each table.
+WITHDRAW_FILES_SQL = f"""
+WITH worst AS (
+  SELECT source_file FROM (
+    SELECT "order", source_file, row_number() OVER (PARTITION BY "order" ORDER BY count(*) DESC, source_file) AS place
+    FROM ({REJECTED_RECORDS_SQL}) GROUP BY "order", source_file
+  ) WHERE place = 1
+),
+other_unigrams AS (SELECT * FROM unigram_lines WHERE source_file NOT IN (FROM worst)),
+other_bigrams AS (SELECT * FROM bigram_lines WHERE source_file NOT IN (FROM worst))
+SELECT * FROM ({EXTRACT_COLLOCATIONS_SQL.replace("FROM unigram_lines", "FROM other_unigrams").replace("FROM bigram_lines", "FROM other_bigrams")})"""
+
 
 TOP_RANK_CHANGES_SQL = _with(_BASE, _SCORES, _PROBS, _DIRECT) + """
 , paired AS (

@@ -6,7 +6,8 @@ import datetime as dt
 import tempfile
 
 from collospark.plans.incremental import (CollocationPublisher, CountStore, incremental_collocations,
-                                          merge_pair_counts, merge_word_counts, seed_word_store)
+                                          merge_pair_counts, merge_word_counts, seed_pair_store,
+                                          seed_word_store)
 from collospark.plans.pipeline import extract_collocations
 from tests.corpus import GOLDEN_BIGRAMS, GOLDEN_UNIGRAMS, golden, record_lines, stopword_lines
 
@@ -34,7 +35,7 @@ def test_rerunning_a_word_batch_adds_nothing(spark):
 
 def test_rerunning_a_pair_batch_adds_nothing(spark):
     store = CountStore(spark, tempfile.mkdtemp(prefix="store-"))
-    store.merge(pairs=spark.createDataFrame([(199, "new", "york", 3)], "decade int, w1 string, w2 string, c12 long"))
+    seed_pair_store(store, spark.createDataFrame([(199, "new", "york", 3)], "decade int, w1 string, w2 string, c12 long"))
     landed = [dt.datetime(2026, 3, 20, tzinfo=UTC)] * 2
     lines = record_lines(spark, ["new york\t1991\t2\t1\t1", "red wine\t2001\t1\t1\t1"], landed=landed)
     stop = stopword_lines(spark, "the\n")
@@ -61,3 +62,32 @@ def test_replayed_batch_is_added_once(spark):
     got = sorted(tuple(r)[:4] for r in publisher.published().collect())
     want = sorted(tuple(r)[:4] for r in extract_collocations(uni, big, stop).collect())
     assert got == want
+
+
+def test_withdrawn_files_leave_no_trace(spark):
+    """In any order, twice, before late records and after a fold."""
+    _, _, stop = golden(spark)
+    files = {"a": (GOLDEN_UNIGRAMS[:10], GOLDEN_BIGRAMS[:11]), "b": (GOLDEN_UNIGRAMS[10:], GOLDEN_BIGRAMS[11:]),
+             "c": (["lone\t1850\t9\t1\t1"], ["lone word\t1850\t3\t1\t1"])}
+    tables = {name: (record_lines(spark, uni, 100 * i, name), record_lines(spark, big, 1000 + 100 * i, name))
+              for i, (name, (uni, big)) in enumerate(files.items())}
+    uni, big = (tables["a"][i].union(tables["b"][i]).union(tables["c"][i]) for i in (0, 1))
+    kept = sorted(map(tuple, extract_collocations(*tables["a"], stop).collect()))
+    for order in (["b", "c", "b", "no such file"], ["c", "b"]):
+        publisher = CollocationPublisher(spark, tempfile.mkdtemp(prefix="withdraw-"))
+        publisher.add_batch(uni, big, stop)
+        assert {r.decade for r in publisher.published().collect()} == {185, 199, 200}
+        for name in order:
+            publisher.withdraw([name])
+        assert sorted(map(tuple, publisher.published().collect())) == kept
+        publisher.store.fold()
+        publisher.add_batch(record_lines(spark, ["late\t2001\t4\t1\t1"], 5000, "b"), big.limit(0), stop)
+        assert sorted(map(tuple, publisher.published().collect())) == kept
+
+
+def test_reading_some_decades_skips_the_folders_of_others(spark):
+    uni, big, stop = golden(spark)
+    publisher = CollocationPublisher(spark, tempfile.mkdtemp(prefix="prune-"))
+    publisher.add_batch(uni, big, stop)
+    plan = publisher.store.counts("pairs", [199])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "decade" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -84,23 +84,19 @@ def test_resuming_redoes_what_changed(spark, scratch):
 
 @pytest.mark.parametrize("merge, order, line", [(merge_word_counts, 1, "tea\t1991\t5\t1\t1"),
                                                 (merge_pair_counts, 2, "red tea\t1991\t5\t1\t1")])
-def test_a_merge_stopped_before_its_commit_leaves_nothing(spark, scratch, monkeypatch, merge, order, line):
+def test_a_merge_stopped_before_its_commit_leaves_nothing(spark, scratch, merge, order, line):
     store, stop = CountStore(spark, scratch), stopword_lines(spark, "the\n")
     lines = record_lines(spark, [line], landed=[dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)])
-
-    def stopped(self, state):
-        raise Stopped
-
-    with monkeypatch.context() as patch:
-        patch.setattr(CountStore, "_commit", stopped)
-        with pytest.raises(Stopped):
-            merge(store, lines, stop)
+    merge(store, lines, stop)
+    # A made-up stop before the commit: the files lie there, the success marker does not.
+    os.remove(f"{scratch}/{store.batches()[0]}/_SUCCESS")
+    assert not store.batches()
     once = rows(merge(CountStore(spark, scratch), lines, stop))
     assert once == rows(merge(store, lines, stop)) and once[0][-1] == 5
 
 
 def test_days_and_late_records_land_after_the_first_call(spark, scratch, monkeypatch):
-    monkeypatch.setattr(CountStore, "FANOUT", 2)
+    monkeypatch.setattr(CountStore, "FOLD_AFTER", 2)
     uni, big, stop = golden(spark)
     days = [dt.datetime(2026, 3, 1 + i % 3, tzinfo=dt.timezone.utc) for i in range(len(GOLDEN_BIGRAMS))]
     big = record_lines(spark, GOLDEN_BIGRAMS, 1000, landed=days).persist()
