@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.operators import (analysis, approximate, auditing, counts, filters, graphs, ingest_reports,
-                                  ranking, scoring, vectors, word_usage)
+                                  phrases, ranking, scoring, vectors, word_usage)
 from collospark.plans import incremental, jobs, pipeline
 from collospark.plans.ingest import convert_corpus
 from collospark.schemas import STAGE_NAMES
@@ -405,6 +405,14 @@ def word_vectors_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.word_vectors(_counts(spark, data_dir).scores("stable"))
 
 
+def phrase_merging_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of up to four words, grown by merging the strongest neighbours round by round."""
+    t = CorpusTables(spark, data_dir)
+    words = unigram_counts(spark, data_dir).groupBy("word").agg(F.sum("c").alias("n"))
+    sequences = phrases.sequence_counts({2: t.bigram_lines, 3: t.table("trigram_lines"), 4: t.table("fourgram_lines")})
+    return phrases.merge_phrases(words, sequences)
+
+
 def collocation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.collocation_clusters(collocation_rows(spark, data_dir))
 
