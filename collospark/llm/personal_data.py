@@ -15,10 +15,12 @@ card     12 to 19 digits, single spaces or hyphens   Luhn sum
 phone    ``+`` and 9 to 15 digits with separators    digit count
 iban     country, check digits, account number       length, mod-97 sum
 local    7 to 12 digits in two to five groups        digit count and context
+secret   20 to 200 characters without a space        randomness and context
 =======  ==========================================  ======================
 
 The first four are found on their own, leftmost and without overlaps within
-a kind; the last two only where none of the first four is.  All scans take
+a kind; the others only where no earlier kind is, though a secret may hold
+digits that look like a number of another kind.  All scans take
 time in proportion to the text, also on endless runs of letters or digits.
 """
 
@@ -35,8 +37,8 @@ MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 
-KINDS = ("email", "ip", "card", "phone", "iban", "local")
-SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local": 0.3}
+KINDS = ("email", "ip", "card", "phone", "iban", "local", "secret")
+SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local": 0.3, "secret": 0.3}
 CONTEXT = {
     "email": r"e-?mail|mail|contact|write",
     "ip": r"ip|address|host|server",
@@ -44,6 +46,7 @@ CONTEXT = {
     "phone": r"phone|tel|call|mobile|fax|telefon|t[eé]l[eé]fono?",
     "iban": r"iban|account|bank|konto|cuenta|compte",
     "local": r"phone|tel|call|mobile|fax|telefon|t[eé]l[eé]fono?",
+    "secret": r"\w*(?:token|secret|passw(?:or)?[dt]|credentials?|(?:api|access|private)[ _-]?key)|bearer|contraseña",
 }
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -65,6 +68,8 @@ IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
 LOCAL, LONG_LOCAL = (
     re.compile(rf"(?<![0-9A-Za-z+.-])\(?[0-9]{{2,{most}}}\)?(?:([ /-])[0-9]{{2,{most}}}){{1,4}}(?![0-9A-Za-z-])")
     for most in (5, 10))
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,200}+(?![A-Za-z0-9+/_-])={0,2}")
+TURN = re.compile(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 
@@ -87,6 +92,11 @@ def mod97(text: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def random_looking(text: str) -> bool:
+    """Whether letters and digits take turns, once in ten characters at least, as words and numbers do not."""
+    return len(set(text)) >= 8 and 10 * len(TURN.findall(text)) >= len(text)
+
+
 def emails(text: str) -> Iterator[Span]:
     """Found from each ``@``: the characters before it, then the host after it."""
     taken = 0
@@ -150,7 +160,14 @@ def local_numbers(text: str) -> Iterator[Span]:
     yield from long_local_numbers(text, at, len(text))
 
 
-FIND = {"email": emails, "ip": ips, "card": cards, "phone": phones, "iban": ibans, "local": local_numbers}
+def secrets(text: str) -> Iterator[Span]:
+    """Keys and tokens as programs make them."""
+    for m in SECRET.finditer(text):
+        if random_looking(m[0]):
+            yield m.span()
+
+
+FIND = {"email": emails, "ip": ips, "card": cards, "phone": phones, "iban": ibans, "local": local_numbers, "secret": secrets}
 NEAR = {kind: re.compile(rf"\b(?:{words})\b", re.IGNORECASE) for kind, words in CONTEXT.items()}
 
 
@@ -162,7 +179,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     for order, kind in enumerate(KINDS):
         sure = list(found)
         for start, end in FIND[kind](text):
-            if order > 3 and any(s < end and start < e for s, _, e, _ in sure):
+            if order > 3 and any(s < end and start < e and not (kind == "secret" and start <= s and e <= end)
+                                 for s, _, e, _ in sure):
                 continue
             near = NEAR[kind].search(text, max(0, start - CONTEXT_CHARS), start)
             score = SCORES[kind] + CONTEXT_BONUS * bool(near)

@@ -24,8 +24,6 @@ END_ID = 1
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
-# Words in the names of hosts that hold no text worth training on.
-BLOCKED_HOST_WORDS = r"(^|[.-])(adult|ads|bets|casino|pills|porn|spam|xxx)([.-]|$)"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,10 +109,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on every page's url by rules and by a block list of the corpus's hosts with telling names."""
+    """Verdict on every page's url by rules and by a block list of addresses and hosts without text worth reading."""
     pages = _table(spark, data_dir, "pages")
-    hosts = pages.select(url_filters.host_of(F.col("url")).alias("host")).distinct()
-    return url_filters.filter_urls(pages, URL_RULES, hosts.where(F.col("host").rlike(BLOCKED_HOST_WORDS)))
+    return url_filters.filter_urls(pages, URL_RULES, url_filters.thin_addresses(pages))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

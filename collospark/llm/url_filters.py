@@ -1,8 +1,8 @@
 """URL filtering with a cascade of Bloom filters instead of joins.
 
-A block list of hosts and rules is a set of keys such as ``example.org`` or
-``example.org/es/``: a host, which also stands for its subdomains, and perhaps
-the start of a path.  One
+A block list is a set of keys such as ``example.org`` or ``example.org/es/``:
+a host, which also stands for its subdomains, and perhaps the start of a path.
+A key such as ``#example.org/es/7`` stands for that address alone.  One
 Bloom filter of the listed keys would also admit a few others.  The cascade
 knows every key that the corpus can ask for, so its second filter encodes
 exactly those false positives, its third the listed keys that the second
@@ -23,8 +23,13 @@ from pyspark.sql import functions as F
 
 from collospark.session import checkpoint_root
 
-# Largest cascade sent to the tasks: about 300 million listed keys.
-MAX_BYTES = 1 << 30
+# Largest filter sent to the tasks: some 100 million listed keys.  Longer lists are joined.
+MAX_BYTES = 1 << 28
+
+# What a page must hold to be worth reading, and when a whole host is not.
+MIN_DIFFERENT_WORDS = 50
+MIN_HOST_ADDRESSES = 10
+MAX_THIN_SHARE = 0.5
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -40,6 +45,36 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, URL, 2), F.lit(""))
 
 
+def page_text(html: Column) -> Column:
+    """What a reader sees of a page, without menus; elements that never end last to the end of the page."""
+    hidden = r"(?is)<(head|script|style|nav)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)"
+    return F.trim(F.regexp_replace(F.regexp_replace(F.regexp_replace(html, hidden, " "), "<[^<>]*>", " "), r"\s+", " "))
+
+
+def address_key(host: Column, path: Column) -> Column:
+    """The key of one address; no host holds a ``#``."""
+    return F.concat(F.lit("#"), host, path)
+
+
+def thin_addresses(pages: DataFrame) -> DataFrame:
+    """Block list (key) of the addresses and hosts of a ``pages`` table (url, html) without text worth reading.
+
+    An address is listed when none of its pages has ``MIN_DIFFERENT_WORDS``
+    different words, a null page having none.  A host is listed as a whole
+    when more than ``MAX_THIN_SHARE`` of at least ``MIN_HOST_ADDRESSES``
+    addresses are.  Urls without a host are left out.
+    """
+    checkpoint_root(pages.sparkSession)
+    words = F.size(F.array_distinct(F.split(F.lower(page_text(F.coalesce("html", F.lit("")))), " ")))
+    addresses = (pages.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), words.alias("words"))
+                 .where(F.length("host") > 0).groupBy("host", "path")
+                 .agg((F.max("words") < MIN_DIFFERENT_WORDS).alias("thin")).checkpoint())
+    hosts = (addresses.groupBy("host").agg(F.count("*").alias("n"), F.avg(F.col("thin").cast("int")).alias("share"))
+             .where((F.col("n") >= MIN_HOST_ADDRESSES) & (F.col("share") > MAX_THIN_SHARE)))
+    return (addresses.where("thin").select(address_key(F.col("host"), F.col("path")).alias("key"))
+            .unionByName(hosts.select(F.col("host").alias("key"))))
+
+
 # One Bloom filter: its bits in 64-bit words, and the number of hash functions.
 Level = tuple[np.ndarray, int]
 
@@ -78,16 +113,18 @@ def _numbers(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).view(np.uint64)
 
 
+def words_needed(count: int, rate: float) -> int:
+    """64-bit words of a filter of ``count`` keys with the given rate of false positives."""
+    return ceil(count * log2(1 / rate) / log(2) / 64) or 1
+
+
 def build_level(keys: DataFrame, count: int, rate: float, number: int) -> Level:
     """A filter of ``count`` hashed keys with the given rate of false positives.
 
     Tasks set bits in words; words are merged by bit-wise or, so only the
     finished filter reaches the caller.
     """
-    words = ceil(count * log2(1 / rate) / log(2) / 64) or 1
-    hashes = max(1, round(log2(1 / rate)))
-    if 8 * words > MAX_BYTES:
-        raise ValueError(f"{count} listed keys need a filter of more than {MAX_BYTES} bytes")
+    words, hashes = words_needed(count, rate), max(1, round(log2(1 / rate)))
 
     @F.arrow_udf("array<bigint>")
     def positions(one: pa.Array, two: pa.Array) -> pa.Array:
@@ -113,8 +150,11 @@ def passes(spark: SparkSession, level: Level, number: int) -> Column:
     return test("one", "two")
 
 
-def build_cascade(keys: DataFrame, universe: DataFrame) -> list[Level]:
-    """Filters that together tell the listed ``keys`` from all others of ``universe`` (both: key)."""
+def build_cascade(keys: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> list[Level] | None:
+    """Filters that together tell the listed ``keys`` from all others of ``universe`` (both: key).
+
+    None if a filter would take more than ``max_bytes``.
+    """
     universe_keys = _hashed(universe)
     inside = _hashed(keys).join(universe_keys, ["one", "two"], "left_semi").checkpoint()
     outside = universe_keys.join(inside, ["one", "two"], "left_anti").checkpoint()
@@ -123,6 +163,8 @@ def build_cascade(keys: DataFrame, universe: DataFrame) -> list[Level]:
     rate = min(0.5, n_inside / (sqrt(2) * n_outside)) if n_inside and n_outside else 0.5
     encoded, others, count = inside, outside, n_inside
     while count:
+        if 8 * words_needed(count, rate) > max_bytes:
+            return None
         levels.append(build_level(encoded, count, rate, len(levels)))
         wrong = others.where(passes(keys.sparkSession, levels[-1], len(levels) - 1)).checkpoint()
         encoded, others, count, rate = wrong, encoded, wrong.count(), 0.5
@@ -143,7 +185,7 @@ def member(spark: SparkSession, keys: Column, levels: list[Level]) -> Column:
 
 
 def _candidates(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
-    """Keys that could fit a URL, longest first: the last labels of its host and the start of its path.
+    """Keys that could fit a URL: its address, then last labels of its host with the start of its path, longest first.
 
     ``shapes`` are the pairs of label count and path length that listed keys have.
     """
@@ -151,34 +193,48 @@ def _candidates(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Co
     keys = [F.when((F.size(labels) >= n) & (F.length(path) >= size),
                    F.concat(F.array_join(F.slice(labels, -n, n), "."), F.substring(path, 1, size)))
             for n, size in shapes]
-    return F.array_sort(F.array_compact(F.array(*keys)), lambda a, b: F.length(b) - F.length(a))
+    longest_first = F.array_sort(F.array_compact(F.array(*keys)), lambda a, b: F.length(b) - F.length(a))
+    return F.concat(F.array(address_key(host, path)), longest_first)
+
+
+def _join_listed(asked: DataFrame, keys: DataFrame) -> DataFrame:
+    """``asked`` with the listed ones of its ``_keys`` as ``_fitting``, for lists too long for a filter."""
+    urls = asked.select("host", "path", "_keys").distinct()
+    found = (urls.select("host", "path", F.explode("_keys").alias("key")).join(keys, "key", "left_semi")
+             .groupBy("host", "path").agg(F.collect_set("key").alias("_found")))
+    fitting = F.filter("_keys", lambda k: F.array_contains("_found", k))
+    return asked.join(found, ["host", "path"], "left").withColumn("_fitting", F.coalesce(fitting, F.array().cast("array<string>")))
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFrame) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: dict[str, str], blocked: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of every page's url.
 
     ``rules`` maps keys such as ``example.org/es/`` to verdicts; the longest rule
     that fits a url decides.
-    Where none fits, a url is blocked when its host, or a domain above it, is
-    in ``blocked_hosts`` (host), and allowed otherwise.  Null urls and urls
-    without ``://`` have no host and are allowed.
+    Where none fits, a url is blocked when its address, its host, or a domain
+    above it, is in ``blocked`` (key), and allowed otherwise.  Null urls and urls
+    without ``://`` have no host and are allowed.  Lists that need a filter of
+    more than ``max_bytes`` are joined instead.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
-    hosts = blocked_hosts.where(F.length("host") > 0).select(F.col("host").alias("key"))
+    listed_keys = blocked.select("key").where(F.length("key") > 0)
+    keys = listed_keys.unionByName(spark.createDataFrame([(r,) for r in rules], "key string")) if rules else listed_keys
     shape = F.struct((F.size(F.split(F.substring_index("key", "/", 1), r"\.")).alias("labels")),
                      (F.length("key") - F.length(F.substring_index("key", "/", 1))).alias("path"))
-    keys = hosts.unionByName(spark.createDataFrame([(r,) for r in rules], "key string")) if rules else hosts
     # Few shapes exist: a host has at most 127 labels, and only rules have long paths.
-    shapes = [tuple(r[0]) for r in keys.select(shape.alias("shape")).distinct().collect()]
+    shapes = [tuple(r[0]) for r in keys.where(~F.col("key").startswith("#")).select(shape.alias("shape")).distinct().collect()]
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     asked = parts.withColumn("_keys", _candidates(F.col("host"), F.col("path"), shapes))
-    levels = build_cascade(keys, asked.select(F.explode("_keys").alias("key")).distinct())
-    fitting = F.filter(F.arrays_zip(F.col("_keys").alias("key"), F.col("_listed").alias("listed")), lambda k: k.listed)
-    found = asked.withColumn("_listed", member(spark, F.col("_keys"), levels)).withColumn("_fitting", fitting)
+    levels = build_cascade(keys, asked.select(F.explode("_keys").alias("key")).distinct(), max_bytes)
+    if levels is None:
+        found = _join_listed(asked, keys)
+    else:
+        pairs = F.arrays_zip(F.col("_keys").alias("key"), F.col("_listed").alias("listed"))
+        found = (asked.withColumn("_listed", member(spark, F.col("_keys"), levels))
+                 .withColumn("_fitting", F.transform(F.filter(pairs, lambda k: k.listed), lambda k: k.key)))
     verdicts = reduce(lambda rest, rule: rest.when(F.col("rule") == rule, F.lit(rules[rule])), rules,
                       F.when(F.lit(False), F.lit("")))
-    rule = F.get(F.filter("_fitting", lambda k: k.key.isin(*rules)), 0).key
-    return found.withColumn("rule", rule).select(
+    return found.withColumn("rule", F.get(F.filter("_fitting", lambda k: k.isin(*rules)), 0)).select(
         "page_id", "host", "path", "rule",
         F.coalesce(verdicts, F.when(F.size("_fitting") > 0, F.lit("block")), F.lit("allow")).alias("verdict"))

@@ -63,9 +63,26 @@ def test_local_numbers_may_have_long_groups():
     assert find_spans("sizes 0171 1234567") == find_spans("Telefon 12345678901 12") == []
 
 
+def test_secrets_need_randomness_and_context():
+    # Made-up keys.
+    key, mixed = "9f3c1a7be02d4856c1d09ae37b5f2468ad10c9e7", "Zk3vQ9_tW1x-B7nR5mLp2sYd"
+    for text in (f'so token = "{key}" and', f'TOKEN: {key.upper()}!', f"api_key={mixed}", f"my_access_token {mixed}."):
+        assert [text[s:e].strip("=") for kind, s, e, _ in find_spans(text) if kind == "secret"] in ([key], [key.upper()], [mixed])
+    for text in (f"commit {key}", "token = this-is-a-long-title-of-words", "token 2024-01-01-2024-01-02-2024",
+                 "token " + "ab" * 20, f"token {key * 6}"):
+        assert [s for s in find_spans(text) if s[0] == "secret"] == [], text
+
+
+def test_secrets_may_hold_a_card_number():
+    # A published test number inside a made-up key.
+    text = 'token = "a4b9c4111111111111111d7e2f0"'
+    assert [(kind, text[s:e]) for kind, s, e, _ in find_spans(text)] == [
+        ("secret", "a4b9c4111111111111111d7e2f0"), ("card", "4111111111111111")]
+
+
 def test_long_runs_take_linear_time():
     for run in ("a" * 2_000_000, "1" * 2_000_000, "a@" * 500_000, "1.1.1." * 300_000, "+1-" * 500_000,
-                "GB82 " * 400_000, "12 " * 600_000, "1234567 " * 250_000):
+                "GB82 " * 400_000, "12 " * 600_000, "a1" * 1_000_000, "token a1b2 " * 200_000, "1234567 " * 250_000):
         find_spans(run)
 
 

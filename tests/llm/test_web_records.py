@@ -7,10 +7,10 @@ import re
 from pyspark.sql import functions as F
 
 from collospark.llm.revisits import canonical_url, resolve_revisits
-from collospark.llm.url_filters import filter_urls
+from collospark.llm.url_filters import filter_urls, page_text, thin_addresses
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/de/": "block"}
-BLOCKED = {"bad.net", "worse.example.org"}
+BLOCKED = {"bad.net", "worse.example.org", "#h7.net/es/", "#h8.net", "#x.com/de"}
 
 
 def verdict(url: str | None) -> tuple:
@@ -22,27 +22,45 @@ def verdict(url: str | None) -> tuple:
         host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
     fitting = [r for r in RULES if f".{host}".endswith("." + r.split("/")[0]) and path.startswith(r[r.index("/"):])]
     rule = max(fitting, key=len, default=None)
-    blocked = any(f".{host}".endswith("." + b) for b in BLOCKED)
+    blocked = f"#{host}{path}" in BLOCKED or any(f".{host}".endswith("." + b) for b in BLOCKED)
     return host, path, rule, RULES.get(rule) or ("block" if blocked else "allow")
 
 
 def test_urls_are_judged_exactly(spark):
     pick = random.Random(12)
     hosts = ["example.org", "a.Example.org", "org", "xorg", "bad.net", "www.bad.net", "notbad.net", "x.com", "", "a..b",
-             "worse.example.org", *(f"h{n}.net" for n in range(300))]
+             "worse.example.org", *(f"h{n}.net" for n in range(300)), *["h7.net", "h8.net"] * 20]
     urls = [None, "", "no scheme", "http://", "http://bad.net", "x://y://z"] + [
         f"http://{pick.choice(hosts)}{pick.choice(['', '/', '/es/', '/es', '/en/12', '/de/x', '?a=/es/', '#/es/'])}"
         for _ in range(1500)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").withColumn("host", F.lit("own"))
-    blocked = spark.createDataFrame([(b,) for b in BLOCKED], "host string")
-    rows = filter_urls(pages, RULES, blocked).collect()
-    assert len(rows) == len(urls)
-    assert [(r.page_id, r[1:]) for r in rows if r[1:] != verdict(urls[r.page_id])] == []
+    blocked = spark.createDataFrame([(b,) for b in BLOCKED], "key string")
+    for max_bytes in (1 << 20, 0):  # by filters, and joined
+        rows = filter_urls(pages, RULES, blocked, max_bytes).collect()
+        assert len(rows) == len(urls)
+        assert [(r.page_id, r[1:]) for r in rows if r[1:] != verdict(urls[r.page_id])] == []
+
+
+def test_addresses_and_hosts_without_text_are_listed(spark):
+    full = "<p>" + " ".join(f"word{n}" for n in range(60)) + "</p>"
+    menu = f"<nav>{full}</nav><script>{full}</script><!-- {full} --><p>few words</p>"
+    pages = [(f"http://good.org/{n}", full) for n in range(12)] + [(f"http://bad.org/{n}", menu) for n in range(12)]
+    pages += [("http://Good.org/thin?a", None), ("http://good.org/mixed?a", menu), ("http://good.org/mixed?b", full),
+              ("http://good.org/same", "<p>again " * 500), (None, full), ("no host", None)]
+    keys = thin_addresses(spark.createDataFrame(pages, "url string, html string"))
+    assert sorted(r.key for r in keys.collect()) == sorted(
+        ["#good.org/thin", "#good.org/same", "bad.org", *(f"#bad.org/{n}" for n in range(12))])
+
+
+def test_page_text_of_odd_pages(spark):
+    odd = {"<nav>a</nav>b<br>c": "b c", "a<script>x": "a", "<" * 300_000: "<" * 300_000, "<nav " * 100_000: "", "": ""}
+    rows = spark.createDataFrame([(h,) for h in odd], "html string").select("html", page_text(F.col("html")).alias("text"))
+    assert {r.html: r.text for r in rows.collect()} == odd
 
 
 def test_urls_without_rules_pages_or_blocked_hosts(spark):
     pages = spark.createDataFrame([(1, "http://a.b/")], "page_id bigint, url string")
-    none = spark.createDataFrame([], "host string")
+    none = spark.createDataFrame([], "key string")
     assert filter_urls(pages, {}, none).first().verdict == "allow"
     assert filter_urls(pages.limit(0), RULES, none).count() == 0
 
