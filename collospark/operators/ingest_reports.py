@@ -1,7 +1,7 @@
 """Reports on delivered record files: quality, lateness and re-deliveries.
 
 All are single aggregations keyed by file (or by file and line) whose
-functions -- count, sum, min, max, min of a struct -- have a partial phase,
+functions -- count, sum, min, max, min_by -- have a partial phase,
 so even a file holding a third of all records is pre-aggregated in every
 task before the shuffle.
 """
@@ -78,12 +78,15 @@ def drop_redelivered_records(unigram_lines: DataFrame, bigram_lines: DataFrame)
     """One row per (order, source_file, byte-identical line): the first delivery and its copies.
 
     The kept row is the earliest landing, ties broken by the smallest rec_id;
-    ``min`` of the (landed_at, rec_id) struct picks it in one partial-able
-    aggregate.
+    a missing time or id comes first.  Both make up one number, as the least
+    number of a group can be kept in a hash table, while a struct would have
+    all lines sorted.
     """
-    return (_landings(unigram_lines, bigram_lines)
+    first = F.lit(-2**63).cast("decimal(19,0)")
+    landed, rec_id = (F.coalesce(c.cast("decimal(19,0)"), first) for c in (F.unix_micros("landed_at"), F.col("rec_id")))
+    order = landed * F.lit("1" + "0" * 19).cast("decimal(20,0)") + rec_id
+    return (_landings(unigram_lines, bigram_lines).withColumn("_order", order)
             .groupBy("order", "source_file", "line")
-            .agg(F.min(F.struct("landed_at", "rec_id")).alias("_first"),
+            .agg(F.min_by("rec_id", "_order").alias("rec_id"), F.min_by("landed_at", "_order").alias("landed_at"),
                  F.count(F.lit(1)).alias("copies"))
-            .select("order", F.col("_first.rec_id").alias("rec_id"), "source_file", "line",
-                    F.col("_first.landed_at").alias("landed_at"), "copies"))
+            .select("order", "rec_id", "source_file", "line", "landed_at", "copies"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from collospark.operators.ingest_reports import drop_redelivered_records
 from collospark.operators.ranking import rank_pairs, top_collocations
 from collospark.plans.pipeline import collocations_from_counts, count_corpus, extract_collocations
 from collospark.tables import CorpusTables
@@ -93,3 +96,17 @@ def test_full_ranking_spreads_a_hot_decade(spark):
                 .orderBy("decade", F.col("_s").desc(), "w1", "w2").collect())
     got = ranked.orderBy("decade", "rank").collect()
     assert [(r["decade"], r["w1"], r["w2"]) for r in got] == [(r["decade"], r["w1"], r["w2"]) for r in expected]
+
+
+def test_first_deliveries_are_found_without_sorting_lines(spark):
+    early, late = dt.datetime(1960, 3, 1), dt.datetime(2026, 3, 1)
+    largest = 2**63 - 1
+    rows = [(7, "f", "tie", late), (3, "f", "tie", late), (9, "f", "time", early), (1, "f", "time", late),
+            (5, "f", "no time", None), (2, "f", "no time", early), (None, "f", "no id", early), (4, "f", "no id", early),
+            (largest, "f", "far", early), (largest - 1, "f", "far", early), (8, None, None, None), (6, None, None, None)]
+    lines = spark.createDataFrame(rows, "rec_id bigint, source_file string, line string, landed_at timestamp")
+    kept = drop_redelivered_records(lines, lines.limit(0))
+    assert "SortAggregate" not in _plan(kept)
+    assert {r.line: (r.rec_id, r.landed_at, r.copies) for r in kept.collect()} == {
+        "tie": (3, late, 2), "time": (9, early, 2), "no time": (5, None, 2), "no id": (None, early, 2),
+        "far": (largest - 1, early, 2), None: (6, None, 2)}
