@@ -12,14 +12,14 @@ enough, at the latest when phrases are as long as the longest sequences.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from collospark.functions.parsing import evaluate_once, field, parse_int, parse_long, space_tokens, tab_fields
 from collospark.functions.scoring import ranking_score, stable_llr
 from collospark.session import checkpoint_root, new_work_dir
-from collospark.sources.records import RECORD_FIELDS
+from collospark.sources.records import load_sequences
 
 # Strongest pairs that a round merges, and the score they need: a pair of
 # unrelated words reaches it once in about ten thousand cases.
@@ -33,18 +33,8 @@ def sequence_counts(lines_by_size: Mapping[int, DataFrame]) -> DataFrame:
     ``lines_by_size`` holds delivered record lines by their number of words.
     Malformed records are left out as for 1-grams and 2-grams.
     """
-    loaded = []
-    for size, lines in lines_by_size.items():
-        parsed = evaluate_once(lines.select("line"), _f=tab_fields(F.col("line")))
-        parsed = evaluate_once(parsed, words=space_tokens(field(F.col("_f"), 1)), year=parse_int(field(F.col("_f"), 2)),
-                               n=parse_long(field(F.col("_f"), 3)))
-        well_formed = ((F.size("_f") == RECORD_FIELDS) & (F.size("words") == size)
-                       & F.col("year").isNotNull() & F.col("n").isNotNull())
-        loaded.append(parsed.where(well_formed).select("words", "n"))
-    rows = loaded[0]
-    for more in loaded[1:]:
-        rows = rows.unionByName(more)
-    return rows.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+    rows = reduce(DataFrame.unionByName, [load_sequences(lines, size) for size, lines in lines_by_size.items()])
+    return rows.groupBy("words").agg(F.sum("occurrences").alias("n")).where(F.col("n") > 0)
 
 
 def merge_phrases(words: DataFrame, sequences: DataFrame, k: int = PAIRS_PER_ROUND,

@@ -13,14 +13,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collospark.operators import (analysis, approximate, auditing, counts, filters, graphs, ingest_reports,
-                                  phrases, ranking, scoring, vectors, word_usage)
+from collospark.operators import (analysis, approximate, auditing, counts, dictionary, filters, graphs, ingest_reports,
+                                  next_words, periods, phrases, ranking, scoring, vectors, word_usage)
 from collospark.plans import incremental, jobs, pipeline
 from collospark.plans.ingest import convert_corpus
 from collospark.schemas import STAGE_NAMES
 from collospark.session import new_work_dir
 from collospark.sinks.stages import read_report
 from collospark.sinks.stages import write_report as write_report_files
+from collospark.sinks.tables import write_bucketed
 from collospark.sources import records, stages
 from collospark.tables import CorpusTables
 
@@ -413,6 +414,33 @@ def phrase_merging_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases.merge_phrases(words, sequences)
 
 
+def next_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five likeliest next words after every context of one to three words, no word filter applied."""
+    t = CorpusTables(spark, data_dir)
+    words = (records.load_unigrams(t.unigram_lines).where((F.col("word") != "") & ~F.col("word").contains(" "))
+             .groupBy("word").agg(F.sum("occurrences").alias("n")).where(F.col("n") > 0))
+    sequences = phrases.sequence_counts({2: t.bigram_lines, 3: t.table("trigram_lines"), 4: t.table("fourgram_lines")})
+    return next_words.next_words(words, sequences)
+
+
+def language_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring decades merged by the likeness of their vocabulary, until one period is left."""
+    return periods.language_periods(_counts(spark, data_dir).words)
+
+
+def collocation_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word's strongest companions, written as a table in buckets of the word."""
+    t, corpus = CorpusTables(spark, data_dir), _counts(spark, data_dir)
+    attracted = dictionary.attracted_pairs(corpus.words, corpus.totals, corpus.pairs)
+    companions = _stored(spark, dictionary.strongest_companions(attracted), "companions")
+    sequences = records.load_sequences(t.table("trigram_lines"), 3).unionByName(
+        records.load_sequences(t.table("fourgram_lines"), 4))
+    entries = dictionary.collocation_dictionary(companions, corpus.pairs, corpus.totals, sequences)
+    path = new_work_dir(spark, "collocation-dictionary")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    return write_bucketed(entries, name, path, "word", ["side", "rank"])
+
+
 def collocation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.collocation_clusters(collocation_rows(spark, data_dir))
 

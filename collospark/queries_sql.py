@@ -727,3 +727,42 @@ SELECT stage, decade::INTEGER AS decade, count(*) FILTER (s.k = c.k) AS equal_ke
        coalesce(sum(c.k), 0)::BIGINT AS corpus_sum, count(*) = count(*) FILTER (s.k = c.k) AS reusable
 FROM stored_side s FULL JOIN corpus_side c USING (stage, decade, a, b)
 GROUP BY stage, decade"""
+
+COLLOCATION_DICTIONARY_SQL = _with(_BASE, r"""
+whole_words AS (SELECT word, sum(c)::BIGINT AS c FROM words GROUP BY word),
+whole_pairs AS (
+  SELECT p.w1, p.w2, p.c12, coalesce(a.c, 0) AS c1, coalesce(b.c, 0) AS c2,
+         (SELECT sum(n)::BIGINT FROM totals) AS n
+  FROM (SELECT w1, w2, sum(c12)::BIGINT AS c12 FROM pairs GROUP BY ALL) p
+  LEFT JOIN whole_words a ON a.word = p.w1 LEFT JOIN whole_words b ON b.word = p.w2
+)""", _stable_cte("whole_scores", "whole_pairs", "w1, w2, c12, c1, c2, n"), r"""
+attracted AS (
+  SELECT w1, w2, llr FROM whole_scores
+  WHERE round(llr, 6) > 0 AND c12::HUGEINT * n > c1::HUGEINT * c2
+),
+companions AS (
+  SELECT *, row_number() OVER (PARTITION BY word, side ORDER BY round(llr, 6) DESC, companion) AS rnk
+  FROM (SELECT w1 AS word, 'after' AS side, w2 AS companion, llr, w1, w2 FROM attracted
+        UNION ALL SELECT w2, 'before', w1, llr, w1, w2 FROM attracted)
+),
+peaks AS (
+  SELECT w1, w2, decade FROM pairs JOIN totals t USING (decade) WHERE t.n > 0
+  QUALIFY row_number() OVER (PARTITION BY w1, w2 ORDER BY c12::DOUBLE / t.n DESC, decade) = 1
+),
+long_records AS (
+  SELECT string_split(regexp_replace(f[1], ' +$', ''), ' ') AS t, TRY_CAST(f[3] AS BIGINT) AS k, size
+  FROM (SELECT 3 AS size, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM trigram_lines
+        UNION ALL SELECT 4, string_split(regexp_replace(line, '\t+$', ''), chr(9)) FROM fourgram_lines)
+  WHERE len(f) = 5 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+    AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+),
+phrases AS (SELECT t, size, sum(k) AS k FROM long_records WHERE len(t) = size GROUP BY ALL),
+examples AS (
+  SELECT w1, w2, text FROM (
+    SELECT t[i] AS w1, t[i + 1] AS w2, array_to_string(t, ' ') AS text, size, k
+    FROM phrases, range(1, 4) r(i) WHERE i < size)
+  QUALIFY row_number() OVER (PARTITION BY w1, w2 ORDER BY size DESC, k DESC, text) = 1
+)""") + """
+SELECT c.word, c.side, c.rnk::INTEGER AS rank, c.companion, c.llr, p.decade::INTEGER AS peak_decade, e.text AS example
+FROM companions c LEFT JOIN peaks p ON p.w1 = c.w1 AND p.w2 = c.w2 LEFT JOIN examples e ON e.w1 = c.w1 AND e.w2 = c.w2
+WHERE c.rnk <= 20"""

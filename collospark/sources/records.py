@@ -124,6 +124,16 @@ def load_bigrams(bigram_lines: DataFrame, strict: bool = False) -> DataFrame:
             .select("rec_id", "w1", "w2", "year", "occurrences"))
 
 
+def load_sequences(lines: DataFrame, size: int) -> DataFrame:
+    """Well-formed records of ``size`` words as (words, year, occurrences), ``words`` an array."""
+    parsed = evaluate_once(lines.select("line"), _f=tab_fields(F.col("line")))
+    parsed = evaluate_once(parsed, words=space_tokens(field(F.col("_f"), 1)), year=parse_int(field(F.col("_f"), 2)),
+                           occurrences=parse_long(field(F.col("_f"), 3)))
+    well_formed = ((F.size("_f") == RECORD_FIELDS) & (F.size("words") == size)
+                   & F.col("year").isNotNull() & F.col("occurrences").isNotNull())
+    return parsed.where(well_formed).select("words", "year", "occurrences")
+
+
 def rejected_lines(lines: DataFrame, order: int) -> DataFrame:
     """Malformed records of one table with the first reason each fails."""
     return (parse_records(lines, order)

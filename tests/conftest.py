@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("unigram_lines", "bigram_lines", "stopword_lines", "stage_lines")
+TABLES = ("unigram_lines", "bigram_lines", "trigram_lines", "fourgram_lines", "stopword_lines", "stage_lines")
 
 
 def data_dir(scale: str) -> str:

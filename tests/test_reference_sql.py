@@ -31,7 +31,7 @@ KEYS = {
     "vocabulary_growth": 1, "join_miss_report": 3, "inconsistent_counts_report": 3,
     "underflow_report": 3, "top_rank_changes": 3, "zipf_fit_per_decade": 1, "approx_frequent_pairs": 3,
     "decade_keywords": 2, "collocate_change": 2, "yearly_frequency": 3, "audit_stored_counts": 2,
-    "withdraw_files": 2,
+    "withdraw_files": 2, "collocation_dictionary": 3,
 }
 
 NAMES = sorted(n[:-4].lower() for n in dir(queries_sql) if n.endswith("_SQL"))
