@@ -397,8 +397,9 @@ def approx_llr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within the allowed 1 % score error, the exact top 100 is the best approximation."""
-    return collocation_rows(spark, data_dir)
+    """The top 100 of each decade, leaving out early the pairs whose score cannot be high enough."""
+    corpus = _counts(spark, data_dir)
+    return approximate.top_by_bounds(corpus.first_joined, corpus.words)
 
 
 def word_vectors_from_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -416,7 +416,11 @@ COLLOCATIONS_FROM_STORED_COUNTS_SQL = _with(_STAGES, _FROM_STORED,
 
 RESTART_AFTER_STOP_SQL = EXTRACT_COLLOCATIONS_SQL
 
-APPROX_TOP_COLLOCATIONS_SQL = EXTRACT_COLLOCATIONS_SQL
+APPROX_TOP_COLLOCATIONS_SQL = _with(_BASE, _SCORES, """
+rounded AS (SELECT decade, w1, w2, round(llr, 9) AS llr FROM scores)""") + """
+SELECT decade::INTEGER AS decade, rnk::INTEGER AS rank, w1, w2, llr
+FROM (SELECT *, row_number() OVER (PARTITION BY decade ORDER BY llr DESC, w1, w2) AS rnk FROM rounded)
+WHERE rnk <= 100"""
 
 # ---- ingest reports ---------------------------------------------------------
 
