@@ -4,14 +4,15 @@
 Parquet table partitioned by ``order`` and ``decade`` (so later jobs read
 only the decades and orders they need) and the malformed ones to a
 quarantine table with their reason, then checks that loaded plus rejected
-rows equal the input rows of each order.
+rows equal the input rows of each order.  Input rows are counted while the
+quarantine is written, so each record table is read twice in all.
 """
 
 from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.operators.sizing import planned_bytes
@@ -57,19 +58,20 @@ def convert_corpus(unigram_lines: DataFrame, bigram_lines: DataFrame, output: st
     files = ceil((planned_bytes(typed) or 0) / FILE_BYTES) or 1
     (typed.repartition("order", "decade", F.pmod(F.xxhash64("rec_id"), F.lit(files)))
      .write.mode("errorifexists").partitionBy("order", "decade").parquet(corpus_path))
-    rejected_records(unigram_lines, bigram_lines).write.mode("errorifexists").parquet(quarantine_path)
+    # The quarantine is written without a shuffle, so a task that runs again is counted once.
+    read = {1: Observation(), 2: Observation()}
+    counted = [lines.observe(read[order], F.count(F.lit(1)).alias("rows"))
+               for order, lines in ((1, unigram_lines), (2, bigram_lines))]
+    rejected_records(*counted).write.mode("errorifexists").parquet(quarantine_path)
     corpus = spark.read.parquet(corpus_path).select(*CORPUS_COLUMNS)
-    check_ingest_counts(unigram_lines, bigram_lines, corpus, spark.read.parquet(quarantine_path))
+    # Spark plans no read, and so no count, of a table that it knows to be empty.
+    inputs = {order: seen.get.get("rows", 0) for order, seen in read.items()}
+    check_ingest_counts(inputs, corpus, spark.read.parquet(quarantine_path))
     return corpus
 
 
-def check_ingest_counts(unigram_lines: DataFrame, bigram_lines: DataFrame, corpus: DataFrame,
-                        quarantine: DataFrame) -> None:
-    """Raise when loaded plus rejected rows differ from input rows for an order.
-
-    Three small aggregations (one row per order each) are compared.
-    """
-    inputs = {1: unigram_lines.count(), 2: bigram_lines.count()}
+def check_ingest_counts(inputs: dict[int, int], corpus: DataFrame, quarantine: DataFrame) -> None:
+    """Raise when loaded plus rejected rows differ from the input rows of an order."""
     loaded = {r["order"]: r["n"] for r in corpus.groupBy("order").agg(F.count(F.lit(1)).alias("n")).collect()}
     rejected = {r["order"]: r["n"] for r in quarantine.groupBy("order").agg(F.count(F.lit(1)).alias("n")).collect()}
     for order, total in inputs.items():
