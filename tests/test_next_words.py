@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
+from collospark import queries
 from collospark.operators.next_words import next_words
+from tests.conftest import data_dir, duck_views
 
 
 def _by_brute_force(words: dict[str, int], sequences: dict[tuple[str, ...], int], k: int) -> set[tuple]:
@@ -13,10 +16,12 @@ def _by_brute_force(words: dict[str, int], sequences: dict[tuple[str, ...], int]
     for seq, n in sequences.items():
         followers.setdefault(seq[:-1], {})[seq[-1]] = n
 
+    totals = {context: sum(seen.values()) for context, seen in followers.items()}
+
     def score(context, word):
         seen = followers.get(context, {})
         if word in seen:
-            return seen[word] / sum(seen.values()), len(context)
+            return seen[word] / totals[context], len(context)
         if not context:
             return None
         shorter = score(context[1:], word)
@@ -57,3 +62,28 @@ def test_contexts_without_shorter_ones_and_empty_tables(spark):
     _check(spark, {"a": 2, "b": 2}, {("x", "y", "z", "q"): 3})
     _check(spark, {}, {("x", "y"): 3, ("y", "x"): 1})
     _check(spark, {"a": 1}, {})
+
+
+def _counted(lines: list[str], size: int) -> dict[tuple[str, ...], int]:
+    """Occurrences of every sequence in well-formed records of ``size`` words."""
+    counts: dict[tuple[str, ...], int] = {}
+    for line in lines:
+        fields = line.rstrip("\t").split("\t")
+        words = fields[0].split(" ") if size == 1 else fields[0].rstrip(" ").split(" ")
+        numbers = [re.fullmatch("[+-]?[0-9]+", x, re.ASCII) for x in fields[1:3]]
+        if len(fields) != 5 or len(words) != size or "" in words or not all(numbers):
+            continue
+        year, n = int(fields[1]), int(fields[2])
+        if -2**31 <= year < 2**31 and -2**63 <= n < 2**63:
+            counts[tuple(words)] = counts.get(tuple(words), 0) + n
+    return {words: n for words, n in counts.items() if n > 0}
+
+
+def test_suggestions_of_a_corpus_equal_brute_force(spark):
+    con = duck_views("sf0.001")
+    words, *longer = (_counted([line for (line,) in con.execute(f"SELECT line FROM {name}_lines").fetchall()], size)
+                      for size, name in enumerate(("unigram", "bigram", "trigram", "fourgram"), 1))
+    expected = _by_brute_force({w: n for (w,), n in words.items()}, {s: n for counts in longer for s, n in counts.items()}, 5)
+    found = queries.next_word_suggestions(spark, data_dir("sf0.001")).collect()
+    assert {(r.context, r["rank"], r.word, round(r.score, 12), r.context_words) for r in found} == expected
+    assert len(found) == len(expected)
