@@ -74,19 +74,23 @@ def late_delivery_report(unigram_lines: DataFrame, bigram_lines: DataFrame) -> D
                  _whole_seconds(F.max("_t") - F.min("_first")).alias("max_delay_seconds")))
 
 
-def drop_redelivered_records(unigram_lines: DataFrame, bigram_lines: DataFrame) -> DataFrame:
-    """One row per (order, source_file, byte-identical line): the first delivery and its copies.
+def first_deliveries(landings: DataFrame) -> DataFrame:
+    """The earliest landing of every (order, source_file, line), and how many there are.
 
-    The kept row is the earliest landing, ties broken by the smallest rec_id;
-    a missing time or id comes first.  Both make up one number, as the least
-    number of a group can be kept in a hash table, while a struct would have
-    all lines sorted.
+    Ties are broken by the smallest rec_id; a missing time or id comes first.
+    Both make up one number, as the least number of a group can be kept in a
+    hash table, while a struct would have all lines sorted.
     """
     first = F.lit(-2**63).cast("decimal(19,0)")
     landed, rec_id = (F.coalesce(c.cast("decimal(19,0)"), first) for c in (F.unix_micros("landed_at"), F.col("rec_id")))
     order = landed * F.lit("1" + "0" * 19).cast("decimal(20,0)") + rec_id
-    return (_landings(unigram_lines, bigram_lines).withColumn("_order", order)
+    return (landings.withColumn("_order", order)
             .groupBy("order", "source_file", "line")
             .agg(F.min_by("rec_id", "_order").alias("rec_id"), F.min_by("landed_at", "_order").alias("landed_at"),
                  F.count(F.lit(1)).alias("copies"))
             .select("order", "rec_id", "source_file", "line", "landed_at", "copies"))
+
+
+def drop_redelivered_records(unigram_lines: DataFrame, bigram_lines: DataFrame) -> DataFrame:
+    """One row per (order, source_file, byte-identical line): the first delivery and its copies."""
+    return first_deliveries(_landings(unigram_lines, bigram_lines))

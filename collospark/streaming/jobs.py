@@ -9,7 +9,7 @@ replayed epoch takes the place of its first run.  An output belongs to the
 checkpoint that started it; a run with another one is refused.
 
 No job sets a watermark: every record counts however late it lands, so state
-keeps one row per key (decade, pair, hour window, line).  Sessions made by
+keeps one row per key (decade, pair, hour window).  Sessions made by
 ``collospark.session.build_session`` keep that state in the RocksDB state
 store, on disk rather than in executor memory.
 """
@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from collospark.operators.counts import bigram_counts, decade_totals
 from collospark.operators.filters import filter_bigrams, filter_unigrams, with_decade
 from collospark.functions.parsing import decade_of
+from collospark.operators.ingest_reports import first_deliveries
 from collospark.plans.incremental import CollocationPublisher
 from collospark.schemas import RECORD_LINES
 from collospark.sinks import fs
@@ -116,7 +117,7 @@ def _upsert_run(rows: DataFrame, log: UpsertLog, checkpoint: str, trigger: Trigg
     fs.claim_output(spark, log.root, checkpoint)
 
     def upsert(df: DataFrame, epoch: int) -> None:
-        log.write_epoch(df, epoch)
+        log.write_epoch(log.merge(df) if log.merge else df, epoch)
         fs.claim_output(spark, log.root, checkpoint)
 
     writer = (rows.writeStream.outputMode(mode).queryName(f"collospark-{name}")
@@ -165,20 +166,16 @@ def first_deliveries_stream(uni: DataFrame, big: DataFrame, out: str, checkpoint
                             trigger: Trigger = Trigger()) -> UpsertLog:
     """One row per (order, source_file, line): its first arrival, however late a copy lands.
 
-    The state keeps, per line, the earliest (landed_at, rec_id) seen; a copy
-    arriving later leaves it unchanged, so the upserted row never changes and
-    no copy is ever passed on.
+    Each trigger writes the first arrivals among its own records, and the
+    table keeps the earliest of all triggers, so no copy is ever passed on.
+    Spark keeps no state per line: it would hold every line ever landed.
     """
     cols = ["rec_id", "source_file", "line", "landed_at"]
     landed = (uni.select(F.lit(1).alias("order"), *cols)
               .unionByName(big.select(F.lit(2).alias("order"), *cols)))
-    first = (landed.groupBy("order", "source_file", "line")
-             .agg(F.min(F.struct("landed_at", "rec_id")).alias("_first"))
-             .select("order", F.col("_first.rec_id").alias("rec_id"), "source_file", "line",
-                     F.col("_first.landed_at").alias("landed_at")))
     log = UpsertLog(uni.sparkSession, out, ["order", "source_file", "line"],
-                    ["order", "rec_id", "source_file", "line", "landed_at"])
-    _upsert_run(first, log, checkpoint, trigger, "first-deliveries")
+                    ["order", "rec_id", "source_file", "line", "landed_at"], merge=first_deliveries)
+    _upsert_run(landed, log, checkpoint, trigger, "first-deliveries", mode="append")
     return log
 
 

@@ -24,3 +24,16 @@ def test_continuous_run_returns_and_counts(spark):
     finally:
         running[0].stop()
     assert sorted(map(tuple, log.read().collect())) == [(199, 100), (200, 40)]
+
+
+def test_first_deliveries_keep_no_state_per_line(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    line = "tea\t1991\t5\t1\t1"
+    _, big, _ = golden(spark)
+    big.limit(0).write.parquet(f"{root}/big/1")
+    for part, ids in (("1", [7, 8]), ("2", [3, 4])):
+        record_lines(spark, [line, line], ids[0]).write.parquet(f"{root}/uni/{part}")
+        uni, none = (jobs.record_stream(spark, f"{root}/{name}/*") for name in ("uni", "big"))
+        log = jobs.first_deliveries_stream(uni, none, f"{root}/first", f"{root}/ckpt")
+        assert [r.rec_id for r in log.read().collect()] == [ids[0]]
+    assert not os.path.exists(f"{root}/ckpt/state")
