@@ -114,8 +114,8 @@ class CountStore:
         return f"{self.root}/batch={max(taken, default=0) + 1:08d}-{key}-{uuid.uuid4().hex[:8]}"
 
     def _write(self, rows: DataFrame, key: str) -> None:
-        # Adaptive execution sizes the files of each decade.
-        rows.hint("rebalance", F.col("kind"), F.col("decade")).write.partitionBy("kind", "decade").parquet(self._folder(key))
+        # Adaptive execution sizes the files of each decade.  Record ids have no decade and are dealt out one by one.
+        rows.hint("rebalance", F.col("kind"), F.col("decade"), F.col("rec_id")).write.partitionBy("kind", "decade").parquet(self._folder(key))
 
     def merge(self, batch: str | None = None, **tables: DataFrame) -> None:
         """Add tables of count deltas and record ids by their kind, all at once.

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from collospark.plans.incremental import (CollocationPublisher, CountStore, incremental_collocations,
                                           merge_pair_counts, merge_word_counts, seed_pair_store,
                                           seed_word_store)
@@ -91,3 +93,13 @@ def test_reading_some_decades_skips_the_folders_of_others(spark):
     publisher.add_batch(uni, big, stop)
     plan = publisher.store.counts("pairs", [199])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "decade" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_record_ids_are_dealt_over_tasks(spark):
+    """Ids have no decade, so by decade alone one task would write them all."""
+    store = CountStore(spark, tempfile.mkdtemp(prefix="ids-"))
+    ids = spark.range(600_000).selectExpr("1 as `order`", "id as rec_id", "'a' as source_file",
+                                          "timestamp '2026-03-20' as landed_at")
+    store.merge(ids=ids)
+    files = store._rows("ids").groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 600_000 and max(f["count"] for f in files) < 400_000
