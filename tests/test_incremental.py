@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -95,6 +96,24 @@ def test_reading_some_decades_skips_the_folders_of_others(spark):
     assert "PartitionFilters: [" in plan and "decade" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_every_day_has_a_report_of_the_decades_it_touched(spark):
+    uni = record_lines(spark, GOLDEN_UNIGRAMS, landed=_days(len(GOLDEN_UNIGRAMS)))
+    big = record_lines(spark, GOLDEN_BIGRAMS, 1000, landed=_days(len(GOLDEN_BIGRAMS)))
+    _, _, stop = golden(spark)
+    publisher = CollocationPublisher(spark, tempfile.mkdtemp(prefix="daily-"))
+    incremental_collocations(publisher, uni, big, stop)
+    batches = [name for name in publisher.store.batches() if "-fold-" not in name]
+    reports = sorted(os.listdir(publisher.reports))
+    assert len(batches) == len(reports) == 5
+    for day, (batch, report) in enumerate(zip(batches, reports), 1):
+        until = dt.datetime(2026, 3, day + 1, tzinfo=UTC)
+        touched = publisher.store.touched(batch)
+        want = extract_collocations(uni.where(uni.landed_at < until), big.where(big.landed_at < until), stop)
+        got = spark.read.schema("decade int, rank int, w1 string, w2 string").parquet(f"{publisher.reports}/{report}")
+        assert (sorted(tuple(r) for r in got.where("rank is not null").select("decade", "rank", "w1", "w2").collect())
+                == sorted(tuple(r)[:4] for r in want.where(want.decade.isin(touched)).collect()))
+
+
 def test_record_ids_are_dealt_over_tasks(spark):
     """Ids have no decade, so by decade alone one task would write them all."""
     store = CountStore(spark, tempfile.mkdtemp(prefix="ids-"))
